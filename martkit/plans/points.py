@@ -48,9 +48,10 @@ def newest_points_headers(pointsheader: DataFrame) -> DataFrame:
     return latest_per_key(pointsheader, ["transaction_id"], ["last_modified"])
 
 
-def stage_points_header_fact(pointsheader: DataFrame) -> DataFrame:
-    h = newest_points_headers(pointsheader)
-    staged = h.select(
+def map_points_header(newest: DataFrame) -> DataFrame:
+    """Maps newest header versions to fact columns: amounts as NUMERIC, the whole
+    transaction date text read as a timestamp, the member id as text."""
+    staged = newest.select(
         F.col("transaction_id").alias("points_transaction_id"),
         *[to_numeric(a).alias(a) for a in POINTS_AMOUNTS],
         "transaction_number",
@@ -63,6 +64,10 @@ def stage_points_header_fact(pointsheader: DataFrame) -> DataFrame:
     return conform(staged, POINTS_HEADER_FACT.schema)
 
 
+def stage_points_header_fact(pointsheader: DataFrame) -> DataFrame:
+    return map_points_header(newest_points_headers(pointsheader))
+
+
 def points_header_fact(pointsheader: DataFrame, mart: DataFrame) -> DataFrame:
     """Upserts the newest header versions by ``points_transaction_id``, keeping keys."""
     return merge_into(POINTS_HEADER_FACT, mart, stage_points_header_fact(pointsheader))
