@@ -150,7 +150,9 @@ def fallback_to_prior(current: DataFrame, prior: DataFrame, key: str, cols: list
     The prior side is reduced to one row per key first (its smallest tuple of ``cols``
     among rows that have any of them), so the fallback never multiplies rows.
     """
-    has_any = F.coalesce(*[F.col(c).isNotNull() for c in cols])
+    has_any = F.lit(False)
+    for c in cols:
+        has_any = has_any | F.col(c).isNotNull()
     reduced = first_per_key(prior.select(key, *cols).where(has_any), [key], cols)
     renamed = reduced.select(F.col(key).alias("__prior_key"), *[F.col(c).alias(f"__prior_{c}") for c in cols])
     joined = current.join(renamed, current[key] == renamed["__prior_key"], "left")

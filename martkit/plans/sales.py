@@ -75,8 +75,16 @@ def sales_measures(
     }
 
 
+# Fact columns a refresh may resolve on the sale lines before staging; NULL otherwise.
+RESOLVED_KEY_COLUMNS = ["transaction_date_key", "individual_key", "individual_id", "member_flag"]
+
+
 def stage_sales_return_fact(saledetail: DataFrame) -> DataFrame:
-    """Maps sale lines to the 40-column fact; keys the loads do not resolve stay NULL."""
+    """Maps sale lines to the 40-column fact.
+
+    Keys listed in ``RESOLVED_KEY_COLUMNS`` are taken from the lines when a refresh has
+    resolved them there; otherwise they, like the other dimension keys, stay NULL.
+    """
     c = F.col
     measures = sales_measures(
         price=c("item_sold_price_before_discounts"),
@@ -114,6 +122,7 @@ def stage_sales_return_fact(saledetail: DataFrame) -> DataFrame:
         c("employee_discount"),
         c("web_order_num").alias("order_num"),
         derive_flag(c("item_number_sku") == F.lit(GIFT_CARD_SKU), 1, 0).alias("gift_card_flag"),
+        *[c(k) for k in RESOLVED_KEY_COLUMNS if k in saledetail.columns],
     )
     return conform(staged, SALES_RETURN_FACT.schema)
 
