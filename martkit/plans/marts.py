@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import StructType
 
+from martkit.sources.schema import schema
+
 
 @dataclass(frozen=True)
 class MartSpec:
@@ -21,7 +23,7 @@ class MartSpec:
 
 
 def _s(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    return schema(ddl)
 
 
 SALES_RETURN_FACT = MartSpec(

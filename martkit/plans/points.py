@@ -29,6 +29,12 @@ from martkit.plans.marts import (
     POINTS_HEADER_FACT,
     merge_into,
 )
+from martkit.plans.sqltext import date10 as _d10
+from martkit.plans.sqltext import full_ts as _full
+from martkit.plans.sqltext import round9 as _r9
+from martkit.plans.sqltext import ts19 as _t19
+from martkit.plans.sqltext import utc as _utc
+from martkit.plans.sqltext import utc_date as _utc_date
 from martkit.sources import conform, read_feed
 
 POINTS_AMOUNTS = [
@@ -233,3 +239,98 @@ def clean_points_individual_ids(pointsheader: DataFrame) -> DataFrame:
 
 def points_individual_id_clean(spark: SparkSession, feed_dir: str) -> DataFrame:
     return clean_points_individual_ids(read_feed(spark, feed_dir, "pointsheader"))
+
+
+# Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.
+_HEADER_TIES = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in [
+        "transaction_number", "transaction_status", "fk_saleid", "fk_recipient_id", "customer_id",
+        "receipt_available", "receipt_balance", "receipt_base", "receipt_bonus", "receipt_deduction",
+        "receipt_redeem", "redeem_value", "program_master_id", "tier_name", "transaction_date",
+    ]
+)
+NEWEST_POINTS_HEADERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id ORDER BY last_modified DESC NULLS LAST, {_HEADER_TIES}) AS rn
+  FROM pointsheader) WHERE rn = 1
+"""
+
+POINTS_HEADER_FACT_LOAD_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS points_header_key, CAST(NULL AS BIGINT) AS sales_header_key,
+  transaction_id AS points_transaction_id, CAST(NULL AS BIGINT) AS loyalty_persona_key,
+  CAST(receipt_available AS DECIMAL(38,9)) AS receipt_available,
+  CAST(receipt_balance AS DECIMAL(38,9)) AS receipt_balance,
+  CAST(receipt_base AS DECIMAL(38,9)) AS receipt_base,
+  CAST(receipt_bonus AS DECIMAL(38,9)) AS receipt_bonus,
+  CAST(receipt_deduction AS DECIMAL(38,9)) AS receipt_deduction,
+  CAST(receipt_redeem AS DECIMAL(38,9)) AS receipt_redeem,
+  CAST(redeem_value AS DECIMAL(38,9)) AS redeem_value,
+  CAST(NULL AS BIGINT) AS transaction_date_key, transaction_number, transaction_status,
+  program_master_id, tier_name, {_full('transaction_date')} AS transaction_datetime,
+  CAST(NULL AS BIGINT) AS individual_key, CAST(fk_recipient_id AS VARCHAR) AS individual_id
+FROM ({NEWEST_POINTS_HEADERS_SQL})
+"""
+
+POINTS_DETAIL_FACT_LOAD_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS points_header_key, CAST(NULL AS BIGINT) AS points_detail_key,
+  d.transaction_id AS points_transaction_id, d.line_number, d.return_flag,
+  CAST(NULL AS BIGINT) AS offering_item_key,
+  {_r9('d.base_point_amount')} AS base_point_amount, {_r9('d.bonus_point_amount')} AS bonus_point_amount,
+  CAST(NULL AS BIGINT) AS subclass_key, {_t19('d.last_modified')} AS last_modified_date,
+  CAST(NULL AS TIMESTAMP) AS transaction_datetime, h.fk_saleid AS sales_header_key
+FROM pointsdetail d LEFT JOIN ({NEWEST_POINTS_HEADERS_SQL}) h ON d.transaction_id = h.transaction_id
+"""
+
+CREDIT_CARD_POINTS_HEADER_FACT_LOAD_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS credit_card_points_header_key, dreceiptbase AS receipt_base,
+  dreceiptbonus AS receipt_bonus, dreceiptdeduction AS receipt_deduction, dreceiptgross AS receipt_gross,
+  dreceiptnet AS receipt_net, dsettlementamount AS settlement_amount,
+  CAST(NULL AS BIGINT) AS loyalty_account_key, CAST(NULL AS BIGINT) AS individual_key,
+  iregid AS register_id, CAST(NULL AS BIGINT) AS sales_header_key, itrannum AS transaction_number,
+  itransactionid AS transaction_id, screditcardtype AS credit_card_type, smerchantname AS merchant_name,
+  sordernum AS web_order_number, sprogrammasterid AS program_master_id, CAST(NULL AS BIGINT) AS store_key,
+  stiername AS tier_name, stransactionstatus AS transaction_status,
+  {_utc('tscreated')} AS created_timestamp, {_utc('tslastmodified')} AS last_modified_timestamp,
+  {_utc_date('tstrandate')} AS transaction_date, CAST(irecipientid AS VARCHAR) AS individual_id,
+  smerchantnumber AS merchant_number, smerchantcategory AS merchant_category,
+  sdescriptioncode AS description_code, sstorenum AS store_id,
+  icreditcardtransactionid AS credit_card_transaction_id
+FROM creditcardpointsheader
+WHERE icreditcardtransactionid IS NOT NULL AND icreditcardtransactionid <> 0
+"""
+
+POINTS_ROLLUP_SQL = f"""
+SELECT fk_saleid, customer_id, transaction_number, transaction_status, program_master_id, tier_name,
+  COUNT(*) AS transactions, SUM(receipt_available) AS receipt_available,
+  SUM(receipt_balance) AS receipt_balance, SUM(receipt_base) AS receipt_base,
+  SUM(receipt_bonus) AS receipt_bonus, SUM(receipt_deduction) AS receipt_deduction,
+  SUM(receipt_redeem) AS receipt_redeem, SUM(redeem_value) AS redeem_value
+FROM ({NEWEST_POINTS_HEADERS_SQL})
+GROUP BY fk_saleid, customer_id, transaction_number, transaction_status, program_master_id, tier_name
+"""
+
+POINTS_HEADER_LINE_MATCH_SQL = """
+SELECT h.transaction_id,
+  EXISTS (SELECT 1 FROM pointsdetail d WHERE d.transaction_id = h.transaction_id AND d.transaction_id <> 0)
+    AS has_lines,
+  (SELECT COUNT(*) FROM pointsdetail d WHERE d.transaction_id = h.transaction_id AND d.transaction_id <> 0)
+    AS line_count
+FROM (SELECT DISTINCT transaction_id FROM pointsheader) h
+"""
+
+POINTS_NATURAL_KEYS_SQL = f"""
+SELECT transaction_id,
+  'SALES INTERACTIONS-SALES HEADER-' || COALESCE(CAST(fk_saleid AS VARCHAR), '') AS sales_header_nk,
+  'CUSTOMER-LOYALTY-ACCOUNT-' || COALESCE(CAST(customer_id AS VARCHAR), '') AS loyalty_persona_nk,
+  'CALENDAR-DATE-' || strftime({_d10('transaction_date')}, '%Y-%m-%d') AS transaction_date_nk
+FROM ({NEWEST_POINTS_HEADERS_SQL})
+"""
+
+POINTS_INDIVIDUAL_ID_CLEAN_SQL = f"""
+SELECT transaction_id,
+  CASE WHEN COALESCE(CAST(fk_recipient_id AS VARCHAR), '') IN ('', '0') THEN NULL
+       ELSE CAST(fk_recipient_id AS VARCHAR) END AS individual_id
+FROM ({NEWEST_POINTS_HEADERS_SQL})
+"""

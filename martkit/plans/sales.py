@@ -24,6 +24,9 @@ from martkit.functions import (
 )
 from martkit.operators.keys import resolve_key
 from martkit.plans.marts import SALES_RETURN_FACT, merge_into
+from martkit.plans.sqltext import date10 as _d10
+from martkit.plans.sqltext import ts19 as _t19
+from martkit.plans.sqltext import valid_text as _valid
 from martkit.sources import conform, read_feed
 
 # SKU of the gift card item.
@@ -223,3 +226,55 @@ def resolve_sales_keys(saledetail: DataFrame, individuals: DataFrame) -> DataFra
     )
     resolved = resolve_key(lines, individuals, "__buyer", "recipient_id", "individual_key", "individual_key")
     return resolved.select("transaction_id", "sku_number", "individual_key", "transaction_date_key")
+
+
+# Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.
+SALES_RETURN_FACT_LOAD_SQL = f"""
+SELECT CAST(sale_id AS VARCHAR) AS transaction_id,
+  CASE WHEN regexp_full_match(item_number_sku, '[0-9]+') THEN TRY_CAST(item_number_sku AS BIGINT) END AS item_key,
+  item_number_sku AS sku_number, store_number AS store_id,
+  {_t19('transaction_date')} AS transaction_datetime,
+  {_d10('order_date')} AS order_date,
+  item_qty AS sales_quantity,
+  item_sold_price_before_discounts AS gross_sales_amount,
+  marketing_discount + merchandising_discount - COALESCE(creditcard_discount, 0)
+    - COALESCE(employee_discount, 0) - web_discounts AS item_price_modification_amount,
+  marketing_discount + merchandising_discount - web_discounts + item_sold_price_before_discounts
+    + web_shipping + web_miscellaneous_charges + COALESCE(creditcard_discount, 0)
+    + COALESCE(employee_discount, 0) AS net_sales_amount,
+  item_sold_price_before_discounts / NULLIF(item_qty, 0) AS unit_price_amount,
+  web_miscellaneous_charges + web_shipping AS transaction_price_modification_amount,
+  itemcost AS cost_of_goods_sold_amount,
+  marketing_discount + merchandising_discount - web_discounts + item_sold_price_before_discounts
+    + web_miscellaneous_charges + web_shipping + vendorbillback - itemcondcost - itemcost
+    - COALESCE(creditcard_discount, 0) - COALESCE(employee_discount, 0) AS gross_margin_amount,
+  (marketing_discount + merchandising_discount - COALESCE(creditcard_discount, 0)
+    - COALESCE(employee_discount, 0) - web_discounts) * -1 AS extended_discount_amount,
+  creditcard_discount, employee_discount,
+  CASE WHEN item_number_sku = '9992002' THEN 1 ELSE 0 END AS gift_card_flag
+FROM saledetail
+"""
+
+SALE_LINE_QUARANTINE_SQL = f"""
+SELECT sale_id, item_number_sku, reasons FROM (
+  SELECT sale_id, item_number_sku, list_filter([
+    CASE WHEN transaction_date IS NULL OR transaction_date = '' THEN 'missing_transaction_date' END,
+    CASE WHEN transaction_date <> '' AND NOT COALESCE({_valid('transaction_date')}, FALSE)
+         THEN 'bad_transaction_date' END,
+    CASE WHEN item_number_sku IS NULL OR NOT regexp_full_match(item_number_sku, '[0-9]+') THEN 'bad_sku' END,
+    CASE WHEN item_qty IS NULL THEN 'missing_quantity' END,
+    CASE WHEN item_sold_price_before_discounts IS NULL THEN 'missing_price' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM saledetail)
+WHERE len(reasons) > 0
+"""
+
+SALES_MEMBER_FLAG_SQL = f"""
+SELECT CAST(s.sale_id AS VARCHAR) AS transaction_id, s.item_number_sku AS sku_number, s.recipient_id,
+  CASE WHEN EXISTS (
+    SELECT 1 FROM recipients r
+    WHERE r.recipient_id = s.recipient_id AND r.card_number IS NOT NULL AND r.card_number <> ''
+      AND {_d10('r.sign_up_date')} <= {_d10('s.transaction_date')}
+  ) THEN 1 ELSE 0 END AS member_flag
+FROM saledetail s
+"""

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martkit.sources.schema import schema
+
 
 def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+    return schema(ddl)
 
 
 FEED_SCHEMAS: dict[str, StructType] = {

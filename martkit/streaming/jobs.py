@@ -28,6 +28,7 @@ from martkit.plans.points import map_points_header, newest_points_headers
 from martkit.plans.sales import SALES_LOAD_COLUMNS, stage_sales_return_fact
 from martkit.session import work_dir
 from martkit.sources import feed_path, read_feed, stream_feed
+from martkit.sources.schema import schema
 from martkit.streaming.sinks import UpsertSink, read_versioned
 
 POINTS_HEADER_STREAM_COLUMNS = [
@@ -39,11 +40,11 @@ POINTS_HEADER_STREAM_COLUMNS = [
     "individual_id",
 ]
 
-CONSENT_SCHEMA = StructType.fromDDL(
+CONSENT_SCHEMA = schema(
     "irecipientid bigint, ioptintypeid bigint, ioptin boolean, tslastmodified timestamp"
 )
-ORPHAN_STREAM_SCHEMA = StructType.fromDDL("recipient_id bigint, first_seen timestamp, lines bigint")
-ROLLUP_STREAM_SCHEMA = StructType.fromDDL(
+ORPHAN_STREAM_SCHEMA = schema("recipient_id bigint, first_seen timestamp, lines bigint")
+ROLLUP_STREAM_SCHEMA = schema(
     "recipient_id bigint, day date, lines bigint, base_points double, bonus_points double"
 )
 
