@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.audit import date_text_profile, duplicate_key_profile, orphan_counts
+from martkit.plans.sqltext import valid_text as _valid
 from martkit.sources import read_feed
 
 # (feed, column, referenced feed, referenced column) of every checked foreign id.
@@ -84,3 +85,54 @@ def feed_date_quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _union(
         [date_text_profile(read_feed(spark, feed_dir, t), cols, t) for t, cols in DATE_TEXT_COLUMNS]
     )
+
+
+# Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.
+def _orphan_sql(t: str, c: str, rt: str, rc: str, text: bool) -> str:
+    missing = f"({c} IS NULL OR {c} = '')" if text else f"({c} IS NULL OR {c} = 0)"
+    return f"""
+SELECT '{t}.{c}' AS "column", '{rt}.{rc}' AS refers_to, COUNT(*) AS rows_checked,
+  COUNT(*) FILTER (WHERE {missing}) AS missing_rows,
+  COUNT(*) FILTER (WHERE NOT {missing} AND {c} NOT IN (SELECT {rc} FROM {rt} WHERE {rc} IS NOT NULL)) AS orphan_rows,
+  COUNT(DISTINCT {c}) FILTER (WHERE NOT {missing} AND {c} NOT IN (SELECT {rc} FROM {rt} WHERE {rc} IS NOT NULL)) AS orphan_ids
+FROM {t}"""
+
+
+_TEXT_IDS = {("saledetail", "item_number_sku"), ("pointsdetail", "item_number_sku"), ("productmeta", "ssku")}
+REFERENTIAL_INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
+    _orphan_sql(t, c, rt, rc, (t, c) in _TEXT_IDS) for t, c, rt, rc in FOREIGN_IDS
+)
+
+
+def _duplicate_sql(t: str, keys: list[str]) -> str:
+    null = " OR ".join(f"{k} IS NULL" for k in keys)
+    k = ", ".join(keys)
+    return f"""
+SELECT '{t}' AS feed, '{','.join(keys)}' AS key_columns,
+  (SELECT COUNT(*) FROM {t}) AS rows_total,
+  (SELECT COUNT(*) FROM {t} WHERE {null}) AS null_key_rows,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT {k} FROM {t} WHERE NOT ({null}))) AS keys,
+  (SELECT COUNT(*) FROM (SELECT {k} FROM {t} WHERE NOT ({null}) GROUP BY {k}
+     HAVING COUNT(*) >= 2 AND COUNT(DISTINCT {t}) = 1)) AS repeated_identical,
+  (SELECT COUNT(*) FROM (SELECT {k} FROM {t} WHERE NOT ({null}) GROUP BY {k}
+     HAVING COUNT(*) >= 2 AND COUNT(DISTINCT {t}) > 1)) AS repeated_conflicting"""
+
+
+DUPLICATE_KEY_AUDIT_SQL = " UNION ALL ".join(_duplicate_sql(t, keys) for t, keys in FEED_KEYS)
+
+
+def _date_sql(t: str, c: str) -> str:
+    valid = f"COALESCE({_valid(c)}, FALSE)"
+    return f"""
+SELECT '{t}.{c}' AS "column",
+  COUNT(*) FILTER (WHERE {c} IS NULL) AS null_values,
+  COUNT(*) FILTER (WHERE {c} = '') AS blank_values,
+  COUNT(*) FILTER (WHERE {valid}) AS valid_values,
+  COUNT(*) FILTER (WHERE {c} <> '' AND NOT {valid}) AS invalid_values,
+  COUNT(*) FILTER (WHERE {valid} AND regexp_matches({c}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$')) AS offset_values
+FROM {t}"""
+
+
+FEED_DATE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _date_sql(t, c) for t, cols in DATE_TEXT_COLUMNS for c in cols
+)

@@ -18,6 +18,9 @@ from martkit.plans.marts import (
     SALON_SALES_HEADER_FACT,
     merge_into,
 )
+from martkit.plans.sqltext import date10 as _d10
+from martkit.plans.sqltext import ts19 as _t19
+from martkit.plans.sqltext import utc_date as _utc_date
 from martkit.sources import conform, read_feed
 
 # E-mail type codes and their labels; any other code, NULL included, is ''.
@@ -120,3 +123,37 @@ def salon_sales_header_fact(salon_lines: DataFrame, mart: DataFrame) -> DataFram
 def salon_sales_header_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     mart = spark.createDataFrame([], SALON_SALES_HEADER_FACT.schema)
     return salon_sales_header_fact(read_feed(spark, feed_dir, "salonsaledetail"), mart)
+
+
+# Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.
+LOYALTY_OFFER_DIMENSION_LOAD_SQL = f"""
+SELECT DISTINCT CAST(NULL AS BIGINT) AS loyalty_offer_key, offer_id, offer_master_id,
+  {_d10('offer_start_date')} AS offer_start, {_d10('offer_end_date')} AS offer_end,
+  CASE WHEN is_multi_use = '0' THEN FALSE ELSE TRUE END AS is_multi_use, offer_classification
+FROM loyaltycampaigndata
+"""
+
+EMAIL_ADDRESS_DIMENSION_LOAD_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS email_touchpoint_key, TRY_CAST(email_id AS BIGINT) AS email_address_id,
+  CASE WHEN itype = 1 THEN 'Primary' WHEN itype = 0 THEN 'Other' ELSE '' END AS type,
+  email_address AS email, {_d10('acquisition_date')} AS acquisition_date, source,
+  {_t19('last_open')} AS last_open_date, {_t19('last_click')} AS last_click_date,
+  {_t19('recency_date')} AS recency_date, {_t19('event_email_date')} AS event_email_date,
+  event_email_source, email_opt_in AS opt_in, promotions_opt_in AS promotion_opt_in,
+  CAST(NULL AS BIGINT) AS individual_key
+FROM emailaddresses WHERE email_id IS NOT NULL
+"""
+
+ITEM_META_DIMENSION_LOAD_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS item_meta_key, sproductid AS meta_product_id, sname AS meta_name,
+  svalue AS meta_value, {_utc_date('tscreated')} AS created_date, {_utc_date('tslastmodified')} AS modified_date
+FROM productmeta
+"""
+
+SALON_SALES_HEADER_FACT_LOAD_SQL = f"""
+SELECT CAST(NULL AS BIGINT) AS salon_sales_header_key, CAST(NULL AS BIGINT) AS salon_persona_key,
+  salon_tran_num AS salon_transaction_id, CAST(NULL AS BIGINT) AS salon_transaction_date_key,
+  {_t19('salon_tran_date')} AS salon_transaction_date, CAST(NULL AS BIGINT) AS salon_store_key,
+  salon_store_num AS salon_store_id
+FROM (SELECT DISTINCT salon_tran_num, salon_store_num, customer_id, salon_tran_date FROM salonsaledetail)
+"""

@@ -24,6 +24,8 @@ from martkit.functions import (
 from martkit.operators.merge import anti_join, soft_delete
 from martkit.operators.ranking import first_per_key, latest_per_key
 from martkit.plans.marts import INDIVIDUAL_DIMENSION, merge_into
+from martkit.plans.sqltext import date10 as _d10
+from martkit.plans.sqltext import utc as _utc
 from martkit.sources import conform, read_feed, read_optional_feed
 
 # Consent type codes widened into column pairs, and the label of each.
@@ -82,21 +84,6 @@ def consent_pivot_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
     return pivot_consents(read_feed(spark, feed_dir, "recipients"), read_feed(spark, feed_dir, "emailoptdown"))
 
 
-PROFILE_COPIED = [
-    "first_name",
-    "last_name",
-    "deceased",
-    "do_not_mail",
-    "gender",
-    "last_name_secondary",
-    "mail_opt_in",
-    "card_number",
-    "primary_international_address",
-    "secondary_international_address",
-    "email_acquisition_opt_out",
-]
-
-
 def clean_recipient_profiles(recipients: DataFrame) -> DataFrame:
     """Member rows staged for the dimension: text id, cleaned dates, copied attributes,
     and a cleared deleted flag (the deletion step sets it again)."""
@@ -406,3 +393,45 @@ def member_ids(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         part = df.select(F.col(c).alias("recipient_id")).where(F.col("recipient_id").isNotNull())
         out = part if out is None else out.unionByName(part)
     return out.distinct()
+
+
+# Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.
+LATEST_CONSENT_PER_TYPE_SQL = f"""
+SELECT irecipientid, ioptintypeid, ioptin, {_utc('tslastmodified')} AS tslastmodified FROM (
+  SELECT *, row_number() OVER (PARTITION BY irecipientid, ioptintypeid
+    ORDER BY tslastmodified DESC NULLS LAST, ioptin DESC NULLS LAST) AS rn
+  FROM emailoptdown WHERE irecipientid IS NOT NULL AND irecipientid <> 0) WHERE rn = 1
+"""
+
+_CONSENT_JOINS = "\n".join(
+    f"LEFT JOIN (SELECT irecipientid, ioptin, tslastmodified FROM ({LATEST_CONSENT_PER_TYPE_SQL}) "
+    f"WHERE ioptintypeid = {code}) c{code} ON c{code}.irecipientid = r.recipient_id"
+    for code in CONSENT_TYPES
+)
+CONSENT_PIVOT_LATEST_SQL = (
+    "SELECT r.recipient_id, "
+    + ", ".join(
+        f"c{code}.ioptin AS email_optdown_{label}, CAST(c{code}.tslastmodified AS DATE) AS email_optdown_{label}_date"
+        for code, label in CONSENT_TYPES.items()
+    )
+    + f" FROM recipients r {_CONSENT_JOINS}"
+)
+
+RECIPIENT_PROFILE_CLEAN_SQL = f"""
+SELECT CAST(recipient_id AS VARCHAR) AS individual_id, first_name, last_name, title AS salutation,
+  {_d10('birth_date')} AS birth_date, deceased, FALSE AS deleted_flag, do_not_mail, gender,
+  last_name_secondary, {_d10('last_purchase_date')} AS last_purchase_date, mail_opt_in,
+  {_d10('sign_up_date')} AS sign_up_date, card_number, primary_international_address,
+  secondary_international_address, email_acquisition_opt_out
+FROM recipients
+"""
+
+RECIPIENT_ORPHAN_IDS_SQL = """
+SELECT recipient_id FROM (
+  SELECT CAST(irecipientid AS VARCHAR) AS recipient_id FROM emailoptdown WHERE irecipientid <> 0
+  UNION SELECT CAST(fk_recipient_id AS VARCHAR) FROM pointsheader WHERE fk_recipient_id <> 0
+  UNION SELECT CAST(recipient_id AS VARCHAR) FROM saledetail WHERE recipient_id <> 0
+  UNION SELECT CAST(fk_recipient_id AS VARCHAR) FROM emailaddresses WHERE fk_recipient_id <> 0
+  UNION SELECT CAST(icustomerid AS VARCHAR) FROM creditcardpointsheader WHERE irecipientid <> 0) c
+WHERE NOT EXISTS (SELECT 1 FROM recipients r WHERE CAST(r.recipient_id AS VARCHAR) = c.recipient_id)
+"""

@@ -336,3 +336,87 @@ def item_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
         service_categories=read_optional_feed(spark, feed_dir, "salon_service_category_dimension"),
     )
     return item_dimension(mart, stage)
+
+
+# Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.
+_LEVEL_SQL = "SELECT DISTINCT class_number, class_description, class_number_of_parent FROM merchhierarchy WHERE level_of_a_hierarchy_node = {k}"
+ITEM_HIERARCHY_FLATTEN_SQL = f"""
+SELECT l1.class_number AS root_id, l1.class_description AS root_name,
+  l2.class_number AS division_id, l2.class_description AS division_name,
+  l3.class_number AS department_id, l3.class_description AS department_name,
+  l4.class_number AS category_id, l4.class_description AS category_name,
+  l5.class_number AS subclass_id, l5.class_description AS subclass_name
+FROM ({_LEVEL_SQL.format(k=1)}) l1
+LEFT JOIN ({_LEVEL_SQL.format(k=2)}) l2 ON l2.class_number_of_parent = l1.class_number
+LEFT JOIN ({_LEVEL_SQL.format(k=3)}) l3 ON l3.class_number_of_parent = l2.class_number
+LEFT JOIN ({_LEVEL_SQL.format(k=4)}) l4 ON l4.class_number_of_parent = l3.class_number
+LEFT JOIN ({_LEVEL_SQL.format(k=5)}) l5 ON l5.class_number_of_parent = l4.class_number
+"""
+
+ITEM_SUBCLASS_BACKFILL_SQL = """
+SELECT DISTINCT s.item_number AS item_id,
+  COALESCE(s.sub_class_of_merch_hierarchy,
+    (SELECT MIN(d.subclass_of_article) FROM saledetail d WHERE d.item_number_sku = s.item_number),
+    (SELECT MIN(p.merch_hierarchy_sub_class) FROM pointsdetail p WHERE p.item_number_sku = s.item_number)
+  ) AS subclass,
+  COALESCE(s.article_description,
+    (SELECT MIN(v.service_name) FROM salonsaledetail v WHERE CAST(v.service_id AS VARCHAR) = s.item_number)
+  ) AS item_description
+FROM sku s
+"""
+
+ITEM_COLOR_ATTRIBUTE_SQL = """
+SELECT i.item_number AS item_id,
+  (SELECT m.svalue FROM productmeta m WHERE m.ssku = i.item_number AND m.sname = 'color'
+   ORDER BY m.tslastmodified DESC NULLS LAST, m.svalue DESC NULLS LAST LIMIT 1) AS color_name,
+  '' AS color_description
+FROM (SELECT DISTINCT item_number FROM sku) i
+"""
+
+ITEM_HIERARCHY_ENRICHMENT_SQL = f"""
+SELECT b.item_id, b.item_description,
+  CASE WHEN TRY_CAST(b.subclass AS INTEGER) = 4010 THEN 'Salon Service' ELSE 'Offering Item' END AS item_type_name,
+  b.subclass AS subclass_id, f.subclass_name, f.category_id, f.category_name, f.department_id,
+  f.department_name, f.division_id, f.division_name, f.root_id, f.root_name
+FROM ({ITEM_SUBCLASS_BACKFILL_SQL}) b LEFT JOIN ({ITEM_HIERARCHY_FLATTEN_SQL}) f ON f.subclass_id = b.subclass
+"""
+
+SALON_SERVICE_NAME_PREFERRED_SQL = """
+SELECT salon_tran_num, service_id, service_name,
+  FIRST_VALUE(service_name) OVER (
+    PARTITION BY service_id
+    ORDER BY CASE WHEN service_name = '' THEN 1 ELSE 0 END, salon_tran_num DESC, service_name DESC NULLS FIRST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS preferred_name
+FROM salonsaledetail
+"""
+
+ITEM_ORPHAN_IDS_SQL = """
+SELECT item_id FROM (
+  SELECT item_number_sku AS item_id FROM saledetail
+  UNION SELECT item_number_sku FROM pointsdetail
+  UNION SELECT ssku FROM productmeta
+  UNION SELECT CAST(service_id AS VARCHAR) FROM salonsaledetail) c
+WHERE NOT EXISTS (SELECT 1 FROM sku s WHERE s.item_number = c.item_id)
+"""
+
+HIERARCHY_INTEGRITY_CHECK_SQL = """
+WITH RECURSIVE g AS (
+  SELECT class_number AS node, MIN(class_number_of_parent) AS parent,
+    BOOL_OR(COALESCE(level_of_a_hierarchy_node = 1, FALSE)) AS is_root
+  FROM merchhierarchy GROUP BY class_number),
+w(start, cur, hops, visited) AS (
+  SELECT node, node, CAST(0 AS BIGINT), [node] FROM g
+  UNION ALL
+  SELECT w.start, g.parent, w.hops + 1, list_append(w.visited, g.parent)
+  FROM w JOIN g ON w.cur = g.node
+  WHERE g.parent IS NOT NULL AND g.parent <> '' AND g.parent IN (SELECT node FROM g)
+    AND NOT list_contains(w.visited, g.parent)),
+last AS (
+  SELECT start, cur, hops, visited FROM (
+    SELECT *, row_number() OVER (PARTITION BY start ORDER BY hops DESC) AS rn FROM w) WHERE rn = 1)
+SELECT last.start AS class_number, last.cur AS top_id, last.hops,
+  CASE WHEN g.parent IS NULL OR g.parent = '' THEN (CASE WHEN g.is_root THEN 'root' ELSE 'top' END)
+       WHEN g.parent NOT IN (SELECT node FROM g) THEN 'broken'
+       ELSE 'cycle' END AS status
+FROM last JOIN g ON last.cur = g.node
+"""

@@ -24,10 +24,16 @@ from pyspark.sql.types import StructType
 
 from martkit.functions import clean_timestamp, valid_numeric_id
 from martkit.plans.individuals import latest_consents
-from martkit.plans.points import map_points_header, newest_points_headers
+from martkit.plans.points import (
+    NEWEST_POINTS_HEADERS_SQL,
+    POINTS_HEADER_FACT_LOAD_SQL,
+    map_points_header,
+    newest_points_headers,
+)
 from martkit.plans.sales import SALES_LOAD_COLUMNS, stage_sales_return_fact
 from martkit.session import work_dir
 from martkit.sources import feed_path, read_feed, stream_feed
+from martkit.plans.sqltext import ts19 as _t19
 from martkit.sources.schema import schema
 from martkit.streaming.sinks import UpsertSink, read_versioned
 
@@ -200,3 +206,25 @@ def sales_return_fact_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     sink, checkpoint = _dirs(spark, "sales_return_fact_stream")
     sales_return_fact_stream_job(spark, feed_path(feed_dir, "saledetail"), sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+# Reference SQL (DuckDB, over views named after the feeds): the final state after the whole
+# feed has streamed through equals these batch results.
+POINTS_HEADER_STREAM_LATEST_SQL = (
+    "SELECT " + ", ".join(POINTS_HEADER_STREAM_COLUMNS) + f" FROM ({POINTS_HEADER_FACT_LOAD_SQL})"
+)
+
+RECIPIENT_ORPHAN_STREAM_SQL = f"""
+SELECT recipient_id, MIN({_t19('transaction_date')}) AS first_seen, COUNT(*) AS lines
+FROM saledetail
+WHERE recipient_id IS NOT NULL AND recipient_id <> 0
+  AND recipient_id NOT IN (SELECT recipient_id FROM recipients WHERE recipient_id IS NOT NULL)
+GROUP BY recipient_id
+"""
+
+POINTS_ROLLUP_STREAM_SQL = f"""
+SELECT h.fk_recipient_id AS recipient_id, CAST({_t19('d.last_modified')} AS DATE) AS day,
+  COUNT(*) AS lines, SUM(d.base_point_amount) AS base_points, SUM(d.bonus_point_amount) AS bonus_points
+FROM pointsdetail d LEFT JOIN ({NEWEST_POINTS_HEADERS_SQL}) h ON d.transaction_id = h.transaction_id
+GROUP BY 1, 2
+"""
