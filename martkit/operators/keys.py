@@ -86,6 +86,25 @@ def add_dense_rank(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     return df.join(ranks, list(keys), "left")
 
 
+def lookup_valid_only(
+    df: DataFrame, lookup: DataFrame, cond: Column, left_key: str, right_key: str
+) -> DataFrame:
+    """Left-joins ``lookup`` only to the rows where ``cond`` holds; the other rows get NULL
+    lookup columns without taking part in the join.
+
+    Placeholder ids (guest 0, NULL) can be a large share of a fact.  Joined, they would all
+    hash to one reducer; routed around the join they never shuffle at all.
+    """
+    valid = df.where(F.coalesce(cond, F.lit(False)))
+    other = df.where(~F.coalesce(cond, F.lit(False)))
+    joined = valid.join(lookup, valid[left_key] == lookup[right_key], "left")
+    missing = other.select(
+        *[F.col(c) for c in df.columns],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields],
+    )
+    return joined.unionByName(missing)
+
+
 def resolve_key(
     fact: DataFrame,
     dim: DataFrame,
@@ -99,6 +118,6 @@ def resolve_key(
     else ``default`` (0 for the unknown member).  The dimension side is reduced to one key
     per id first, so the lookup never multiplies fact rows."""
     lookup = dim.groupBy(F.col(dim_col).alias("__id")).agg(F.min(key_col).alias("__key"))
-    joined = fact.join(lookup, fact[fact_col] == lookup["__id"], "left").drop("__id")
+    joined = lookup_valid_only(fact, lookup, F.col(fact_col).isNotNull(), fact_col, "__id").drop("__id")
     key = F.col("__key") if default is None else F.coalesce(F.col("__key"), F.lit(default))
     return joined.withColumn(out, key.cast("long")).drop("__key")

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import clean_date, date_key, null_if_invalid_id
-from martkit.operators.keys import assign_surrogate_keys
+from martkit.functions import valid_numeric_id
+from martkit.operators.keys import assign_surrogate_keys, lookup_valid_only
 from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales
 from martkit.plans.marts import (
     CREDIT_CARD_ACCOUNT_DIMENSION,
@@ -179,9 +180,10 @@ def _resolve_sale_line_keys(lines: DataFrame, members: DataFrame, recipients: Da
         .groupBy("__cid")
         .agg(F.min("__signed").alias("__signed"))
     )
-    out = lines.join(lookup, lines["recipient_id"] == lookup["__mid"], "left").join(
-        card_holders, lines["recipient_id"] == card_holders["__cid"], "left"
+    lookup = lookup.join(card_holders, lookup["__mid"] == card_holders["__cid"], "full_outer").select(
+        F.coalesce("__mid", "__cid").alias("__mid"), "__mkey", "__signed"
     )
+    out = lookup_valid_only(lines, lookup, valid_numeric_id("recipient_id"), "recipient_id", "__mid")
     return out.withColumns(
         {
             "individual_key": F.coalesce(F.col("__mkey"), F.lit(0)).cast("long"),
@@ -189,7 +191,7 @@ def _resolve_sale_line_keys(lines: DataFrame, members: DataFrame, recipients: Da
             "individual_id": null_if_invalid_id("recipient_id"),
             "member_flag": F.when(F.col("__signed") <= clean_date("transaction_date"), 1).otherwise(0).cast("long"),
         }
-    ).drop("__mid", "__mkey", "__cid", "__signed")
+    ).drop("__mid", "__mkey", "__signed")
 
 
 def current_tables(with_calendar: bool, with_accounts: bool) -> list[str]:

@@ -22,7 +22,7 @@ from martkit.functions import (
     safe_ratio,
     valid_numeric_id,
 )
-from martkit.operators.keys import resolve_key
+from martkit.operators.keys import lookup_valid_only, resolve_key
 from martkit.plans.marts import SALES_RETURN_FACT, merge_into
 from martkit.plans.sqltext import date10 as _d10
 from martkit.plans.sqltext import ts19 as _t19
@@ -203,7 +203,9 @@ def member_flags(saledetail: DataFrame, recipients: DataFrame) -> DataFrame:
         "recipient_id",
         clean_date("transaction_date").alias("__sale_date"),
     )
-    joined = lines.join(members, lines["recipient_id"] == members["__member_id"], "left")
+    joined = lookup_valid_only(
+        lines, members, valid_numeric_id("recipient_id"), "recipient_id", "__member_id"
+    )
     flag = derive_flag(F.col("__signed_up") <= F.col("__sale_date"), 1, 0).cast("long")
     return joined.select("transaction_id", "sku_number", "recipient_id", flag.alias("member_flag"))
 
