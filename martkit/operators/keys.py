@@ -61,13 +61,18 @@ def number_rows(
 
 
 def assign_surrogate_keys(
-    df: DataFrame, key_col: str, order: Sequence[OrderItem]
+    df: DataFrame, key_col: str, order: Sequence[OrderItem], current_max: int | None = None
 ) -> DataFrame:
     """Keeps existing keys and numbers rows whose ``key_col`` is NULL from the current
     maximum: ``M+1 .. M+n`` in ascending ``order`` (NULL first), ``M`` being the largest
-    existing key or 0.  Key 0 (the unknown member) is never assigned."""
-    current = df.agg(F.max(key_col).alias("m")).collect()[0]["m"]
-    top = max(int(current or 0), 0)
+    existing key or 0.  Key 0 (the unknown member) is never assigned.
+
+    ``current_max`` may be given when the caller already knows ``M`` (for example from the
+    mart before a merge), which saves a pass over ``df``.
+    """
+    if current_max is None:
+        current_max = df.agg(F.max(key_col).alias("m")).collect()[0]["m"]
+    top = max(int(current_max or 0), 0)
     keep = df.filter(F.col(key_col).isNotNull())
     fresh = number_rows(df.filter(F.col(key_col).isNull()).drop(key_col), order, key_col, top + 1)
     return keep.unionByName(fresh.select(*df.columns))

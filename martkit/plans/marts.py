@@ -20,6 +20,7 @@ class MartSpec:
     keys: tuple[str, ...]
     surrogate: str | None
     merge: str  # "replace", "upsert" or "upsert_drop_null_keys"
+    newest_by: tuple[str, ...] = ()  # ordering that picks one staged row per key in a refresh
 
 
 def _s(ddl: str) -> StructType:
@@ -98,6 +99,7 @@ CREDIT_CARD_ACCOUNT_DIMENSION = MartSpec(
     ("account_number",),
     "credit_card_account_key",
     "upsert",
+    ("last_modified",),
 )
 
 ITEM_META_DIMENSION = MartSpec(
@@ -120,6 +122,7 @@ LOYALTY_OFFER_DIMENSION = MartSpec(
     ("offer_id",),
     "loyalty_offer_key",
     "upsert",
+    ("offer_end", "offer_start"),
 )
 
 EMAIL_ADDRESS_DIMENSION = MartSpec(
@@ -133,6 +136,7 @@ EMAIL_ADDRESS_DIMENSION = MartSpec(
     ("email_address_id",),
     "email_touchpoint_key",
     "upsert_drop_null_keys",
+    ("last_open_date",),
 )
 
 POINTS_HEADER_FACT = MartSpec(
@@ -162,6 +166,7 @@ POINTS_DETAIL_FACT = MartSpec(
     ("points_transaction_id", "line_number"),
     "points_detail_key",
     "upsert",
+    ("last_modified_date",),
 )
 
 CREDIT_CARD_POINTS_HEADER_FACT = MartSpec(
@@ -181,6 +186,7 @@ CREDIT_CARD_POINTS_HEADER_FACT = MartSpec(
     ("credit_card_transaction_id",),
     "credit_card_points_header_key",
     "upsert",
+    ("last_modified_timestamp",),
 )
 
 SALON_SALES_HEADER_FACT = MartSpec(
@@ -193,6 +199,7 @@ SALON_SALES_HEADER_FACT = MartSpec(
     ("salon_transaction_id",),
     "salon_sales_header_key",
     "upsert",
+    ("salon_transaction_date",),
 )
 
 ITEM_DIMENSION = MartSpec(
@@ -269,3 +276,24 @@ def merge_into(spec: MartSpec, mart, stage):
     if spec.merge == "upsert_drop_null_keys":
         return upsert_drop_null_keys(mart, stage, spec.keys, preserve)
     raise ValueError(f"unknown merge kind {spec.merge}")
+
+
+def collapse_stage(spec: MartSpec, stage):
+    """One staged row per non-NULL business key, for upserts that run again and again.
+
+    An upsert multiplies a key's rows by its staged rows (``m x n``); a refresh that runs
+    every day would grow such keys without bound.  The newest row by ``spec.newest_by``
+    (then by the remaining columns) is kept; rows with a NULL key part pass through, as
+    they never match.  Replace-by-key marts keep every staged row.
+    """
+    from pyspark.sql import functions as F
+
+    from martkit.operators.ranking import latest_per_key
+
+    if spec.merge == "replace":
+        return stage
+    has_null = F.lit(False)
+    for k in spec.keys:
+        has_null = has_null | F.col(k).isNull()
+    keyed = latest_per_key(stage.where(~has_null), list(spec.keys), list(spec.newest_by))
+    return keyed.select(*stage.columns).unionByName(stage.where(has_null))

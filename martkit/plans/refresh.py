@@ -1,7 +1,7 @@
 """The whole warehouse refresh, in dependency order.
 
 1. Feed audits (referential integrity, duplicate keys, date quality) are written as tables.
-2. Dimensions load: offers, e-mail addresses, item attributes, items (the previous item
+2. Dimensions load (each upserted batch holds one row per business key, the newest): offers, e-mail addresses, item attributes, items (the previous item
    dimension is the prior for tree fallbacks), members (e-mail touchpoint keys from the
    fresh e-mail dimension, deletion flags from the current member list), and, when their
    feeds are given, dates and store-card accounts.  New rows get surrogate keys from each
@@ -39,6 +39,7 @@ from martkit.plans.marts import (
     SALES_RETURN_FACT,
     SALON_SALES_HEADER_FACT,
     MartSpec,
+    collapse_stage,
     merge_into,
 )
 from martkit.sources import (
@@ -51,21 +52,31 @@ from martkit.sources import (
     read_table,
     reload_table,
 )
+from martkit.session import checkpoint_dir
 from martkit.sources.feeds import feed_path, path_exists
 
 
-def _with_keys(spec: MartSpec, merged: DataFrame) -> DataFrame:
+def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame) -> DataFrame:
+    """Numbers the merged mart's new rows from the backed-up mart's largest key.
+
+    Every existing key survives a merge, so the backup's maximum (one pruned column) is the
+    current maximum.  The merged mart is checkpointed once, so numbering and writing read it
+    instead of recomputing the merge.
+    """
     if spec.surrogate is None:
         return merged
-    return assign_surrogate_keys(merged, spec.surrogate, list(spec.keys))
+    top = base.agg(F.max(spec.surrogate).alias("m")).collect()[0]["m"]
+    merged = merged.checkpoint(eager=True)
+    return assign_surrogate_keys(merged, spec.surrogate, list(spec.keys), current_max=top)
 
 
 def _publish(spark, warehouse, spec: MartSpec, stage_for, suffix) -> DataFrame:
     """Publishes one mart: merge the staged batch into the backed-up mart, then key it."""
     create_table(spark, warehouse, spec.name, spec.schema)
+    checkpoint_dir(spark)
 
     def build(base: DataFrame) -> DataFrame:
-        return _with_keys(spec, merge_into(spec, base, stage_for(base)))
+        return _with_keys(spec, base, merge_into(spec, base, collapse_stage(spec, stage_for(base))))
 
     return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
 
