@@ -23,7 +23,7 @@ from martkit.functions import (
 )
 from martkit.operators.merge import anti_join, soft_delete
 from martkit.operators.ranking import first_per_key, latest_per_key
-from martkit.plans.marts import INDIVIDUAL_DIMENSION, merge_into
+from martkit.plans.marts import INDIVIDUAL_DIMENSION, collapse_stage, merge_into
 from martkit.plans.sqltext import date10 as _d10
 from martkit.plans.sqltext import utc as _utc
 from martkit.sources import conform, read_feed, read_optional_feed
@@ -373,7 +373,8 @@ def individual_dimension(mart: DataFrame, stage: DataFrame) -> DataFrame:
 
 
 def individual_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """First load of the individual dimension from the member feeds on file."""
+    """First load of the individual dimension from the member feeds on file, one row per
+    member (re-sent member rows collapse to one)."""
     mart = spark.createDataFrame([], INDIVIDUAL_DIMENSION.schema)
     deleted = read_optional_feed(spark, feed_dir, "recipients_del")
     stage = stage_individual_dimension(
@@ -383,7 +384,7 @@ def individual_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
         gender_sources(spark, feed_dir),
         current_ids=deleted if not deleted.isEmpty() else None,
     )
-    return individual_dimension(mart, stage)
+    return individual_dimension(mart, collapse_stage(INDIVIDUAL_DIMENSION, stage))
 
 
 def member_ids(df: DataFrame, cols: Sequence[str]) -> DataFrame:
