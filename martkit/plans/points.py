@@ -21,6 +21,7 @@ from martkit.functions import (
     to_numeric,
     utc_date,
     valid_numeric_id,
+    valid_text_id,
 )
 from martkit.operators.ranking import latest_per_key
 from martkit.plans.marts import (
@@ -74,6 +75,26 @@ def stage_points_header_fact(pointsheader: DataFrame) -> DataFrame:
     return map_points_header(newest_points_headers(pointsheader))
 
 
+def resolve_points_header_keys(facts: DataFrame, individuals: DataFrame) -> DataFrame:
+    """Member and date keys of points header facts against loaded dimensions.
+
+    ``individuals`` holds ``recipient_id`` and ``individual_key``.  The member is the
+    header's ``individual_id`` read as an id; a missing, placeholder 0 or unknown member
+    takes key 0, and so does a missing transaction date.
+    """
+    from martkit.functions import date_key
+    from martkit.operators.keys import resolve_key
+
+    buyer = F.when(valid_text_id("individual_id"), F.col("individual_id").try_cast("long"))
+    keyed = resolve_key(
+        facts.drop("individual_key", "transaction_date_key").withColumn("__member", buyer),
+        individuals, "__member", "recipient_id", "individual_key", "individual_key",
+    )
+    return keyed.withColumn(
+        "transaction_date_key", date_key(F.to_date("transaction_datetime"), default=0)
+    ).drop("__member")
+
+
 def points_header_fact(pointsheader: DataFrame, mart: DataFrame) -> DataFrame:
     """Upserts the newest header versions by ``points_transaction_id``, keeping keys."""
     return merge_into(POINTS_HEADER_FACT, mart, stage_points_header_fact(pointsheader))

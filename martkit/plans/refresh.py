@@ -155,8 +155,11 @@ def refresh_star_schema(
     keyed = _resolve_sale_line_keys(lines, members, feed("recipients"))
     _publish(spark, warehouse, SALES_RETURN_FACT, lambda base: sales.stage_sales_return_fact(keyed), suffix)
     reload_table(sales.quarantine_sale_lines(lines), warehouse, "sale_line_quarantine")
-    _publish(spark, warehouse, POINTS_HEADER_FACT,
-             lambda base: points.stage_points_header_fact(feed("pointsheader")), suffix)
+    _publish(
+        spark, warehouse, POINTS_HEADER_FACT,
+        lambda base: points.resolve_points_header_keys(points.stage_points_header_fact(feed("pointsheader")), members),
+        suffix,
+    )
     _publish(spark, warehouse, POINTS_DETAIL_FACT,
              lambda base: points.stage_points_detail_fact(feed("pointsdetail"), feed("pointsheader")), suffix)
     _publish(spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
