@@ -131,13 +131,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _pin_session(spark: SparkSession) -> None:
+    """Feeds carry UTC times and every load reads and writes them as UTC, so reading a feed
+    pins the session settings the loads rely on."""
+    from martkit.session import configure
+
+    configure(spark)
+
+
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """Reads one feed with its declared schema."""
+    _pin_session(spark)
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(feed_path(feed_dir, name))
 
 
 def read_optional_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
     """Reads a feed when it is on file, else an empty DataFrame with the feed's schema."""
+    _pin_session(spark)
     path = feed_path(feed_dir, name)
     if path_exists(spark, path):
         return spark.read.schema(FEED_SCHEMAS[name]).parquet(path)
@@ -161,6 +171,7 @@ def stream_feed(
     spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Reads a feed folder (or single file) as a stream with the feed's declared schema."""
+    _pin_session(spark)
     reader = spark.readStream.schema(FEED_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

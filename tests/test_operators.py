@@ -196,3 +196,18 @@ def test_multi_use_flag(spark, flag, expected):
         "is_multi_use string, offer_classification string",
     )
     assert col_values(stage_loyalty_offer_dimension(df), "is_multi_use") == [expected]
+
+
+def test_newest_row_pick_combines_map_side_for_a_hot_key(spark):
+    # Made-up rows where one key holds a third of all rows.
+    rows = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+        F.col("id").cast("string").alias("ts"),
+        (F.col("id") * 2).alias("v"),
+    )
+    picked = latest_per_key(rows, ["k"], ["ts"])
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max" in plan
+    assert plan.index("partial_max") > plan.index("Exchange")  # partial step sits below the shuffle
+    hot = picked.where("k = 7").collect()
+    assert len(hot) == 1 and hot[0].ts == max(str(i) for i in range(0, 3000, 3))
