@@ -6,7 +6,8 @@ exactly-once under restarts:
 
 * newest-version jobs (points headers, consents) keep one row per key in a streaming
   aggregate - the greatest ``(ordering..., rest...)`` struct - so a late older version can
-  never overwrite a newer one, and upsert each micro-batch's changed keys into the fact;
+  never overwrite a newer one, and upsert each micro-batch's changed keys into the fact,
+  rewriting only the hash buckets those keys fall into;
 * accumulating jobs (orphan buyers, daily points) keep running counts and sums per key;
   there is deliberately no watermark, because late lines must still count in their own day;
 * the sales fact stream appends each micro-batch through the file sink, whose metadata log
@@ -35,7 +36,7 @@ from martkit.session import work_dir
 from martkit.sources import feed_path, read_feed, stream_feed
 from martkit.plans.sqltext import ts19 as _t19
 from martkit.sources.schema import schema
-from martkit.streaming.sinks import UpsertSink, read_versioned
+from martkit.streaming.sinks import UpsertSink, read_upserted
 
 POINTS_HEADER_STREAM_COLUMNS = [
     "points_transaction_id",
@@ -55,6 +56,24 @@ ROLLUP_STREAM_SCHEMA = schema(
 )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keeps streaming state in RocksDB (on local disk, checkpointed as changelogs) rather
+    than in executor memory, so one row per key can grow to many millions of keys.
+
+    A provider the session already names explicitly is left alone, since a checkpoint must
+    be restarted with the provider that wrote it.
+    """
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    current = spark.conf.get(_PROVIDER_KEY, default)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def _run(query_writer, available_now: bool = True, timeout: float | None = None):
     """Starts a streaming write and waits for it (``availableNow`` drains what is on file)."""
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
@@ -67,6 +86,7 @@ def _run(query_writer, available_now: bool = True, timeout: float | None = None)
 def _upsert_stream(
     updates: DataFrame, sink_dir: str, keys: list[str], schema: StructType, checkpoint: str, available_now: bool
 ):
+    use_disk_backed_state(updates.sparkSession)
     sink = UpsertSink(sink_dir, keys, schema)
     writer = (
         updates.writeStream.outputMode("update")
@@ -95,7 +115,7 @@ def points_header_stream_table(spark: SparkSession, sink_dir: str) -> DataFrame:
     from martkit.plans.marts import POINTS_HEADER_FACT
 
     schema = StructType([POINTS_HEADER_FACT.schema[c] for c in POINTS_HEADER_STREAM_COLUMNS])
-    return read_versioned(spark, sink_dir, schema)
+    return read_upserted(spark, sink_dir, schema)
 
 
 def consent_stream(
@@ -183,7 +203,7 @@ def points_header_stream_latest(spark: SparkSession, feed_dir: str) -> DataFrame
 def consent_stream_latest(spark: SparkSession, feed_dir: str) -> DataFrame:
     sink, checkpoint = _dirs(spark, "consent_stream")
     consent_stream(spark, feed_path(feed_dir, "emailoptdown"), sink, checkpoint)
-    return read_versioned(spark, sink, CONSENT_SCHEMA)
+    return read_upserted(spark, sink, CONSENT_SCHEMA)
 
 
 def recipient_orphan_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -191,7 +211,7 @@ def recipient_orphan_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     recipient_orphan_stream_job(
         spark, feed_path(feed_dir, "saledetail"), read_feed(spark, feed_dir, "recipients"), sink, checkpoint
     )
-    return read_versioned(spark, sink, ORPHAN_STREAM_SCHEMA)
+    return read_upserted(spark, sink, ORPHAN_STREAM_SCHEMA)
 
 
 def points_rollup_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -199,7 +219,7 @@ def points_rollup_stream(spark: SparkSession, feed_dir: str) -> DataFrame:
     points_rollup_stream_job(
         spark, feed_path(feed_dir, "pointsdetail"), read_feed(spark, feed_dir, "pointsheader"), sink, checkpoint
     )
-    return read_versioned(spark, sink, ROLLUP_STREAM_SCHEMA)
+    return read_upserted(spark, sink, ROLLUP_STREAM_SCHEMA)
 
 
 def sales_return_fact_stream(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
-"""An exactly-once upsert sink for ``foreachBatch`` on plain Parquet.
+"""An upsert sink for ``foreachBatch`` on plain Parquet that touches only what changed.
 
-Each micro-batch ``b`` writes a complete new version ``v<b>`` of the table: the newest
-committed version below ``b``, minus the rows whose key is in the batch, plus the batch.
-Versions are immutable once their ``_SUCCESS`` marker exists, so:
+The target table is hash-partitioned into ``buckets`` folders by its key.  Each micro-batch:
 
-* a batch replayed after a restart finds its version committed and does nothing;
-* a batch that died half-way rewrites only its own, uncommitted version;
-* readers always see the newest committed version.
+1. is materialised once (reliable checkpoint), so retries see the same rows;
+2. lists the buckets its keys fall into (at most ``buckets`` values);
+3. reads only those buckets (partition pruning), drops the rows whose key is in the batch
+   and adds the batch rows;
+4. overwrites just those buckets (dynamic partition overwrite).
 
-Keys compare null-safely here: a streamed aggregate emits a NULL key as a group of its own,
-and its next update must replace the earlier row.
+A streamed aggregate emits each key once per micro-batch, and an upsert by unique keys is
+idempotent, so a micro-batch replayed after a failure - even one that had already replaced
+some buckets - leaves the same table.  Keys compare null-safely: a streamed aggregate emits
+a NULL key as a group of its own, and its next update must replace the earlier row.
 """
 
 from __future__ import annotations
@@ -17,65 +19,66 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from martkit.sources.tables import is_complete
+from martkit.sources.feeds import path_exists
 
-_PREFIX = "v"
-_WIDTH = 12
+BUCKET = "__bucket"
 
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{batch_id:0{_WIDTH}d}"
+def _stored_schema(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the committed versions under ``root``, ascending."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if is_complete(spark, status.getPath().toString()):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
-
-
-def read_versioned(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest committed version of a versioned table (empty when none)."""
-    versions = committed_versions(spark, root)
-    if not versions:
+def read_upserted(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current rows of an upserted table (empty when nothing was written yet)."""
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_version_path(root, versions[-1]))
+    stored = spark.read.schema(_stored_schema(schema)).option("basePath", root).parquet(root)
+    return stored.drop(BUCKET)
 
 
 class UpsertSink:
     """``foreachBatch`` function that upserts each micro-batch by ``keys``."""
 
-    def __init__(self, root: str, keys: Sequence[str], schema: StructType):
+    def __init__(self, root: str, keys: Sequence[str], schema: StructType, buckets: int = 64):
         self.root = root
         self.keys = list(keys)
         self.schema = schema
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = _version_path(self.root, batch_id)
-        if is_complete(spark, target):
+        from martkit.session import checkpoint_dir
+
+        checkpoint_dir(spark)
+        rows = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        if not touched:
             return
-        earlier = [v for v in committed_versions(spark, self.root) if v < batch_id]
-        if earlier:
-            base = spark.read.schema(self.schema).parquet(_version_path(self.root, earlier[-1]))
+        if path_exists(spark, self.root):
+            current = (
+                spark.read.schema(_stored_schema(self.schema))
+                .option("basePath", self.root)
+                .parquet(self.root)
+                .where(F.col(BUCKET).isin(touched))
+            )
         else:
-            base = spark.createDataFrame([], self.schema)
-        batch = batch.select(*self.schema.fieldNames())
-        batch_keys = batch.select(*[batch[k].alias(f"__k_{k}") for k in self.keys])
+            current = spark.createDataFrame([], _stored_schema(self.schema))
+        batch_keys = rows.select(*[F.col(k).alias(f"__k_{k}") for k in self.keys])
         cond = None
         for k in self.keys:
-            c = base[k].eqNullSafe(batch_keys[f"__k_{k}"])
+            c = current[k].eqNullSafe(batch_keys[f"__k_{k}"])
             cond = c if cond is None else cond & c
-        kept = base.join(batch_keys, cond, "left_anti")
-        kept.unionByName(batch).write.mode("overwrite").parquet(target)
+        kept = current.join(batch_keys, cond, "left_anti")
+        updated = kept.unionByName(rows).checkpoint(eager=True)
+        (
+            updated.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.root)
+        )

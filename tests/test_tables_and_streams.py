@@ -23,7 +23,7 @@ from martkit.sources import (
 )
 from martkit.sources.schema import schema
 from martkit.streaming import jobs
-from martkit.streaming.sinks import read_versioned
+from martkit.streaming.sinks import read_upserted
 
 DIM = schema("sk bigint, k bigint, v string")
 
@@ -118,7 +118,7 @@ def test_consent_stream_matches_batch_after_late_rows_and_restart(spark, scratch
         os.path.join(src, "part-9")
     )
     jobs.consent_stream(spark, src + "/part-*", sink, ckpt, max_files_per_trigger=1)
-    got = _sorted(read_versioned(spark, sink, jobs.CONSENT_SCHEMA))
+    got = _sorted(read_upserted(spark, sink, jobs.CONSENT_SCHEMA))
     want = _sorted(latest_consents(spark.createDataFrame(rows, FEED_SCHEMAS["emailoptdown"])))
     assert got == want
 
@@ -137,3 +137,29 @@ def test_sales_fact_stream_neither_loses_nor_repeats_lines(spark, scratch_dir, s
     want = stage_sales_return_fact(lines).select(*SALES_LOAD_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_upsert_sink_rewrites_only_touched_buckets_and_replays_idempotently(spark, scratch_dir):
+    from martkit.streaming.sinks import BUCKET, UpsertSink
+
+    sink_schema = schema("k bigint, v string")
+    root = os.path.join(scratch_dir, "table")
+    sink = UpsertSink(root, ["k"], sink_schema, buckets=16)
+    sink(spark.createDataFrame([(i, "a") for i in range(200)] + [(None, "n")], sink_schema), 0)
+
+    def bucket_files():
+        out = {}
+        for d in os.listdir(root):
+            if d.startswith(BUCKET):
+                out[d] = sorted(os.listdir(os.path.join(root, d)))
+        return out
+
+    before = bucket_files()
+    update = spark.createDataFrame([(3, "b"), (None, "m")], sink_schema)
+    sink(update, 1)
+    sink(update, 1)
+    after = bucket_files()
+    changed = {d for d in after if after[d] != before.get(d)}
+    assert 1 <= len(changed) <= 2
+    got = {r.k: r.v for r in read_upserted(spark, root, sink_schema).collect()}
+    assert len(got) == 201 and got[3] == "b" and got[None] == "m" and got[4] == "a"
