@@ -197,10 +197,11 @@ def _resolve_sale_line_keys(lines: DataFrame, members: DataFrame, recipients: Da
     lookup = lookup.join(card_holders, lookup["__mid"] == card_holders["__cid"], "full_outer").select(
         F.coalesce("__mid", "__cid").alias("__mid"), "__mkey", "__signed"
     )
-    out = lookup_valid_only(lines, lookup, valid_numeric_id("recipient_id"), "recipient_id", "__mid")
+    out = lookup_valid_only(lines, lookup, F.col("recipient_id").isNotNull(), "recipient_id", "__mid")
+    known = valid_numeric_id("recipient_id")
     return out.withColumns(
         {
-            "individual_key": F.coalesce(F.col("__mkey"), F.lit(0)).cast("long"),
+            "individual_key": F.when(known, F.coalesce(F.col("__mkey"), F.lit(0))).otherwise(0).cast("long"),
             "transaction_date_key": date_key(clean_date("transaction_date"), default=0),
             "individual_id": null_if_invalid_id("recipient_id"),
             "member_flag": F.when(F.col("__signed") <= clean_date("transaction_date"), 1).otherwise(0).cast("long"),

@@ -204,7 +204,7 @@ def member_flags(saledetail: DataFrame, recipients: DataFrame) -> DataFrame:
         clean_date("transaction_date").alias("__sale_date"),
     )
     joined = lookup_valid_only(
-        lines, members, valid_numeric_id("recipient_id"), "recipient_id", "__member_id"
+        lines, members, F.col("recipient_id").isNotNull(), "recipient_id", "__member_id"
     )
     flag = derive_flag(F.col("__signed_up") <= F.col("__sale_date"), 1, 0).cast("long")
     return joined.select("transaction_id", "sku_number", "recipient_id", flag.alias("member_flag"))

@@ -211,3 +211,31 @@ def test_newest_row_pick_combines_map_side_for_a_hot_key(spark):
     assert plan.index("partial_max") > plan.index("Exchange")  # partial step sits below the shuffle
     hot = picked.where("k = 7").collect()
     assert len(hot) == 1 and hot[0].ts == max(str(i) for i in range(0, 3000, 3))
+
+
+def test_member_flag_matches_any_id_but_null(spark):
+    from martkit.plans.sales import member_flags
+    from martkit.sources import FEED_SCHEMAS
+
+    def sale(sale_id, rid, day):
+        row = dict.fromkeys(FEED_SCHEMAS["saledetail"].fieldNames())
+        row.update(sale_id=sale_id, recipient_id=rid, transaction_date=day, item_number_sku="1")
+        return tuple(row[c] for c in FEED_SCHEMAS["saledetail"].fieldNames())
+
+    def member(rid, card, signed):
+        row = dict.fromkeys(FEED_SCHEMAS["recipients"].fieldNames())
+        row.update(recipient_id=rid, card_number=card, sign_up_date=signed)
+        return tuple(row[c] for c in FEED_SCHEMAS["recipients"].fieldNames())
+
+    lines = spark.createDataFrame(
+        [sale(1, 0, "2024-05-01"), sale(2, None, "2024-05-01"), sale(3, 5, "2024-05-01"),
+         sale(4, 5, "2024-01-01"), sale(5, 6, "2024-05-01"), sale(6, 5, "N/A")],
+        FEED_SCHEMAS["saledetail"],
+    )
+    members = spark.createDataFrame(
+        [member(0, "C0", "2024-02-01"), member(5, "C5", "2024-03-01"), member(5, "", "2023-01-01"),
+         member(6, None, "2020-01-01")],
+        FEED_SCHEMAS["recipients"],
+    )
+    got = {r.transaction_id: r.member_flag for r in member_flags(lines, members).collect()}
+    assert got == {"1": 1, "2": 0, "3": 1, "4": 0, "5": 0, "6": 0}
