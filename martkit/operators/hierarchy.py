@@ -53,7 +53,6 @@ def walk_to_top(
     parent_col: str,
     level_col: str,
     root_level: int = 1,
-    max_steps: int | None = None,
 ) -> DataFrame:
     """Walks every node up its parent chain and reports where and how the walk ends.
 
@@ -61,8 +60,12 @@ def walk_to_top(
     a node whose parent is NULL or ``''`` (a top), whose parent is not on file (``'broken'``),
     or whose parent this walk already visited (``'cycle'``).  ``top_id`` is the last node
     visited and ``hops`` the parent links followed.  A top whose level is ``root_level``
-    has status ``'root'``, any other top ``'top'``.
+    has status ``'root'``, any other top ``'top'``.  Every walk ends: each step either stops
+    it or adds a node it has not visited yet.
     """
+    from martkit.session import checkpoint_dir
+
+    checkpoint_dir(nodes.sparkSession)
     graph = (
         nodes.groupBy(F.col(id_col).alias("node"))
         .agg(
@@ -81,6 +84,7 @@ def walk_to_top(
     )
     done = None
     step = 0
+    cached: list[DataFrame] = [graph]
     while True:
         # Look at the current node's parent and decide whether the walk stops here.
         here = walks.join(graph, walks["current"] == graph["node"], "left").join(
@@ -94,12 +98,13 @@ def walk_to_top(
         )
         here = here.select("start", "current", "hops", "visited", "parent", status.alias("status"))
         here = here.checkpoint(eager=True) if step % 4 == 3 else here.cache()
+        cached.append(here)
         finished = here.where(F.col("status").isNotNull()).select(
             "start", F.col("current").alias("top_id"), "hops", "status"
         )
         done = finished if done is None else done.unionByName(finished)
         moving = here.where(F.col("status").isNull())
-        if moving.isEmpty() or (max_steps is not None and step >= max_steps):
+        if moving.isEmpty():
             break
         walks = moving.select(
             "start",
@@ -109,4 +114,7 @@ def walk_to_top(
             F.lit(None).cast("string").alias("status"),
         )
         step += 1
-    return done.select(F.col("start").alias(id_col), "top_id", "hops", "status")
+    result = done.select(F.col("start").alias(id_col), "top_id", "hops", "status").checkpoint(eager=True)
+    for frame in cached:
+        frame.unpersist()
+    return result
