@@ -239,3 +239,27 @@ def test_member_flag_matches_any_id_but_null(spark):
     )
     got = {r.transaction_id: r.member_flag for r in member_flags(lines, members).collect()}
     assert got == {"1": 1, "2": 0, "3": 1, "4": 0, "5": 0, "6": 0}
+
+
+def test_walk_to_top_reports_root_top_broken_and_cycle(spark):
+    from martkit.operators.hierarchy import flatten_hierarchy, walk_to_top
+
+    nodes = spark.createDataFrame(
+        [
+            ("1", "All", None, 1), ("10", "Div", "1", 2), ("100", "Dept", "10", 3),
+            ("11", "Empty division", "1", 2), ("100", "Dept", "10", 3),
+            ("7", "Orphan top", "", 5), ("8", "Lost", "999", 5),
+            ("a", "A", "b", 5), ("b", "B", "a", 5), ("c", "C", "a", 4),
+        ],
+        schema("id string, name string, parent string, lvl bigint"),
+    )
+    got = {r.id: (r.top_id, r.hops, r.status) for r in walk_to_top(nodes, "id", "parent", "lvl").collect()}
+    assert got == {
+        "1": ("1", 0, "root"), "10": ("1", 1, "root"), "100": ("1", 2, "root"), "11": ("1", 1, "root"),
+        "7": ("7", 0, "top"), "8": ("8", 0, "broken"),
+        "a": ("b", 1, "cycle"), "b": ("a", 1, "cycle"), "c": ("b", 2, "cycle"),
+    }
+    paths = flatten_hierarchy(nodes, "id", "parent", "lvl", "name", ["root", "division", "department"]).collect()
+    assert sorted((p.root_id, p.division_id, p.department_id) for p in paths) == [
+        ("1", "10", "100"), ("1", "11", None)
+    ]
