@@ -263,3 +263,50 @@ def test_walk_to_top_reports_root_top_broken_and_cycle(spark):
     assert sorted((p.root_id, p.division_id, p.department_id) for p in paths) == [
         ("1", "10", "100"), ("1", "11", None)
     ]
+
+
+def _frame(spark, name, rows):
+    from martkit.sources import FEED_SCHEMAS
+
+    return spark.createDataFrame(rows, FEED_SCHEMAS[name])
+
+
+def test_phone_survivorship_moves_to_the_next_source_not_older_rows(spark):
+    from martkit.plans.individuals import PhoneSources, survive_phones
+
+    base = spark.createDataFrame([(1,), (2,), (3,), (4,)], "recipient_id bigint")
+    sources = PhoneSources(
+        # Made-up phone numbers for the test.
+        phones=_frame(spark, "phonenumber", [(1, 1, None), (2, 1, "111"), (5, 2, "555"), (6, 2, "666")]),
+        surveys=_frame(spark, "surveydata", [(1, 1, None, "222", "s"), (1, 3, None, None, "s"), (2, 3, None, "333", "s")]),
+        card_accounts=_frame(
+            spark,
+            "creditcardcustomer_phones",
+            [(3, dt.datetime(2024, 1, 1), "h-old", None, None), (4, dt.datetime(2024, 1, 2), None, None, "e4"),
+             (4, dt.datetime(2024, 1, 1), "h4-old", None, None)],
+        ),
+    )
+    got = {r.recipient_id: r.primary_complete_phone_number for r in survive_phones(base, "recipient_id", sources).collect()}
+    assert got == {1: "222", 2: "555", 3: "333", 4: "e4"}
+
+
+def test_gender_label_and_value_follow_independent_chains(spark):
+    from martkit.plans.individuals import GENDER_SOURCE_LABELS, GenderSources, resolve_gender
+
+    base = spark.createDataFrame(
+        [(1, "Ann", None), (2, "Bob", "U"), (3, "Cy", None), (4, "Dee", " f ")],
+        "recipient_id bigint, first_name string, gender string",
+    )
+    sources = GenderSources(
+        surveys=_frame(spark, "surveydata", [(1, 3, 1, None, "s"), (2, 3, 9, None, "s"), (3, 2, 1, None, "s")]),
+        preferences=_frame(spark, "preference", [(1, 1, "gender", "other"), (2, 1, "color", "female")]),
+        name_scores=_frame(spark, "name_gender_scores", [(" ann ", -0.4), ("CY", 0.0)]),
+        demographics=_frame(spark, "demographics", [(3, "Male")]),
+    )
+    got = {r.recipient_id: (r.gender_source, r.final_gender) for r in resolve_gender(base, sources).collect()}
+    assert got == {
+        1: (GENDER_SOURCE_LABELS["preference"], "F"),
+        2: (GENDER_SOURCE_LABELS["survey"], "M"),
+        3: (GENDER_SOURCE_LABELS["demographics"], "M"),
+        4: (GENDER_SOURCE_LABELS["record"], " f "),
+    }
