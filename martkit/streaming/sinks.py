@@ -2,11 +2,13 @@
 
 The target table is hash-partitioned into ``buckets`` folders by its key.  Each micro-batch:
 
-1. is materialised once (reliable checkpoint), so retries see the same rows;
+1. is cached, since it is read twice (a stateful micro-batch is costly to recompute);
 2. lists the buckets its keys fall into (at most ``buckets`` values);
 3. reads only those buckets (partition pruning), drops the rows whose key is in the batch
    and adds the batch rows;
-4. overwrites just those buckets (dynamic partition overwrite).
+4. overwrites just those buckets (dynamic partition overwrite): tasks write to a staging
+   folder and the job commit swaps the touched bucket folders in, so the old bucket files
+   it reads stay in place until every task has finished.
 
 A streamed aggregate emits each key once per micro-batch, and an upsert by unique keys is
 idempotent, so a micro-batch replayed after a failure - even one that had already replaced
@@ -53,10 +55,13 @@ class UpsertSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        from martkit.session import checkpoint_dir
+        rows = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket()).persist()
+        try:
+            self._upsert(spark, rows)
+        finally:
+            rows.unpersist()
 
-        checkpoint_dir(spark)
-        rows = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+    def _upsert(self, spark: SparkSession, rows: DataFrame) -> None:
         touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
         if not touched:
             return
@@ -75,7 +80,7 @@ class UpsertSink:
             c = current[k].eqNullSafe(batch_keys[f"__k_{k}"])
             cond = c if cond is None else cond & c
         kept = current.join(batch_keys, cond, "left_anti")
-        updated = kept.unionByName(rows).checkpoint(eager=True)
+        updated = kept.unionByName(rows).repartition(BUCKET)
         (
             updated.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
