@@ -105,14 +105,36 @@ def points_header_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     return points_header_fact(read_feed(spark, feed_dir, "pointsheader"), mart)
 
 
+# Points line keys a refresh may resolve on the lines before staging; NULL otherwise.
+POINTS_LINE_KEY_COLUMNS = ["points_header_key", "offering_item_key"]
+
+
+def resolve_points_line_keys(pointsdetail: DataFrame, headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Adds the header and item keys of points lines, 0 when unknown.
+
+    ``headers`` holds ``points_transaction_id`` and ``points_header_key`` (the points header
+    fact); ``items`` holds ``item_id`` and ``item_key`` (the item dimension).  The line's SKU
+    is matched to the item id as exact text.  Each side is reduced to one key per id first.
+    """
+    from martkit.operators.keys import resolve_key
+
+    keyed = resolve_key(
+        pointsdetail, headers, "transaction_id", "points_transaction_id", "points_header_key", "points_header_key"
+    )
+    return resolve_key(keyed, items, "item_number_sku", "item_id", "item_key", "offering_item_key")
+
+
 def stage_points_detail_fact(pointsdetail: DataFrame, pointsheader: DataFrame) -> DataFrame:
     """One fact row per points line (not deduplicated), linked to the sale id of the
-    newest version of its header."""
+    newest version of its header.  Keys listed in ``POINTS_LINE_KEY_COLUMNS`` are taken
+    from the lines when they were resolved there."""
     headers = newest_points_headers(pointsheader).select(
         F.col("transaction_id").alias("__header_id"), F.col("fk_saleid").alias("sales_header_key")
     )
     lines = pointsdetail.join(headers, pointsdetail["transaction_id"] == headers["__header_id"], "left")
+    resolved = [c for c in POINTS_LINE_KEY_COLUMNS if c in pointsdetail.columns]
     staged = lines.select(
+        *resolved,
         F.col("transaction_id").alias("points_transaction_id"),
         "line_number",
         "return_flag",

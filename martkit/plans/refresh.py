@@ -6,8 +6,9 @@
    fresh e-mail dimension, deletion flags from the current member list), and, when their
    feeds are given, dates and store-card accounts.  New rows get surrogate keys from each
    dimension's current maximum.
-3. Facts load and resolve the keys of the dimensions loaded before them: sales lines take
-   member, date and member-flag keys and set aside a quarantine of problem lines.
+3. Facts load and resolve the keys of the dimensions and facts loaded before them: sales
+   lines take member, date and member-flag keys and set aside a quarantine of problem lines;
+   points headers take member and date keys; points lines take header and item keys.
 4. Orphan logs: the item log is appended to, the member log is replaced.
 
 Every mart rewrite goes through :func:`martkit.sources.publish_with_backup` with the run's
@@ -160,8 +161,13 @@ def refresh_star_schema(
         lambda base: points.resolve_points_header_keys(points.stage_points_header_fact(feed("pointsheader")), members),
         suffix,
     )
+    header_keys = read_table(spark, warehouse, POINTS_HEADER_FACT.name).select(
+        "points_transaction_id", "points_header_key"
+    )
+    item_keys = read_table(spark, warehouse, ITEM_DIMENSION.name).select("item_id", "item_key")
+    keyed_lines = points.resolve_points_line_keys(feed("pointsdetail"), header_keys, item_keys)
     _publish(spark, warehouse, POINTS_DETAIL_FACT,
-             lambda base: points.stage_points_detail_fact(feed("pointsdetail"), feed("pointsheader")), suffix)
+             lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix)
     _publish(spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
              lambda base: points.stage_credit_card_points_header_fact(feed("creditcardpointsheader")), suffix)
     _publish(spark, warehouse, SALON_SALES_HEADER_FACT,

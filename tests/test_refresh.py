@@ -44,3 +44,16 @@ def test_two_refreshes_keep_keys_and_treat_logs_as_declared(spark, sf_small, scr
     # Keyed rows are replaced; rows whose item key is NULL never match and so pile up per load.
     assert sales.where(F.col("item_key").isNotNull()).count() == lines.where(digit_sku).count()
     assert sales.where(F.col("item_key").isNull()).count() == 2 * lines.where(~digit_sku).count()
+
+
+def test_refresh_resolves_fact_keys_against_loaded_dimensions(spark, sf_small, scratch_dir):
+    refresh_star_schema(spark, sf_small, scratch_dir, suffix="keys")
+    headers = read_table(spark, scratch_dir, "points_header_fact")
+    lines = read_table(spark, scratch_dir, "points_detail_fact")
+    items = read_table(spark, scratch_dir, "item_dimension")
+    assert headers.where(F.col("individual_key").isNull() | F.col("transaction_date_key").isNull()).count() == 0
+    assert lines.where(F.col("points_header_key").isNull() | F.col("offering_item_key").isNull()).count() == 0
+    known = {r[0] for r in headers.select("points_header_key").collect()} | {0}
+    assert {r[0] for r in lines.select("points_header_key").distinct().collect()} <= known
+    item_keys = {r[0] for r in items.select("item_key").collect()} | {0}
+    assert {r[0] for r in lines.select("offering_item_key").distinct().collect()} <= item_keys
