@@ -75,6 +75,19 @@ def stage_points_header_fact(pointsheader: DataFrame) -> DataFrame:
     return map_points_header(newest_points_headers(pointsheader))
 
 
+def resolve_member_key(facts: DataFrame, individuals: DataFrame) -> DataFrame:
+    """Sets ``individual_key`` from the fact's text ``individual_id``: the member dimension's
+    key, or 0 for a missing, placeholder 0 or unknown member."""
+    from martkit.operators.keys import resolve_key
+
+    member = F.when(valid_text_id("individual_id"), F.col("individual_id").try_cast("long"))
+    keyed = resolve_key(
+        facts.drop("individual_key").withColumn("__member", member),
+        individuals, "__member", "recipient_id", "individual_key", "individual_key",
+    )
+    return keyed.drop("__member")
+
+
 def resolve_points_header_keys(facts: DataFrame, individuals: DataFrame) -> DataFrame:
     """Member and date keys of points header facts against loaded dimensions.
 
@@ -83,16 +96,9 @@ def resolve_points_header_keys(facts: DataFrame, individuals: DataFrame) -> Data
     takes key 0, and so does a missing transaction date.
     """
     from martkit.functions import date_key
-    from martkit.operators.keys import resolve_key
 
-    buyer = F.when(valid_text_id("individual_id"), F.col("individual_id").try_cast("long"))
-    keyed = resolve_key(
-        facts.drop("individual_key", "transaction_date_key").withColumn("__member", buyer),
-        individuals, "__member", "recipient_id", "individual_key", "individual_key",
-    )
-    return keyed.withColumn(
-        "transaction_date_key", date_key(F.to_date("transaction_datetime"), default=0)
-    ).drop("__member")
+    keyed = resolve_member_key(facts.drop("transaction_date_key"), individuals)
+    return keyed.withColumn("transaction_date_key", date_key(F.to_date("transaction_datetime"), default=0))
 
 
 def points_header_fact(pointsheader: DataFrame, mart: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@
    dimension's current maximum.
 3. Facts load and resolve the keys of the dimensions and facts loaded before them: sales
    lines take member, date and member-flag keys and set aside a quarantine of problem lines;
-   points headers take member and date keys; points lines take header and item keys.
+   points headers take member and date keys, store-card points member keys, and points
+   lines header and item keys.
 4. Orphan logs: the item log is appended to, the member log is replaced.
 
 Every mart rewrite goes through :func:`martkit.sources.publish_with_backup` with the run's
@@ -168,8 +169,13 @@ def refresh_star_schema(
     keyed_lines = points.resolve_points_line_keys(feed("pointsdetail"), header_keys, item_keys)
     _publish(spark, warehouse, POINTS_DETAIL_FACT,
              lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix)
-    _publish(spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
-             lambda base: points.stage_credit_card_points_header_fact(feed("creditcardpointsheader")), suffix)
+    _publish(
+        spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
+        lambda base: points.resolve_member_key(
+            points.stage_credit_card_points_header_fact(feed("creditcardpointsheader")), members
+        ),
+        suffix,
+    )
     _publish(spark, warehouse, SALON_SALES_HEADER_FACT,
              lambda base: dimensions.stage_salon_sales_header_fact(feed("salonsaledetail")), suffix)
 

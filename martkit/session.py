@@ -24,13 +24,22 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only when unset."""
+    """The session's checkpoint folder.
+
+    When it is unset, a fresh local folder is used in local mode; on a cluster the setting
+    is required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach (for example on "
+                "HDFS or an object store); a driver-local folder cannot hold checkpoints on a cluster"
+            )
         configured = tempfile.mkdtemp(prefix="martkit-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

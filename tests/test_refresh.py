@@ -57,3 +57,5 @@ def test_refresh_resolves_fact_keys_against_loaded_dimensions(spark, sf_small, s
     assert {r[0] for r in lines.select("points_header_key").distinct().collect()} <= known
     item_keys = {r[0] for r in items.select("item_key").collect()} | {0}
     assert {r[0] for r in lines.select("offering_item_key").distinct().collect()} <= item_keys
+    cards = read_table(spark, scratch_dir, "credit_card_points_header_fact")
+    assert cards.where(F.col("individual_key").isNull()).count() == 0
