@@ -12,11 +12,13 @@ from martkit.sources.feeds import (
 from martkit.sources.tables import (
     append_table,
     backup_name,
+    backup_path,
     conform,
     create_table,
     is_complete,
     new_run_suffix,
     publish_with_backup,
+    read_backup,
     read_table,
     reload_table,
     snapshot_table,
@@ -27,6 +29,7 @@ __all__ = [
     "FEED_SCHEMAS",
     "append_table",
     "backup_name",
+    "backup_path",
     "conform",
     "create_table",
     "feed_path",
@@ -35,6 +38,7 @@ __all__ = [
     "path_exists",
     "publish_with_backup",
     "read_feed",
+    "read_backup",
     "read_optional_feed",
     "read_table",
     "reload_table",

@@ -4,7 +4,8 @@ A warehouse is a folder; each table is ``<warehouse>/<table>``.  Parquet offers
 transactions, and overwriting a path that the same plan reads deletes the data before the
 plan runs.  So a rewrite of a mart always goes through :func:`publish_with_backup`:
 
-1. copy the mart to ``<table>__backup_<suffix>`` unless that backup already completed,
+1. copy the mart to ``<table>__backup_<suffix>`` unless that backup already completed
+   (each copy is a fresh attempt folder inside it; only a committed attempt counts),
 2. build the new mart **from the backup** (never from the mart being overwritten),
 3. overwrite the mart.
 
@@ -49,13 +50,17 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def create_table(spark: SparkSession, warehouse: str, table: str, schema: StructType) -> str:
-    """Creates an empty typed table if it does not exist yet; returns its path."""
+    """Creates an empty typed table if nothing is there yet; returns its path."""
     path = table_path(warehouse, table)
-    if not is_complete(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
     return path
 
 
+class StoppedRunError(RuntimeError):
+    """A mart was left half-written by a stopped run that has not been rerun yet."""
+
+
 def read_table(
     spark: SparkSession, warehouse: str, table: str, schema: StructType | None = None
 ) -> DataFrame:
@@ -95,26 +100,68 @@ def append_table(df: DataFrame, warehouse: str, table: str) -> str:
     return path
 
 
+def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first fully committed ``attempt-*`` folder of a backup, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    attempts = sorted(
+        status.getPath().toString()
+        for status in fs.listStatus(path)
+        if status.isDirectory() and status.getPath().getName().startswith("attempt-")
+    )
+    for attempt in attempts:
+        if is_complete(spark, attempt):
+            return attempt
+    return None
+
+
+def backup_path(spark: SparkSession, warehouse: str, table: str, suffix: str) -> str | None:
+    """Where the completed backup of ``table`` for ``suffix`` lies, or None."""
+    return _committed_attempt(spark, table_path(warehouse, backup_name(table, suffix)))
+
+
+def read_backup(
+    spark: SparkSession, warehouse: str, table: str, suffix: str, schema: StructType | None = None
+) -> DataFrame:
+    path = backup_path(spark, warehouse, table, suffix)
+    if path is None:
+        raise FileNotFoundError(f"no completed backup of {table} for run {suffix}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
 def snapshot_table(
     spark: SparkSession, warehouse: str, table: str, suffix: str, schema: StructType | None = None
 ) -> str:
-    """Copies a table to its backup for ``suffix`` unless that backup already completed.
+    """Copies a table to its backup for ``suffix`` unless that backup already completed;
+    returns the completed backup's folder.
 
-    An incomplete backup left by a stopped attempt of the same run is written again from
-    the mart, which that attempt never touched (the mart is only overwritten after the
-    backup completed).
+    Each copy goes to a fresh ``attempt-*`` folder inside the backup table and only a
+    committed attempt counts, so an attempt cut short by a stopped run is ignored and never
+    removed.  A new attempt copies the mart, which a stopped attempt never touched (the mart
+    is only overwritten after its backup completed).
     """
+    done = backup_path(spark, warehouse, table, suffix)
+    if done is not None:
+        return done
     src = table_path(warehouse, table)
-    dst = table_path(warehouse, backup_name(table, suffix))
-    if not is_complete(spark, dst):
-        if is_complete(spark, src):
-            data = spark.read.parquet(src) if schema is None else spark.read.schema(schema).parquet(src)
-        elif schema is not None:
-            data = spark.createDataFrame([], schema)
-        else:
-            raise FileNotFoundError(f"table {src} does not exist and no schema was given")
-        data.write.mode("overwrite").parquet(dst)
-    return dst
+    if is_complete(spark, src):
+        data = spark.read.parquet(src) if schema is None else spark.read.schema(schema).parquet(src)
+    elif path_exists(spark, src):
+        raise StoppedRunError(
+            f"{src} was left half-written by a stopped run; rerun that run with its own suffix, "
+            "which rebuilds the table from its completed backup"
+        )
+    elif schema is not None:
+        data = spark.createDataFrame([], schema)
+    else:
+        raise FileNotFoundError(f"table {src} does not exist and no schema was given")
+    attempt = f"{table_path(warehouse, backup_name(table, suffix))}/attempt-{uuid.uuid4().hex}"
+    data.write.mode("errorifexists").parquet(attempt)
+    return attempt
 
 
 def publish_with_backup(

@@ -15,8 +15,9 @@ from martkit.plans.sales import SALES_LOAD_COLUMNS, stage_sales_return_fact
 from martkit.sources import (
     FEED_SCHEMAS,
     backup_name,
+    backup_path,
     publish_with_backup,
-    read_table,
+    read_backup,
     reload_table,
     snapshot_table,
     table_path,
@@ -42,17 +43,25 @@ def test_publish_backs_up_then_rewrites_and_a_stopped_run_restarts_from_its_back
 
     expected = _sorted(upsert(mart, stage, ["k"], ["sk"]))
 
+    # A copy cut short by an earlier stopped attempt is ignored and left in place.
+    stale = os.path.join(table_path(scratch_dir, backup_name("dim", "run1")), "attempt-0-stopped")
+    os.makedirs(stale)
+    open(os.path.join(stale, "part-0.parquet"), "w").close()
     snapshot_table(spark, scratch_dir, "dim", "run1", DIM)
-    backup = spark.read.parquet(table_path(scratch_dir, backup_name("dim", "run1")))
+    backup = read_backup(spark, scratch_dir, "dim", "run1")
     failing = build(backup).withColumn("v", F.when(F.col("k") < 0, F.col("v")).otherwise(F.raise_error(F.lit("stop"))))
     with pytest.raises(Exception):
         reload_table(failing, scratch_dir, "dim")
 
     result = publish_with_backup(spark, scratch_dir, "dim", build, "run1", DIM)
     assert _sorted(result) == expected
-    assert _sorted(read_table(spark, scratch_dir, backup_name("dim", "run1"))) == _sorted(mart)
+    assert _sorted(read_backup(spark, scratch_dir, "dim", "run1", DIM)) == _sorted(mart)
     backups = [d for d in os.listdir(scratch_dir) if d.startswith(backup_name("dim", "run1"))]
     assert backups == [backup_name("dim", "run1")]
+    assert os.path.exists(stale)
+    first_backup = backup_path(spark, scratch_dir, "dim", "run1")
+    publish_with_backup(spark, scratch_dir, "dim", build, "run1", DIM)
+    assert backup_path(spark, scratch_dir, "dim", "run1") == first_backup
 
     again = publish_with_backup(spark, scratch_dir, "dim", build, "run2", DIM)
     assert _sorted(again) == expected
@@ -163,3 +172,18 @@ def test_upsert_sink_rewrites_only_touched_buckets_and_replays_idempotently(spar
     assert 1 <= len(changed) <= 2
     got = {r.k: r.v for r in read_upserted(spark, root, sink_schema).collect()}
     assert len(got) == 201 and got[3] == "b" and got[None] == "m" and got[4] == "a"
+
+
+def test_a_new_run_refuses_a_half_written_mart(spark, scratch_dir):
+    from martkit.sources.tables import StoppedRunError
+
+    mart = spark.createDataFrame([(1, 1, "a")], DIM)
+    reload_table(mart, scratch_dir, "dim")
+    snapshot_table(spark, scratch_dir, "dim", "run1", DIM)
+    failing = mart.withColumn("v", F.raise_error(F.lit("stop")))
+    with pytest.raises(Exception):
+        reload_table(failing, scratch_dir, "dim")
+    with pytest.raises(StoppedRunError):
+        publish_with_backup(spark, scratch_dir, "dim", lambda base: base, "run2", DIM)
+    rebuilt = publish_with_backup(spark, scratch_dir, "dim", lambda base: base, "run1", DIM)
+    assert _sorted(rebuilt) == _sorted(mart)
