@@ -227,6 +227,7 @@ def test_member_flag_matches_any_id_but_null(spark):
         row.update(recipient_id=rid, card_number=card, sign_up_date=signed)
         return tuple(row[c] for c in FEED_SCHEMAS["recipients"].fieldNames())
 
+    # Made-up sale lines and members (card numbers included) for the test.
     lines = spark.createDataFrame(
         [sale(1, 0, "2024-05-01"), sale(2, None, "2024-05-01"), sale(3, 5, "2024-05-01"),
          sale(4, 5, "2024-01-01"), sale(5, 6, "2024-05-01"), sale(6, 5, "N/A")],
@@ -293,6 +294,7 @@ def test_phone_survivorship_moves_to_the_next_source_not_older_rows(spark):
 def test_gender_label_and_value_follow_independent_chains(spark):
     from martkit.plans.individuals import GENDER_SOURCE_LABELS, GenderSources, resolve_gender
 
+    # Made-up members, surveys, preferences, name scores and demographics for the test.
     base = spark.createDataFrame(
         [(1, "Ann", None), (2, "Bob", "U"), (3, "Cy", None), (4, "Dee", " f ")],
         "recipient_id bigint, first_name string, gender string",
