@@ -88,30 +88,30 @@ def duplicate_key_profile(df: DataFrame, keys: Sequence[str], feed: str) -> Data
 
 def date_text_profile(df: DataFrame, cols: Sequence[str], table: str) -> DataFrame:
     """Per text date column of one feed, how many values are NULL, blank, valid and invalid,
-    and how many valid values carry a zone offset.  One scan of the feed for all columns."""
-    aggs = []
-    for c in cols:
-        v = F.col(c)
-        valid = F.coalesce(is_valid_date_text(v), F.lit(False))
-        aggs += [
-            F.sum(F.when(v.isNull(), 1).otherwise(0)).alias(f"{c}__null"),
-            F.sum(F.when(v == "", 1).otherwise(0)).alias(f"{c}__blank"),
-            F.sum(F.when(valid, 1).otherwise(0)).alias(f"{c}__valid"),
-            F.sum(F.when(v.isNotNull() & (v != "") & ~valid, 1).otherwise(0)).alias(f"{c}__invalid"),
-            F.sum(F.when(valid & has_zone_offset(v), 1).otherwise(0)).alias(f"{c}__offset"),
-        ]
-    wide = df.agg(*aggs)
-    stack = ", ".join(
-        f"'{table}.{c}', `{c}__null`, `{c}__blank`, `{c}__valid`, `{c}__invalid`, `{c}__offset`"
-        for c in cols
-    )
-    long = wide.selectExpr(
-        f"stack({len(cols)}, {stack}) as (column, null_values, blank_values, valid_values, invalid_values, offset_values)"
+    and how many valid values carry a zone offset.
+
+    The columns are unpivoted into ``(column, value)`` rows and each value is classified
+    once, so one scan and one small aggregate cover every column of the feed.
+    """
+    long = df.select(*cols).unpivot([], list(cols), "column", "value")
+    v = F.col("value")
+    valid = F.coalesce(is_valid_date_text(v), F.lit(False))
+    kind = (
+        F.when(v.isNull(), F.lit("null"))
+        .when(v == "", F.lit("blank"))
+        .when(valid & has_zone_offset(v), F.lit("offset"))
+        .when(valid, F.lit("valid"))
+        .otherwise(F.lit("invalid"))
     )
-    return long.select(
-        "column",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("null_values", "blank_values", "valid_values", "invalid_values", "offset_values")
-        ],
+    classified = long.select(F.concat(F.lit(f"{table}."), F.col("column")).alias("column"), kind.alias("kind"))
+
+    def count(*kinds: str) -> F.Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), 1).otherwise(0)).cast("long")
+
+    return classified.groupBy("column").agg(
+        count("null").alias("null_values"),
+        count("blank").alias("blank_values"),
+        count("valid", "offset").alias("valid_values"),
+        count("invalid").alias("invalid_values"),
+        count("offset").alias("offset_values"),
     )
