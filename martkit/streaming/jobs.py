@@ -74,6 +74,18 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+def _materialise(static: DataFrame) -> DataFrame:
+    """Computes the static side of a stream-static join once.
+
+    Spark re-plans the static side for every micro-batch; checkpointing it means each batch
+    scans the stored result instead of re-reducing the whole feed.
+    """
+    from martkit.session import checkpoint_dir
+
+    checkpoint_dir(static.sparkSession)
+    return static.checkpoint(eager=True)
+
+
 def _run(query_writer, available_now: bool = True, timeout: float | None = None):
     """Starts a streaming write and waits for it (``availableNow`` drains what is on file)."""
     writer = query_writer.trigger(availableNow=True) if available_now else query_writer
@@ -138,7 +150,7 @@ def recipient_orphan_stream_job(
     keeps the line count and the earliest valid transaction time.
     """
     stream = stream_feed(spark, source, "saledetail", max_files_per_trigger)
-    known = recipients.select(F.col("recipient_id").alias("__known")).distinct()
+    known = _materialise(recipients.select(F.col("recipient_id").alias("__known")).distinct())
     buyers = stream.where(valid_numeric_id("recipient_id"))
     orphans = buyers.join(known, buyers["recipient_id"] == known["__known"], "left_anti")
     counts = orphans.groupBy("recipient_id").agg(
@@ -158,8 +170,10 @@ def points_rollup_stream_job(
     the UTC date of the line's ``last_modified``.  Late lines add to their own day.
     """
     stream = stream_feed(spark, source, "pointsdetail", max_files_per_trigger)
-    owners = newest_points_headers(pointsheader).select(
-        F.col("transaction_id").alias("__tid"), F.col("fk_recipient_id").alias("recipient_id")
+    owners = _materialise(
+        newest_points_headers(pointsheader).select(
+            F.col("transaction_id").alias("__tid"), F.col("fk_recipient_id").alias("recipient_id")
+        )
     )
     lines = stream.join(owners, stream["transaction_id"] == owners["__tid"], "left")
     daily = lines.groupBy(
