@@ -187,3 +187,39 @@ def test_a_new_run_refuses_a_half_written_mart(spark, scratch_dir):
         publish_with_backup(spark, scratch_dir, "dim", lambda base: base, "run2", DIM)
     rebuilt = publish_with_backup(spark, scratch_dir, "dim", lambda base: base, "run1", DIM)
     assert _sorted(rebuilt) == _sorted(mart)
+
+
+def _split_feed(spark, sf_dir, name, parts, seed):
+    rows = spark.read.schema(FEED_SCHEMAS[name]).parquet(os.path.join(sf_dir, f"{name}.parquet"))
+    return rows.randomSplit([1.0] * parts, seed=seed)
+
+
+@pytest.mark.parametrize("name", ["points_rollup", "recipient_orphan"])
+def test_accumulating_streams_match_batch_after_restarts(spark, scratch_dir, sf_small, name):
+    from tests.oracle import assert_same_rows, duck
+
+    feed = "pointsdetail" if name == "points_rollup" else "saledetail"
+    src = os.path.join(scratch_dir, "src")
+    pieces = _split_feed(spark, sf_small, feed, 3, seed=11)
+    sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        if name == "points_rollup":
+            headers = spark.read.schema(FEED_SCHEMAS["pointsheader"]).parquet(os.path.join(sf_small, "pointsheader.parquet"))
+            jobs.points_rollup_stream_job(spark, src + "/part-*", headers, sink, ckpt, max_files_per_trigger=1)
+        else:
+            members = spark.read.schema(FEED_SCHEMAS["recipients"]).parquet(os.path.join(sf_small, "recipients.parquet"))
+            jobs.recipient_orphan_stream_job(spark, src + "/part-*", members, sink, ckpt, max_files_per_trigger=1)
+
+    # The last piece arrives first; the rest arrive after a restart, and a final restart adds nothing.
+    pieces[2].write.parquet(os.path.join(src, "part-0"))
+    run()
+    pieces[0].write.parquet(os.path.join(src, "part-1"))
+    pieces[1].write.parquet(os.path.join(src, "part-2"))
+    run()
+    run()
+    if name == "points_rollup":
+        got, sql = read_upserted(spark, sink, jobs.ROLLUP_STREAM_SCHEMA), jobs.POINTS_ROLLUP_STREAM_SQL
+    else:
+        got, sql = read_upserted(spark, sink, jobs.ORPHAN_STREAM_SCHEMA), jobs.RECIPIENT_ORPHAN_STREAM_SQL
+    assert_same_rows(got, duck(sf_small), sql)
