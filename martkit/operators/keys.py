@@ -29,18 +29,26 @@ def number_rows(
 ) -> DataFrame:
     """Adds ``out`` = ``start, start+1, ...`` in ascending ``order`` (NULL first).
 
-    Rows equal on every ordering column take their numbers in an arbitrary order.
+    Rows equal on every ordering column are ordered by a hash of the whole row, so rows that
+    differ get repeatable numbers; wholly identical rows are told apart by a seeded random
+    salt, which only swaps rows nobody can tell apart.  Both tie-breakers also let range
+    partitioning split a group that holds a large share of the rows.
     """
     spark = df.sparkSession
     from martkit.session import checkpoint_dir
 
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [_asc(o) for o in order]
+    columns = df.columns
+    salted = df.withColumns(
+        {"__tie_hash": F.xxhash64(*[F.col(c) for c in columns]), "__tie_salt": F.rand(17)}
+    )
+    sort = [_asc(o) for o in order] + [F.col("__tie_hash").asc(), F.col("__tie_salt").asc()]
     ordered = (
-        df.repartitionByRange(n, *sort)
+        salted.repartitionByRange(n, *sort)
         .sortWithinPartitions(*sort)
         .withColumn("__rowid", F.monotonically_increasing_id())
+        .drop("__tie_hash", "__tie_salt")
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("__rowid"), _POS_BITS)

@@ -312,3 +312,24 @@ def test_gender_label_and_value_follow_independent_chains(spark):
         3: (GENDER_SOURCE_LABELS["demographics"], "M"),
         4: (GENDER_SOURCE_LABELS["record"], " f "),
     }
+
+
+def test_number_rows_spreads_a_hot_group_and_keeps_keys_dense(spark):
+    # Made-up rows: a third share one ordering key.
+    df = spark.range(0, 900).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"), (F.col("id") % 7).alias("x")
+    )
+    out = number_rows(df, ["k"], "n", partitions=6)
+    sizes = [r[1] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 300
+    keys = sorted(r.n for r in out.collect())
+    assert keys == list(range(1, 901))
+    hot = sorted(r.n for r in out.where("k = -1").collect())
+    assert hot == list(range(1, 301))
+    # Rows that differ keep their numbers from run to run; identical rows may swap.
+    first = sorted((r.k, r.x, r.n) for r in out.collect())
+    again = sorted((r.k, r.x, r.n) for r in number_rows(df, ["k"], "n", partitions=6).collect())
+    assert [(k, x) for k, x, _ in first] == [(k, x) for k, x, _ in again]
+    assert {(k, x): sorted(n for kk, xx, n in first if (kk, xx) == (k, x)) for k, x, _ in first} == {
+        (k, x): sorted(n for kk, xx, n in again if (kk, xx) == (k, x)) for k, x, _ in again
+    }
