@@ -96,10 +96,11 @@ def _run(query_writer, available_now: bool = True, timeout: float | None = None)
 
 
 def _upsert_stream(
-    updates: DataFrame, sink_dir: str, keys: list[str], schema: StructType, checkpoint: str, available_now: bool
+    updates: DataFrame, sink_dir: str, keys: list[str], schema: StructType, checkpoint: str, available_now: bool,
+    buckets: int = 64,
 ):
     use_disk_backed_state(updates.sparkSession)
-    sink = UpsertSink(sink_dir, keys, schema)
+    sink = UpsertSink(sink_dir, keys, schema, buckets)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -110,7 +111,7 @@ def _upsert_stream(
 
 def points_header_stream(
     spark: SparkSession, source: str, sink_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 64,
 ):
     """Maintains the points header fact from a stream of header versions.
 
@@ -120,7 +121,7 @@ def points_header_stream(
     stream = stream_feed(spark, source, "pointsheader", max_files_per_trigger)
     facts = map_points_header(newest_points_headers(stream)).select(*POINTS_HEADER_STREAM_COLUMNS)
     schema = StructType([facts.schema[c] for c in POINTS_HEADER_STREAM_COLUMNS])
-    return _upsert_stream(facts, sink_dir, ["points_transaction_id"], schema, checkpoint, available_now)
+    return _upsert_stream(facts, sink_dir, ["points_transaction_id"], schema, checkpoint, available_now, buckets)
 
 
 def points_header_stream_table(spark: SparkSession, sink_dir: str) -> DataFrame:
@@ -132,17 +133,17 @@ def points_header_stream_table(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def consent_stream(
     spark: SparkSession, source: str, sink_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 64,
 ):
     """Keeps each member's newest consent per type from a stream of consent changes."""
     stream = stream_feed(spark, source, "emailoptdown", max_files_per_trigger)
     newest = latest_consents(stream)
-    return _upsert_stream(newest, sink_dir, ["irecipientid", "ioptintypeid"], CONSENT_SCHEMA, checkpoint, available_now)
+    return _upsert_stream(newest, sink_dir, ["irecipientid", "ioptintypeid"], CONSENT_SCHEMA, checkpoint, available_now, buckets)
 
 
 def recipient_orphan_stream_job(
     spark: SparkSession, source: str, recipients: DataFrame, sink_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 64,
 ):
     """Accumulates buyer ids of streamed sale lines that no member record has.
 
@@ -157,12 +158,12 @@ def recipient_orphan_stream_job(
         F.min(clean_timestamp("transaction_date")).alias("first_seen"),
         F.count(F.lit(1)).alias("lines"),
     )
-    return _upsert_stream(counts, sink_dir, ["recipient_id"], ORPHAN_STREAM_SCHEMA, checkpoint, available_now)
+    return _upsert_stream(counts, sink_dir, ["recipient_id"], ORPHAN_STREAM_SCHEMA, checkpoint, available_now, buckets)
 
 
 def points_rollup_stream_job(
     spark: SparkSession, source: str, pointsheader: DataFrame, sink_dir: str, checkpoint: str,
-    max_files_per_trigger: int | None = None, available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True, buckets: int = 64,
 ):
     """Sums points per member and day from streamed points lines.
 
@@ -183,7 +184,7 @@ def points_rollup_stream_job(
         F.sum("base_point_amount").alias("base_points"),
         F.sum("bonus_point_amount").alias("bonus_points"),
     )
-    return _upsert_stream(daily, sink_dir, ["recipient_id", "day"], ROLLUP_STREAM_SCHEMA, checkpoint, available_now)
+    return _upsert_stream(daily, sink_dir, ["recipient_id", "day"], ROLLUP_STREAM_SCHEMA, checkpoint, available_now, buckets)
 
 
 def sales_return_fact_stream_job(
