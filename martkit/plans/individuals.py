@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from martkit.functions import (
     clean_date,
-    load_timestamp,
     normalize_text,
     utc_date,
     valid_numeric_id,
 )
-from martkit.operators.merge import anti_join, soft_delete
+from martkit.operators.enrich import Branch, Source, orphan_keys, pivot_latest, resolve_with_source, survive_value
+from martkit.operators.merge import soft_delete
 from martkit.operators.ranking import first_per_key, latest_per_key
 from martkit.plans.marts import INDIVIDUAL_DIMENSION, collapse_stage, merge_into
 from martkit.plans.sqltext import date10 as _d10
@@ -48,24 +48,12 @@ def latest_consent_per_type(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def consent_columns(optdown: DataFrame, types: Mapping[int, str] = CONSENT_TYPES) -> DataFrame:
     """One row per member with ``email_optdown_<label>`` (the newest ``ioptin``, copied as
-    is) and ``email_optdown_<label>_date`` (its UTC day) for each listed consent type.
-
-    Written as one conditional aggregate per member rather than one pivot per type.
-    """
-    valid = optdown.where(valid_numeric_id("irecipientid") & F.col("ioptintypeid").isin(list(types)))
-    newest = valid.groupBy("irecipientid").agg(
-        *[
-            F.max(
-                F.when(F.col("ioptintypeid") == code, F.struct("tslastmodified", "ioptin"))
-            ).alias(f"__{label}")
-            for code, label in types.items()
-        ]
+    is) and ``email_optdown_<label>_date`` (its UTC day) for each listed consent type."""
+    valid = optdown.where(valid_numeric_id("irecipientid"))
+    wide = pivot_latest(
+        valid, "irecipientid", "ioptintypeid", types, "ioptin", "tslastmodified", "email_optdown", date_of_ts=utc_date
     )
-    cols = []
-    for label in types.values():
-        cols.append(F.col(f"__{label}.ioptin").alias(f"email_optdown_{label}"))
-        cols.append(utc_date(F.col(f"__{label}.tslastmodified")).alias(f"email_optdown_{label}_date"))
-    return newest.select(F.col("irecipientid").alias("__consent_id"), *cols)
+    return wide.withColumnRenamed("irecipientid", "__consent_id")
 
 
 def pivot_consents(recipients: DataFrame, optdown: DataFrame) -> DataFrame:
@@ -126,32 +114,20 @@ def survive_phones(base: DataFrame, key: str, sources: PhoneSources) -> DataFram
 
     Each source first picks one row per person (lowest phone id, highest survey id, newest
     card account); a NULL in that chosen row moves on to the next source, not to the
-    source's older rows.  The ranked candidates are unioned and reduced in one aggregate.
-    Primary and mobile use the same order.
+    source's older rows.  Primary and mobile use the same order.
     """
     person_ok = valid_numeric_id("irecipientid")
-    first_phone = first_per_key(
-        sources.phones.where(person_ok & F.col("iphoneid").isNotNull()), ["irecipientid"], ["iphoneid"]
-    ).select("irecipientid", F.lit(1).alias("rank"), F.col("sphone").alias("phone"))
-    survey = latest_per_key(
-        sources.surveys.where(person_ok), ["irecipientid"], ["isurveydataid"]
-    ).select("irecipientid", F.lit(2).alias("rank"), F.col("sphonenumber").alias("phone"))
-    account = latest_per_key(
-        sources.card_accounts.where(person_ok), ["irecipientid"], ["tslastmodified"]
-    )
-    account_phones = [
-        account.select("irecipientid", F.lit(rank).alias("rank"), F.col(col).alias("phone"))
-        for rank, col in ((3, "shomephonenumber"), (4, "smobilephonenumber"), (5, "semployeephonenumber"))
+    phones = sources.phones.where(person_ok & F.col("iphoneid").isNotNull())
+    surveys = sources.surveys.where(person_ok)
+    accounts = sources.card_accounts.where(person_ok)
+    ranked = [
+        Source(phones, "irecipientid", "sphone", ["iphoneid"], greatest=False),
+        Source(surveys, "irecipientid", "sphonenumber", ["isurveydataid"]),
+        Source(accounts, "irecipientid", "shomephonenumber", ["tslastmodified"]),
+        Source(accounts, "irecipientid", "smobilephonenumber", ["tslastmodified"]),
+        Source(accounts, "irecipientid", "semployeephonenumber", ["tslastmodified"]),
     ]
-    candidates = first_phone.unionByName(survey)
-    for part in account_phones:
-        candidates = candidates.unionByName(part)
-    best = (
-        candidates.where(F.col("phone").isNotNull())
-        .groupBy("irecipientid")
-        .agg(F.min(F.struct("rank", "phone")).alias("__best"))
-        .select(F.col("irecipientid").cast("string").alias("__phone_id"), F.col("__best.phone").alias("__phone"))
-    )
+    best = survive_value(ranked, "__phone_id", "__phone").withColumn("__phone_id", F.col("__phone_id").cast("string"))
     joined = base.join(best, base[key].cast("string") == best["__phone_id"], "left").drop("__phone_id")
     return joined.withColumn("primary_complete_phone_number", F.col("__phone")).withColumn(
         "mobile_complete_phone_number", F.col("__phone")
@@ -243,19 +219,21 @@ def resolve_gender(
     survey_value = F.when(code == "1", F.lit(SURVEY_GENDER_CODES["1"])).when(
         code == "2", F.lit(SURVEY_GENDER_CODES["2"])
     )
-    label = (
-        F.when(code.isin(list(SURVEY_GENDER_CODES)), F.lit(labels["survey"]))
-        .when(pvalue.isNotNull(), F.lit(labels["preference"]))
-        .when((score > 0) | (score < 0), F.lit(labels["first_name"]))
-        .when(dvalue.isNotNull(), F.lit(labels["demographics"]))
-        .when(own.isNotNull(), F.lit(labels["record"]))
-    )
-    value = F.coalesce(
-        survey_value,
-        _male_female(pvalue),
-        F.when(score > 0, F.lit("M")).when(score < 0, F.lit("F")),
-        _male_female(dvalue),
-        own,
+    label, value = resolve_with_source(
+        [
+            (code.isin(list(SURVEY_GENDER_CODES)), labels["survey"]),
+            (pvalue.isNotNull(), labels["preference"]),
+            ((score > 0) | (score < 0), labels["first_name"]),
+            (dvalue.isNotNull(), labels["demographics"]),
+            (own.isNotNull(), labels["record"]),
+        ],
+        [
+            survey_value,
+            _male_female(pvalue),
+            F.when(score > 0, F.lit("M")).when(score < 0, F.lit("F")),
+            _male_female(dvalue),
+            own,
+        ],
     )
     return joined.select(*base.columns, label.alias("gender_source"), value.alias("final_gender"))
 
@@ -301,21 +279,14 @@ def recipient_orphans(
     card rows log their account id when the card's person id is valid (the account id may
     be NULL, and a NULL candidate gives one row).  Ids compare by text form.
     """
-    def as_candidate(df: DataFrame, col: str, cond: Column) -> DataFrame:
-        return df.where(cond).select(F.col(col).cast("string").alias("recipient_id"))
-
-    candidates = (
-        as_candidate(optdown, "irecipientid", F.col("irecipientid") != 0)
-        .unionByName(as_candidate(pointsheader, "fk_recipient_id", valid_numeric_id("fk_recipient_id")))
-        .unionByName(as_candidate(saledetail, "recipient_id", valid_numeric_id("recipient_id")))
-        .unionByName(as_candidate(emails, "fk_recipient_id", valid_numeric_id("fk_recipient_id")))
-        .unionByName(as_candidate(cardpoints, "icustomerid", valid_numeric_id("irecipientid")))
-        .distinct()
-    )
-    known = recipients.select(F.col("recipient_id").cast("string").alias("recipient_id"))
-    return anti_join(candidates, known, ["recipient_id"]).select(
-        "recipient_id", load_timestamp(run_ts).alias("load_date")
-    )
+    branches = [
+        Branch(optdown, "irecipientid", F.col("irecipientid") != 0),
+        Branch(pointsheader, "fk_recipient_id", valid_numeric_id("fk_recipient_id")),
+        Branch(saledetail, "recipient_id", valid_numeric_id("recipient_id")),
+        Branch(emails, "fk_recipient_id", valid_numeric_id("fk_recipient_id")),
+        Branch(cardpoints, "icustomerid", valid_numeric_id("irecipientid")),
+    ]
+    return orphan_keys(branches, recipients, "recipient_id", "recipient_id", run_ts)
 
 
 def recipient_orphan_log(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions import clean_timestamp, load_timestamp
+from martkit.functions import clean_timestamp
 from martkit.operators.hierarchy import flatten_hierarchy, walk_to_top
-from martkit.operators.merge import anti_join
+from martkit.operators.enrich import Branch, backfill_from_feeds, extract_attribute, orphan_keys
 from martkit.operators.ranking import first_per_key, latest_per_key, preferred_value
 from martkit.plans.marts import ITEM_DIMENSION, merge_into
 from martkit.sources import conform, read_feed, read_optional_feed
@@ -69,24 +69,20 @@ def backfill_item_subclass(
     smallest non-NULL salon service name whose service id written as text equals the item.
     Matching is exact text; identical result rows collapse.
     """
-    sale_sub = saledetail.groupBy(F.col("item_number_sku").alias("__sale_sku")).agg(
-        F.min("subclass_of_article").alias("__sale_subclass")
+    with_subclass = backfill_from_feeds(
+        sku,
+        "item_number",
+        [(saledetail, "item_number_sku", "subclass_of_article"), (pointsdetail, "item_number_sku", "merch_hierarchy_sub_class")],
+        "subclass",
+        first="sub_class_of_merch_hierarchy",
     )
-    points_sub = pointsdetail.groupBy(F.col("item_number_sku").alias("__points_sku")).agg(
-        F.min("merch_hierarchy_sub_class").alias("__points_subclass")
+    services = salon_lines.select(F.col("service_id").cast("string").alias("service"), "service_name")
+    with_description = backfill_from_feeds(
+        with_subclass, "item_number", [(services, "service", "service_name")], "item_description",
+        first="article_description",
     )
-    salon_names = salon_lines.groupBy(F.col("service_id").cast("string").alias("__service")).agg(
-        F.min("service_name").alias("__service_name")
-    )
-    items = (
-        sku.join(sale_sub, sku["item_number"] == sale_sub["__sale_sku"], "left")
-        .join(points_sub, sku["item_number"] == points_sub["__points_sku"], "left")
-        .join(salon_names, sku["item_number"] == salon_names["__service"], "left")
-    )
-    return items.select(
-        F.col("item_number").alias("item_id"),
-        F.coalesce("sub_class_of_merch_hierarchy", "__sale_subclass", "__points_subclass").alias("subclass"),
-        F.coalesce("article_description", "__service_name").alias("item_description"),
+    return with_description.select(
+        F.col("item_number").alias("item_id"), "subclass", "item_description"
     ).distinct()
 
 
@@ -101,15 +97,11 @@ def item_subclass_backfill(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def item_colors(sku: DataFrame, productmeta: DataFrame) -> DataFrame:
     """Each distinct item's newest value of the attribute named exactly ``'color'``."""
-    colors = productmeta.where(F.col("sname") == COLOR_ATTRIBUTE).select("ssku", "tslastmodified", "svalue")
-    newest = latest_per_key(colors, ["ssku"], ["tslastmodified", "svalue"])
     items = sku.select("item_number").distinct()
-    joined = items.join(newest, items["item_number"] == newest["ssku"], "left")
-    return joined.select(
-        F.col("item_number").alias("item_id"),
-        F.col("svalue").alias("color_name"),
-        F.lit("").alias("color_description"),
+    colored = extract_attribute(
+        items, "item_number", productmeta, "ssku", "sname", COLOR_ATTRIBUTE, "svalue", ["tslastmodified"], "color_name"
     )
+    return colored.select(F.col("item_number").alias("item_id"), "color_name", F.lit("").alias("color_description"))
 
 
 def item_color_attribute(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -201,17 +193,13 @@ def item_orphans(
 ) -> DataFrame:
     """Item ids used by the sale, points, salon or attribute feeds but missing from the item
     master (exact text), NULL included as one candidate, stamped with the run's time."""
-    candidates = (
-        saledetail.select(F.col("item_number_sku").alias("item_id"))
-        .unionByName(pointsdetail.select(F.col("item_number_sku").alias("item_id")))
-        .unionByName(productmeta.select(F.col("ssku").alias("item_id")))
-        .unionByName(salon_lines.select(F.col("service_id").cast("string").alias("item_id")))
-        .distinct()
-    )
-    master = sku.select(F.col("item_number").alias("item_id"))
-    return anti_join(candidates, master, ["item_id"]).select(
-        "item_id", load_timestamp(run_ts).alias("load_date")
-    )
+    branches = [
+        Branch(saledetail, "item_number_sku"),
+        Branch(pointsdetail, "item_number_sku"),
+        Branch(productmeta, "ssku"),
+        Branch(salon_lines, "service_id"),
+    ]
+    return orphan_keys(branches, sku, "item_number", "item_id", run_ts)
 
 
 def item_orphan_log(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from martkit.functions import (
     valid_numeric_id,
     valid_text_id,
 )
+from martkit.operators.joins import join_latest
 from martkit.operators.ranking import latest_per_key
 from martkit.plans.marts import (
     CREDIT_CARD_POINTS_HEADER_FACT,
@@ -134,10 +135,9 @@ def stage_points_detail_fact(pointsdetail: DataFrame, pointsheader: DataFrame) -
     """One fact row per points line (not deduplicated), linked to the sale id of the
     newest version of its header.  Keys listed in ``POINTS_LINE_KEY_COLUMNS`` are taken
     from the lines when they were resolved there."""
-    headers = newest_points_headers(pointsheader).select(
-        F.col("transaction_id").alias("__header_id"), F.col("fk_saleid").alias("sales_header_key")
-    )
-    lines = pointsdetail.join(headers, pointsdetail["transaction_id"] == headers["__header_id"], "left")
+    lines = join_latest(
+        pointsdetail, pointsheader, "transaction_id", "transaction_id", ["last_modified"], ["fk_saleid"]
+    ).withColumnRenamed("fk_saleid", "sales_header_key")
     resolved = [c for c in POINTS_LINE_KEY_COLUMNS if c in pointsdetail.columns]
     staged = lines.select(
         *resolved,
