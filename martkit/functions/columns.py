@@ -84,13 +84,17 @@ def safe_ratio(a: Column | str, b: Column | str) -> Column:
 
 
 def to_numeric(c: Column | str) -> Column:
-    """An amount as ``decimal(38,9)``, rounded half up to 9 places; NULL kept."""
-    return _col(c).cast(NUMERIC)
+    """An amount as ``decimal(38,9)``, rounded half up to 9 places; NULL kept.
+
+    A value NUMERIC cannot hold (NaN, infinity, beyond 29 integer digits) becomes NULL
+    rather than failing the load.
+    """
+    return _col(c).try_cast(NUMERIC)
 
 
 def round9(c: Column | str) -> Column:
     """A double amount rounded to 9 places through the NUMERIC type, kept as double."""
-    return _col(c).cast(NUMERIC).cast("double")
+    return to_numeric(c).cast("double")
 
 
 def natural_key(prefix: str, c: Column | str, null_gives_prefix: bool = True) -> Column:

@@ -60,7 +60,7 @@ def number_rows(
         running += int(row["count"])
     if not offsets:
         return ordered.drop("__rowid").withColumn(out, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
+    offset_map = F.create_map(*[F.lit(x).cast("long") for kv in offsets.items() for x in kv])
     pos = F.col("__rowid") - F.shiftleft(part, _POS_BITS)
     numbered = ordered.withColumn(
         out, (offset_map[part] + pos + F.lit(start)).cast("long")

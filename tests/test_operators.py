@@ -333,3 +333,12 @@ def test_number_rows_spreads_a_hot_group_and_keeps_keys_dense(spark):
     assert {(k, x): sorted(n for kk, xx, n in first if (kk, xx) == (k, x)) for k, x, _ in first} == {
         (k, x): sorted(n for kk, xx, n in again if (kk, xx) == (k, x)) for k, x, _ in again
     }
+
+
+def test_amounts_numeric_cannot_hold_become_null(spark):
+    from martkit.functions import round9, to_numeric
+
+    df = spark.createDataFrame([(1.23456789012,), (float("nan"),), (float("inf"),), (1e40,), (None,)], "x double")
+    out = df.select(to_numeric("x").alias("n"), round9("x").alias("r")).collect()
+    assert str(out[0].n) == "1.234567890" and out[0].r == 1.23456789
+    assert [r.n for r in out[1:]] == [None, None, None, None]
