@@ -115,3 +115,27 @@ def date_text_profile(df: DataFrame, cols: Sequence[str], table: str) -> DataFra
         count("invalid").alias("invalid_values"),
         count("offset").alias("offset_values"),
     )
+
+
+def key_coverage(fact: DataFrame, fact_name: str, key_cols: Sequence[str]) -> DataFrame:
+    """Per key column of a fact: rows, rows resolved to a dimension key (above 0), rows on
+    the unknown member (0) and rows with no key at all (NULL).  One scan of the fact."""
+    aggs = []
+    for c in key_cols:
+        k = F.col(c)
+        aggs += [
+            F.sum(F.when(k > 0, 1).otherwise(0)).alias(f"{c}__resolved"),
+            F.sum(F.when(k == 0, 1).otherwise(0)).alias(f"{c}__unknown"),
+            F.sum(F.when(k.isNull(), 1).otherwise(0)).alias(f"{c}__missing"),
+        ]
+    wide = fact.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
+    stack = ", ".join(f"'{c}', `{c}__resolved`, `{c}__unknown`, `{c}__missing`" for c in key_cols)
+    long = wide.selectExpr(
+        "__rows", f"stack({len(key_cols)}, {stack}) as (key_column, resolved_rows, unknown_rows, missing_rows)"
+    )
+    return long.select(
+        F.lit(fact_name).alias("fact"),
+        "key_column",
+        F.col("__rows").cast("long").alias("rows"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("resolved_rows", "unknown_rows", "missing_rows")],
+    )

@@ -11,6 +11,7 @@
    points headers take member and date keys, store-card points member keys, and points
    lines header and item keys.
 4. Orphan logs: the item log is appended to, the member log is replaced.
+5. A key coverage audit counts, per fact key, rows resolved, on the unknown member, missing.
 
 Every mart rewrite goes through :func:`martkit.sources.publish_with_backup` with the run's
 suffix, so a stopped refresh is rerun with the same suffix and reuses completed backups.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import clean_date, date_key, null_if_invalid_id
 from martkit.functions import valid_numeric_id
+from martkit.operators.audit import key_coverage
 from martkit.operators.keys import assign_surrogate_keys, lookup_valid_only
 from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales
 from martkit.plans.marts import (
@@ -190,9 +192,28 @@ def refresh_star_schema(
                                       feed("emailoptdown"), feed("emailaddresses"), feed("recipients"), run_ts),
         warehouse, "recipient_orphan_log",
     )
+    # 5. How joinable the facts are: resolved, unknown-member and missing keys.
+    reload_table(fact_key_coverage(spark, warehouse), warehouse, "fact_key_coverage")
     return table_counts(spark, warehouse, current_tables(calendar_feeds is not None, card_account_feed is not None))
 
 
+# Fact -> dimension key columns the refresh resolves.
+RESOLVED_FACT_KEYS = {
+    SALES_RETURN_FACT.name: ["individual_key", "transaction_date_key"],
+    POINTS_HEADER_FACT.name: ["individual_key", "transaction_date_key"],
+    POINTS_DETAIL_FACT.name: ["points_header_key", "offering_item_key"],
+    CREDIT_CARD_POINTS_HEADER_FACT.name: ["individual_key"],
+}
+
+
+def fact_key_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per fact and resolved key column: rows resolved, on the unknown member, and missing."""
+    return reduce(
+        DataFrame.unionByName,
+        [key_coverage(read_table(spark, warehouse, fact), fact, cols) for fact, cols in RESOLVED_FACT_KEYS.items()],
+    )
+
+
 def _resolve_sale_line_keys(lines: DataFrame, members: DataFrame, recipients: DataFrame) -> DataFrame:
     """Adds member key (0 when unknown), date key (0 when missing), member id text and the
     member flag to sale lines before they are staged."""
@@ -228,7 +249,7 @@ def current_tables(with_calendar: bool, with_accounts: bool) -> list[str]:
         ITEM_DIMENSION.name, INDIVIDUAL_DIMENSION.name,
         SALES_RETURN_FACT.name, "sale_line_quarantine", POINTS_HEADER_FACT.name, POINTS_DETAIL_FACT.name,
         CREDIT_CARD_POINTS_HEADER_FACT.name, SALON_SALES_HEADER_FACT.name,
-        "item_orphan_log", "recipient_orphan_log",
+        "item_orphan_log", "recipient_orphan_log", "fact_key_coverage",
     ]
     if with_calendar:
         names.append(DATE_DIMENSION.name)
