@@ -48,7 +48,6 @@ from martkit.plans.marts import (
 )
 from martkit.sources import (
     append_table,
-    create_table,
     new_run_suffix,
     publish_with_backup,
     read_feed,
@@ -75,8 +74,10 @@ def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def _publish(spark, warehouse, spec: MartSpec, stage_for, suffix) -> DataFrame:
-    """Publishes one mart: merge the staged batch into the backed-up mart, then key it."""
-    create_table(spark, warehouse, spec.name, spec.schema)
+    """Publishes one mart: merge the staged batch into the backed-up mart, then key it.
+
+    A mart that does not exist yet is backed up as an empty table of its declared schema.
+    """
     checkpoint_dir(spark)
 
     def build(base: DataFrame) -> DataFrame:
