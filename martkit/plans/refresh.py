@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,17 +74,29 @@ def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame) -> DataFrame:
     return assign_surrogate_keys(merged, spec.surrogate, list(spec.keys), current_max=top)
 
 
-def _publish(spark, warehouse, spec: MartSpec, stage_for, suffix) -> DataFrame:
+def _publish(spark, warehouse, spec: MartSpec, stage_for, suffix, costly: bool = False) -> DataFrame:
     """Publishes one mart: merge the staged batch into the backed-up mart, then key it.
 
     A mart that does not exist yet is backed up as an empty table of its declared schema.
+    A merge reads its staged batch twice (matched rows and the anti-join), so a ``costly``
+    stage - many joins over large feeds - is kept for the publish instead of computed twice;
+    lost cached blocks are recomputed from the same deterministic plan.
     """
     checkpoint_dir(spark)
+    kept: list[DataFrame] = []
 
     def build(base: DataFrame) -> DataFrame:
-        return _with_keys(spec, base, merge_into(spec, base, collapse_stage(spec, stage_for(base))))
+        stage = collapse_stage(spec, stage_for(base))
+        if costly:
+            stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.append(stage)
+        return _with_keys(spec, base, merge_into(spec, base, stage))
 
-    return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
+    try:
+        return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
+    finally:
+        for stage in kept:
+            stage.unpersist()
 
 
 def refresh_star_schema(
@@ -129,6 +142,7 @@ def refresh_star_schema(
             service_categories=read_optional_feed(spark, feed_dir, "salon_service_category_dimension"),
         ),
         suffix,
+        costly=True,
     )
     if current_member_ids is None and path_exists(spark, feed_path(feed_dir, "recipients_del")):
         current_member_ids = feed("recipients_del")
@@ -140,6 +154,7 @@ def refresh_star_schema(
             email_dimension=email_dim, emails=feed("emailaddresses"), current_ids=current_member_ids,
         ),
         suffix,
+        costly=True,
     )
     if calendar_feeds is None and all(
         path_exists(spark, feed_path(feed_dir, n)) for n in ("dw_date", "holiday_calendar", "fiscalweek")
@@ -158,7 +173,8 @@ def refresh_star_schema(
         F.col("individual_id").try_cast("long").alias("recipient_id"), "individual_key"
     )
     keyed = _resolve_sale_line_keys(lines, members, feed("recipients"))
-    _publish(spark, warehouse, SALES_RETURN_FACT, lambda base: sales.stage_sales_return_fact(keyed), suffix)
+    _publish(spark, warehouse, SALES_RETURN_FACT, lambda base: sales.stage_sales_return_fact(keyed), suffix,
+             costly=True)
     reload_table(sales.quarantine_sale_lines(lines), warehouse, "sale_line_quarantine")
     _publish(
         spark, warehouse, POINTS_HEADER_FACT,
@@ -171,7 +187,8 @@ def refresh_star_schema(
     item_keys = read_table(spark, warehouse, ITEM_DIMENSION.name).select("item_id", "item_key")
     keyed_lines = points.resolve_points_line_keys(feed("pointsdetail"), header_keys, item_keys)
     _publish(spark, warehouse, POINTS_DETAIL_FACT,
-             lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix)
+             lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix,
+             costly=True)
     _publish(
         spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
         lambda base: points.resolve_member_key(
