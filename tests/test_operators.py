@@ -342,3 +342,27 @@ def test_amounts_numeric_cannot_hold_become_null(spark):
     out = df.select(to_numeric("x").alias("n"), round9("x").alias("r")).collect()
     assert str(out[0].n) == "1.234567890" and out[0].r == 1.23456789
     assert [r.n for r in out[1:]] == [None, None, None, None]
+
+
+def test_collapse_stage_keeps_newest_row_per_key_and_every_null_key_row(spark):
+    from martkit.plans.marts import LOYALTY_OFFER_DIMENSION, collapse_stage
+
+    rows = [
+        (None, 1, "m", dt.date(2024, 1, 1), dt.date(2024, 2, 1), True, "c"),
+        (None, 1, "m", dt.date(2024, 1, 1), dt.date(2024, 3, 1), True, "c"),
+        (None, None, "x", None, None, True, "c"),
+        (None, None, "y", None, None, True, "c"),
+    ]
+    stage = spark.createDataFrame(rows, LOYALTY_OFFER_DIMENSION.schema)
+    out = collapse_stage(LOYALTY_OFFER_DIMENSION, stage).collect()
+    assert sorted((r.offer_id or 0, r.offer_end or dt.date(1, 1, 1)) for r in out) == [
+        (0, dt.date(1, 1, 1)), (0, dt.date(1, 1, 1)), (1, dt.date(2024, 3, 1))
+    ]
+
+
+def test_key_coverage_counts_resolved_unknown_and_missing(spark):
+    from martkit.operators.audit import key_coverage
+
+    fact = spark.createDataFrame([(5, 1), (0, 2), (None, 0), (7, None)], "a bigint, b bigint")
+    got = {r.key_column: (r.rows, r.resolved_rows, r.unknown_rows, r.missing_rows) for r in key_coverage(fact, "f", ["a", "b"]).collect()}
+    assert got == {"a": (4, 2, 1, 1), "b": (4, 2, 1, 1)}
