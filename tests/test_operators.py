@@ -366,3 +366,18 @@ def test_key_coverage_counts_resolved_unknown_and_missing(spark):
     fact = spark.createDataFrame([(5, 1), (0, 2), (None, 0), (7, None)], "a bigint, b bigint")
     got = {r.key_column: (r.rows, r.resolved_rows, r.unknown_rows, r.missing_rows) for r in key_coverage(fact, "f", ["a", "b"]).collect()}
     assert got == {"a": (4, 2, 1, 1), "b": (4, 2, 1, 1)}
+
+
+def test_fallback_to_prior_fills_only_gaps_and_never_multiplies(spark):
+    from martkit.plans.items import fallback_to_prior
+
+    current = spark.createDataFrame(
+        [("i1", "cat-new", None), ("i2", None, None), ("i3", None, "d3")], "item_id string, category_id string, root_id string"
+    )
+    prior = spark.createDataFrame(
+        [("i1", "cat-old", "r1"), ("i2", "c2b", "r2"), ("i2", "c2a", "r2"), ("i2", None, None), ("i9", "x", "y")],
+        "item_id string, category_id string, root_id string",
+    )
+    got = {r.item_id: (r.category_id, r.root_id) for r in fallback_to_prior(current, prior, "item_id", ["category_id", "root_id"]).collect()}
+    assert got == {"i1": ("cat-new", "r1"), "i2": ("c2a", "r2"), "i3": (None, "d3")}
+    assert fallback_to_prior(current, prior, "item_id", ["category_id", "root_id"]).count() == 3

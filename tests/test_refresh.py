@@ -64,3 +64,8 @@ def test_refresh_resolves_fact_keys_against_loaded_dimensions(spark, sf_small, s
     cov = coverage[("sales_return_fact", "individual_key")]
     assert cov.rows == sales_rows == cov.resolved_rows + cov.unknown_rows + cov.missing_rows
     assert cov.missing_rows == 0 and cov.resolved_rows > 0
+    members = read_table(spark, scratch_dir, "individual_dimension")
+    emails = read_table(spark, scratch_dir, "email_address_dimension")
+    assert members.where(F.col("primary_email_touchpoint_key").isNotNull()).count() > 0
+    email_keys = {r[0] for r in emails.select("email_touchpoint_key").collect()}
+    assert {r[0] for r in members.select("primary_email_touchpoint_key").where("primary_email_touchpoint_key IS NOT NULL").collect()} <= email_keys
