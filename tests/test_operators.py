@@ -381,3 +381,11 @@ def test_fallback_to_prior_fills_only_gaps_and_never_multiplies(spark):
     got = {r.item_id: (r.category_id, r.root_id) for r in fallback_to_prior(current, prior, "item_id", ["category_id", "root_id"]).collect()}
     assert got == {"i1": ("cat-new", "r1"), "i2": ("c2a", "r2"), "i3": (None, "d3")}
     assert fallback_to_prior(current, prior, "item_id", ["category_id", "root_id"]).count() == 3
+
+
+def test_soft_delete_present_mode_flags_listed_ids_only(spark):
+    dim = spark.createDataFrame([(1, False), (2, False), (3, True)], "k bigint, deleted_flag boolean")
+    ids = spark.createDataFrame([(2,), (2,), (None,)], "k bigint")
+    got = {r.k: r.deleted_flag for r in soft_delete(dim, ids, "k", when="present").collect()}
+    assert got == {1: False, 2: True, 3: True}
+    assert soft_delete(dim, ids, "k", when="present").count() == 3
