@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.session import work_dir
@@ -20,35 +20,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def running_sums(
-    df: DataFrame, group: Column, key: str, ties: list[str], sums: dict[str, Column], rows: int, rows_per_bucket: int = 50_000
+    df: DataFrame, narrow: DataFrame, group: str, key: str, value: str, name: str, rows_per_bucket: int = 100_000
 ) -> DataFrame:
-    """Adds, per group, the exact sum of all rows before each row in ``key`` order.
+    """Adds to every row, as ``name``, the exact sum of ``value`` over its group's earlier rows.
 
-    ``key`` is an evenly spread non-negative long (a hash), so its top bits cut every group
-    into buckets of like size.  Totals per bucket are summed first (one row per group and
-    bucket), then each bucket is summed on its own; a group holding most rows is spread over
-    most buckets and no task ever sees a whole group.
+    Rows are ordered by ``key``, an evenly spread hash of 63 bits, and then by ``value``.  The
+    top bits of the key cut every group into buckets; sums per bucket give each bucket its
+    start, and the rows are then summed bucket by bucket.  So a group that holds most rows is
+    spread over most buckets, and no task sees a whole group.
 
-    ``rows`` is the row count of ``df`` and sets the number of buckets; ``sums`` maps each
-    new column to the expression it sums.
+    ``narrow`` has the rows of ``df`` with these three columns only; reading it twice should be
+    cheap.  NULL is a group like any other.
     """
-    bits = max(0, (rows // rows_per_bucket).bit_length())
-    keyed = df.withColumns({"_group": group, "_bucket": F.shiftright(key, 63 - bits)})
-    totals = keyed.groupBy("_group", "_bucket").agg(*[F.sum(e).alias(f"_{n}") for n, e in sums.items()])
-    before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = materialize(
-        totals.select(
-            F.col("_group").alias("_g"),
-            F.col("_bucket").alias("_b"),
-            *[F.coalesce(F.sum(f"_{n}").over(before), F.lit(0)).alias(f"_{n}") for n in sums],
-        ),
-        "bucket-totals",
-    )
-    inside = (
-        Window.partitionBy("_group", "_bucket").orderBy(key, *ties).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    within = keyed.withColumns({n: F.coalesce(F.sum(e).over(inside), F.lit(0)) for n, e in sums.items()})
-    joined = within.join(offsets, F.col("_group").eqNullSafe(F.col("_g")) & (F.col("_bucket") == F.col("_b")), "left")
-    return joined.withColumns({n: F.col(n) + F.col(f"_{n}") for n in sums}).drop(
-        "_group", "_bucket", "_g", "_b", *[f"_{n}" for n in sums]
-    )
+    bits = (narrow.count() // rows_per_bucket).bit_length()
+    bucket = F.shiftright(key, 63 - bits)
+    totals = narrow.groupBy(F.col(group).alias("_group"), bucket.alias("_bucket")).agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_group", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    starts = materialize(starts, "bucket-starts")
+    inside = Window.partitionBy(group, "_in").orderBy(key, value).rowsBetween(Window.unboundedPreceding, -1)
+    summed = df.withColumn("_in", bucket).withColumn(name, F.coalesce(F.sum(value).over(inside), F.lit(0)))
+    placed = summed.join(starts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_in") == F.col("_bucket")))
+    return placed.withColumn(name, F.col(name) + F.col("_offset")).drop("_in", "_group", "_bucket", "_offset")
+
+
+def hash_key(*columns: str, seed: int = 0):
+    """An evenly spread, repeatable, non-negative 63-bit key of the columns."""
+    return F.xxhash64(*columns, F.lit(seed)).bitwiseAND(F.lit((1 << 63) - 1))
