@@ -49,8 +49,8 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _TABLES["up"], _TABLES["down"]
 
 
-def _hash_slice(data: np.ndarray, breaks: np.ndarray, separators: np.ndarray, prefix: int | None):
-    """Hashes and start positions of the words of one slice of bytes."""
+def _hash_slice(data: np.ndarray, breaks: np.ndarray, separators: np.ndarray, prefixes: tuple[int, ...]):
+    """Start positions, hashes and prefix hashes of the words of one slice of bytes."""
     inside = ~separators[data]
     start = inside.copy()
     start[1:] &= ~inside[:-1]
@@ -60,21 +60,25 @@ def _hash_slice(data: np.ndarray, breaks: np.ndarray, separators: np.ndarray, pr
     before = breaks[breaks > 0] - 1
     end[before] = inside[before]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    if prefix:
-        ends = np.minimum(ends, starts + prefix)
     up, down = _tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LOWER[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts
+    shift = down[starts]
+    hashes = [mix((sums[ends] - sums[starts]) * shift)]
+    for n in prefixes:
+        cut = np.minimum(ends, starts + n)
+        hashes.append(np.where(cut < ends, mix((sums[cut] - sums[starts]) * shift + np.uint64(n)), np.uint64(0)))
+    return starts, np.stack(hashes)
 
 
 def word_hashes(
-    texts: pa.Array, separators: np.ndarray = SPACES, prefix: int | None = None
+    texts: pa.Array, separators: np.ndarray = SPACES, prefixes: tuple[int, ...] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts, and per text the index of its first word.
 
-    A-Z count as a-z.  NULL texts have no words.  With ``prefix`` only that many leading bytes
-    of each word are hashed.  Text ``i`` owns words ``first[i]:first[i + 1]``.
+    A-Z count as a-z.  NULL texts have no words.  Text ``i`` owns words ``first[i]:first[i + 1]``.
+    With ``prefixes`` the hashes have a second row and so on for the words' first so many
+    bytes, 0 where a word is no longer than that.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -91,13 +95,14 @@ def word_hashes(
                 break
             to = min(to + _SLICE, len(data))
         breaks = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, to)] - at
-        h, s = _hash_slice(data[at:to], breaks, separators, prefix)
+        s, h = _hash_slice(data[at:to], breaks, separators, prefixes)
         hashes.append(h)
         places.append(s + at)
         at = to
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), offsets)
+        hashes, places = [np.zeros((1 + len(prefixes), 0), np.uint64)], [np.zeros(0, np.int64)]
+    words = np.concatenate(hashes, axis=1)
+    return words if prefixes else words[0], np.searchsorted(np.concatenate(places), offsets)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
