@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def _term_lists(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Iterat
 
     With a sorted ``vocabulary`` the terms are positions in it, and other terms are left out.
     """
-    hashes, first = word_hashes(texts, PUNCTUATION, PREFIXES)
+    hashes, first = word_hashes(pc.utf8_lower(texts), PUNCTUATION, PREFIXES)
     if vocabulary is not None:
         place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
         hit = vocabulary[place] == hashes
