@@ -250,6 +250,16 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document left of each group: the one with the smallest ``doc_id``.
+
+    Rows that repeat an id count as one document, and rows without an id all stay.
+    """
+    groups = near_duplicate_groups(docs, width=width, percent=percent)
+    copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles have a Jaccard similarity of 0.85 or more."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
