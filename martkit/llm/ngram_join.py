@@ -11,7 +11,7 @@ cuts the universe of shingle hashes into segments, and each segment gets a budge
 When the budgets add up to more than ``k``, similar sets share at least one indexed hash
 (pigeonhole).  The split between both kinds is chosen per band by cost: deletions are worth
 their extra entries only where plain segments would hold too few shingles to be selective.
-Pairs that share an entry are checked exactly on their whole sets.
+Sets that share an entry are compared exactly, as a whole.
 """
 
 from __future__ import annotations
@@ -157,23 +157,74 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, remember
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int):
+    """The shingle sets of texts, but for texts that only share the id of the wanted one."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column(1), width))
-        yield pa.RecordBatch.from_arrays([batch.column(0), _long_lists(sets)], names=["node", "shingles"])
+        nodes = batch.column(0).to_pylist()
+        sets = [(node, s) for node, s in zip(nodes, shingle_sets(batch.column(1), width), strict=True) if len(s) and _set_hash(s) == node]
+        kept = pa.array([node for node, _ in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays([kept, _long_lists([s for _, s in sets])], names=["node", "shingles"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets reach the threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.where(100 * shared >= percent * union).select("a", "b")
+def _links_within(group: pa.Table, percent: int) -> pa.Table:
+    """Links that join all similar sets of a group: enough to connect them, not every pair.
+
+    Sets already joined are not compared again, so a group of copies takes one pass over it.
+    """
+    lists = group["shingles"].combine_chunks()
+    offsets = lists.offsets.to_numpy()
+    _, elements = np.unique(lists.values.to_numpy()[offsets[0] : offsets[-1]], return_inverse=True)
+    starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+    part, count = np.arange(len(sizes)), len(sizes)
+    held = np.zeros(elements.max(initial=0) + 1, dtype=bool)
+    links = []
+    for x in np.argsort(~group["central"].to_numpy(), kind="stable").tolist():
+        if count == 1:
+            break
+        own = elements[starts[x] : starts[x] + sizes[x]]
+        held[own] = True
+        shared = np.add.reduceat(held[elements], starts, dtype=np.int64)
+        held[own] = False
+        similar = (100 * shared >= percent * (sizes + sizes[x] - shared)) & (part != part[x])
+        for y in np.flatnonzero(similar).tolist():
+            if part[y] != part[x]:
+                part[part == part[y]] = part[x]
+                links.append((x, y))
+                count -= 1
+    nodes = group["node"].to_numpy()
+    ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+    return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int, most_shingles: int = 2_000_000) -> DataFrame:
+    """Links between similar sets that share a centre; ``members`` is (centre, node).
+
+    Sets of one centre meet in one task, or block by block when they have more than
+    ``most_shingles`` shingles in all, so that no task holds an unbounded group.
+    """
+    sizes = members.join(sets.select("node", F.size("shingles").alias("n")), "node").groupBy("centre")
+    blocks = sizes.agg(F.ceil(F.sum("n") / most_shingles).cast("int").alias("blocks"))
+    own = F.pmod(F.hash("node"), F.col("blocks"))
+    placed = members.join(materialize(blocks, "blocks"), "centre").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    placed = placed.select(
+        "centre", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "node", (F.col("node") == F.col("centre")).alias("central")
+    )
+    together = materialize(placed, "comparisons").join(sets, "node").groupBy("centre", "low", "high")
+
+    def links(group: pa.Table) -> pa.Table:
+        return _links_within(group, percent)
+
+    return together.applyInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    width: int = 5,
+    percent: int = 80,
+    most_broadcast: int = 500_000,
 ) -> DataFrame:
     """Groups documents that are linked, directly or through others, by similar shingle sets.
 
@@ -181,12 +232,13 @@ def near_duplicate_groups(
     shingles) and ``component_id`` (the smallest id of its group, its own if it has no link).
     Words are runs of non-space characters with A-Z lower-cased.  Texts with fewer words than
     ``width`` have their whole word sequence as one shingle; NULL, empty and blank texts have
-    no shingles and no links.  A NULL id is kept and joins groups, but never names one unless
-    the group has no other id.  Repeated rows stay and share a group.  Other columns are ignored.
+    no shingles and no links.  Rows without an id are grouped with their exact copies only, and
+    never name a group that has an id.  Repeated rows stay and share a group.  Other columns are ignored.
 
-    Copies are one node.  Nodes that share an index entry are first tested against the node of
-    that entry with the most shared entries, which settles groups of copies in linear work;
-    only pairs that then still lie in different groups are tested with each other.
+    Copies are one node.  All nodes that share an index entry are gathered under one centre, the
+    node with the most company, so a family of near copies meets under few centres.  There its
+    sets are compared until it is known which of them are connected.  Ids of candidates are sent
+    to all tasks only up to ``most_broadcast`` of them; beyond that the texts are shuffled.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, node long, entries array<long>"
@@ -206,38 +258,16 @@ def near_duplicate_groups(
     size = shared.groupBy("entry").agg(F.count("*").alias("size"))
     reach = materialize(shared.join(size, "entry").groupBy("node").agg(F.sum("size").alias("reach")), "reach")
     centres = shared.join(reach, "node").groupBy("entry").agg(F.max_by("node", F.struct("reach", "node")).alias("centre"))
-    centres = materialize(centres, "centres")
-    stars = shared.join(centres, "entry").where("node != centre")
-    stars = materialize(
-        stars.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "stars"
-    )
+    members = materialize(shared.join(centres, "entry").select("centre", "node").distinct(), "members")
 
     nodes = indexed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = materialize(nodes, "nodes")
-    wanted = materialize(nodes.join(shared.select("node").distinct(), "node", "left_semi"), "candidates")
-    sets = texts.join(wanted, "id").select("node", "text").dropDuplicates(["node"])
+    wanted = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
+    if wanted.count() <= most_broadcast:
+        wanted = F.broadcast(wanted)
+    sets = texts.join(wanted, "id").select("node", "text")
     sets = materialize(sets.mapInArrow(functools.partial(_sets, width=width), "node long, shingles array<long>"), "sets")
-
-    links = materialize(_linked(stars, sets, percent), "links")
-    grouped = connected_components(links)
-    labelled = (
-        shared.join(sets.select("node", F.size("shingles").alias("n")), "node")
-        .join(grouped, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    split = labelled.groupBy("entry").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_entries = materialize(labelled.join(split.where("low < high").select("entry"), "entry"), "open-entries")
-    a, b = open_entries.alias("a"), open_entries.alias("b")
-    rest = a.join(
-        b,
-        (F.col("a.entry") == F.col("b.entry"))
-        & (F.col("a.node") < F.col("b.node"))
-        & (F.col("a.component") != F.col("b.component"))
-        & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")),
-    ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    rest = rest.distinct().join(stars, ["a", "b"], "left_anti")
-    more = materialize(_linked(rest, sets, percent), "links")
-    grouped = materialize(connected_components(links.union(more)), "components")
+    grouped = materialize(connected_components(_links(members, sets, percent)), "components")
 
     least = nodes.join(grouped, "node").groupBy("component").agg(F.min("id").alias("least"))
     merged = grouped.join(least, "component").select("node", "least")
