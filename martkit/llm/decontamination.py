@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.words import PUNCTUATION, mix, word_hashes
+from martkit.llm.words import PUNCTUATION, ROWS, mix, word_hashes
 
 BLOCK = 8
 K1, B = 1.2, 0.75
@@ -204,8 +204,8 @@ def contaminated_documents(
 def _search(index: ItemIndex, threshold: float, answer_share: float):
     def search(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
                 rows = list(find_items(part.column(1), index, threshold, answer_share))
                 if rows:
                     texts, items, *values = zip(*rows, strict=True)
@@ -226,8 +226,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
         def keep(batches: Iterator[pa.RecordBatch], index=index):
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
-                for at in range(0, batch.num_rows, 500):
-                    for t, *_ in find_items(batch.column(place).slice(at, 500), index, threshold, answer_share):
+                for at in range(0, batch.num_rows, ROWS):
+                    for t, *_ in find_items(batch.column(place).slice(at, ROWS), index, threshold, answer_share):
                         clean[at + t] = False
                 yield batch.filter(pa.array(clean))
 

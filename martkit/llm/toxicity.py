@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from martkit.llm.language import held_out
 from martkit.llm.sampling import sample_per_label
 from martkit.llm.storage import materialize
-from martkit.llm.words import PUNCTUATION, word_hashes
+from martkit.llm.words import PUNCTUATION, ROWS, word_hashes
 
 #: Lengths in bytes of the word beginnings that count as terms.
 PREFIXES = (5, 7, 8)
@@ -33,6 +33,10 @@ def _term_lists(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Iterat
 
     With a sorted ``vocabulary`` the terms are positions in it, and other terms are left out.
     """
+    if len(texts) > ROWS:
+        for at in range(0, len(texts), ROWS):
+            yield from _term_lists(texts.slice(at, ROWS), vocabulary)
+        return
     hashes, first = word_hashes(pc.utf8_lower(texts), PUNCTUATION, PREFIXES)
     if vocabulary is not None:
         place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)

@@ -15,6 +15,8 @@ import pyarrow as pa
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _SLICE = 1 << 17
+#: Texts to hash at once; keeps the arrays of a batch small.
+ROWS = 500
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
@@ -111,6 +113,11 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     A text with fewer than ``width`` words has its whole word sequence as its one shingle; a
     text without words has none.
     """
+    for at in range(0, len(texts), ROWS):
+        yield from _shingle_sets(texts.slice(at, ROWS), width)
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words, first = word_hashes(texts)
     rolled = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
     for j in range(width):
