@@ -111,17 +111,24 @@ def likeness(a: str, b: str) -> float:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows arrive part by part in id order; the row after a part's last is marked ``extra``."""
-    last = None
+    first = last = kind = None
     for batch in batches:
-        out = []
+        out, kind = [], batch.schema.field(0).type
         for doc_id, text, part, extra in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             hashes = PrefixHashes.of(text)
             row = (part, doc_id, text, hashes, hashes.fingerprint())
-            if last and last[0] == part:
+            if last:
                 out.append(_edited(*last[1:], text, row[4]))
-            last = None if extra else row
-        if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) if i else pa.array(c, batch.column(0).type) for i, c in enumerate(zip(*out, strict=True))], names=COLUMNS)
+            first, last = (first if last else row), (None if extra else row)
+        yield _rows(out, kind)
+    if last:  # no row has an id, so nothing marks the end
+        yield _rows([_edited(*last[1:], first[2], first[4])], kind)
+
+
+def _rows(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    types = [kind, pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    columns = zip(*rows, strict=True) if rows else [()] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=COLUMNS)
 
 
 COLUMNS = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
@@ -146,9 +153,17 @@ def compare_with_next(docs: DataFrame, rows_per_part: int = 1000, most_parts: in
     range goes to the range before it as well.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    number = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = (
+        f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double"
+    )
+    size, largest = docs.agg(F.count("*"), F.max(F.col("doc_id").cast("double"))).first()
+    if not size:
+        return docs.sparkSession.createDataFrame([], schema)
+    number = F.coalesce(F.col("doc_id").cast("double"), F.lit(largest if largest is not None else 0.0))
     numbers = docs.select(number.alias("number"))
-    parts = max(2, min(most_parts, numbers.count() // rows_per_part))
+    parts = max(2, min(most_parts, size // rows_per_part))
     cut = QuantileDiscretizer(
         numBuckets=parts, inputCol="number", outputCol="part", relativeError=0.2 / parts, handleInvalid="keep"
     ).fit(numbers)
@@ -162,12 +177,7 @@ def compare_with_next(docs: DataFrame, rows_per_part: int = 1000, most_parts: in
         places = F.when(earlier.isNotNull(), F.array(own, F.struct(earlier.alias("part"), F.lit(True).alias("extra")))).otherwise(places)
     placed = cut.transform(keyed.withColumn("number", number)).select("doc_id", "text", F.inline(places))
     ordered = placed.repartition("part").sortWithinPartitions("part", "extra", F.col("doc_id").asc_nulls_last())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return ordered.select("doc_id", "text", "part", "extra").mapInArrow(
-        _compare,
-        f"doc_id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double",
-    )
+    return ordered.select("doc_id", "text", "part", "extra").mapInArrow(_compare, schema)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float = 0.001, bits
                 else:
                     found.setdefault(part["range"], (below, []))[1].append(boundary)
         open_ranges = found
-    return splitters
+    return [min(s, (1 << KEY_BITS) - 1) for s in splitters]
 
 
 def _shard_of(key: Column, splitters: list[int], first: int = 0) -> Column:
