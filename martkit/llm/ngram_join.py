@@ -195,7 +195,14 @@ def _links_within(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int, most_shingles: int = 2_000_000) -> DataFrame:
+def _sent_if_small(small: DataFrame, most: int) -> DataFrame:
+    """A narrow stored table, marked for sending to all tasks if it has no more than ``most`` rows."""
+    return F.broadcast(small) if small.count() <= most else small
+
+
+def _links(
+    members: DataFrame, sets: DataFrame, percent: int, most_broadcast: int, most_shingles: int = 2_000_000
+) -> DataFrame:
     """Links between similar sets that share a centre; ``members`` is (centre, node).
 
     Sets of one centre meet in one task, or block by block when they have more than
@@ -210,7 +217,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int, most_shingles: int
     placed = placed.select(
         "centre", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "node", (F.col("node") == F.col("centre")).alias("central")
     )
-    together = materialize(placed, "comparisons").join(sets, "node").groupBy("centre", "low", "high")
+    placed = _sent_if_small(materialize(placed, "comparisons"), most_broadcast)
+    together = sets.join(placed, "node").select("centre", "low", "high", "node", "central", "shingles")
+    together = together.groupBy("centre", "low", "high")
 
     def links(group: pa.Table) -> pa.Table:
         return _links_within(group, percent)
@@ -237,8 +246,8 @@ def near_duplicate_groups(
 
     Copies are one node.  All nodes that share an index entry are gathered under one centre, the
     node with the most company, so a family of near copies meets under few centres.  There its
-    sets are compared until it is known which of them are connected.  Ids of candidates are sent
-    to all tasks only up to ``most_broadcast`` of them; beyond that the texts are shuffled.
+    sets are compared until it is known which of them are connected.  Lists of candidates
+    are sent to all tasks only up to ``most_broadcast`` rows; beyond that the texts are shuffled.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, node long, entries array<long>"
@@ -263,11 +272,9 @@ def near_duplicate_groups(
     nodes = indexed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = materialize(nodes, "nodes")
     wanted = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
-    if wanted.count() <= most_broadcast:
-        wanted = F.broadcast(wanted)
-    sets = texts.join(wanted, "id").select("node", "text")
+    sets = texts.join(_sent_if_small(wanted, most_broadcast), "id").select("node", "text")
     sets = materialize(sets.mapInArrow(functools.partial(_sets, width=width), "node long, shingles array<long>"), "sets")
-    grouped = materialize(connected_components(_links(members, sets, percent)), "components")
+    grouped = materialize(connected_components(_links(members, sets, percent, most_broadcast)), "components")
 
     least = nodes.join(grouped, "node").groupBy("component").agg(F.min("id").alias("least"))
     merged = grouped.join(least, "component").select("node", "least")
