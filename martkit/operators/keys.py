@@ -60,12 +60,10 @@ def number_rows(
         running += int(row["count"])
     if not offsets:
         return ordered.drop("__rowid").withColumn(out, F.lit(None).cast("long"))
-    offset_map = F.create_map(*[F.lit(x).cast("long") for kv in offsets.items() for x in kv])
+    starts = F.broadcast(spark.createDataFrame(list(offsets.items()), "__part long, __offset long"))
     pos = F.col("__rowid") - F.shiftleft(part, _POS_BITS)
-    numbered = ordered.withColumn(
-        out, (offset_map[part] + pos + F.lit(start)).cast("long")
-    )
-    return numbered.drop("__rowid")
+    numbered = ordered.join(starts, part == F.col("__part")).withColumn(out, F.col("__offset") + pos + F.lit(start))
+    return numbered.drop("__rowid", "__part", "__offset")
 
 
 def assign_surrogate_keys(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.functions import date_key
 from martkit.operators.ranking import first_per_key
 from martkit.plans.marts import DATE_DIMENSION, merge_into
 from martkit.sources import conform
@@ -58,7 +59,9 @@ def fiscal_calendar(days: DataFrame, holidays: DataFrame, fiscal: DataFrame) ->
 
 
 def stage_date_dimension(days: DataFrame, holidays: DataFrame, fiscal: DataFrame) -> DataFrame:
-    return conform(fiscal_calendar(days, holidays, fiscal), DATE_DIMENSION.schema)
+    """The calendar with its key, year * 10000 + month * 100 + day, which facts carry too."""
+    days = fiscal_calendar(days, holidays, fiscal).withColumn("date_key", date_key("business_day_date"))
+    return conform(days, DATE_DIMENSION.schema)
 
 
 def date_dimension(days: DataFrame, holidays: DataFrame, fiscal: DataFrame, mart: DataFrame) -> DataFrame:

@@ -21,12 +21,15 @@ from martkit.functions import (
     valid_numeric_id,
 )
 from martkit.operators.enrich import Branch, Source, orphan_keys, pivot_latest, resolve_with_source, survive_value
+from martkit.operators.keys import assign_surrogate_keys
 from martkit.operators.merge import soft_delete
 from martkit.operators.ranking import first_per_key, latest_per_key
-from martkit.plans.marts import INDIVIDUAL_DIMENSION, collapse_stage, merge_into
+from martkit.plans.dimensions import stage_email_address_dimension
+from martkit.plans.marts import EMAIL_ADDRESS_DIMENSION, INDIVIDUAL_DIMENSION, collapse_stage, merge_into
 from martkit.plans.sqltext import date10 as _d10
 from martkit.plans.sqltext import utc as _utc
 from martkit.sources import conform, read_feed, read_optional_feed
+from martkit.sources.feeds import feed_path, path_exists
 
 # Consent type codes widened into column pairs, and the label of each.
 CONSENT_TYPES = {12: "promo", 13: "rewards", 14: "salon", 15: "surveys"}
@@ -345,15 +348,26 @@ def individual_dimension(mart: DataFrame, stage: DataFrame) -> DataFrame:
 
 def individual_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     """First load of the individual dimension from the member feeds on file, one row per
-    member (re-sent member rows collapse to one)."""
+    member (re-sent member rows collapse to one).
+
+    E-mail touchpoints are keyed as a first load of the e-mail dimension keys them.  When the
+    current member list is on file, members it lacks are flagged deleted, all of them if it is
+    empty.
+    """
     mart = spark.createDataFrame([], INDIVIDUAL_DIMENSION.schema)
-    deleted = read_optional_feed(spark, feed_dir, "recipients_del")
+    emails = read_feed(spark, feed_dir, "emailaddresses")
+    touchpoints = collapse_stage(EMAIL_ADDRESS_DIMENSION, stage_email_address_dimension(emails))
+    keys = list(EMAIL_ADDRESS_DIMENSION.keys)
+    touchpoints = assign_surrogate_keys(touchpoints.dropna(subset=keys), EMAIL_ADDRESS_DIMENSION.surrogate, keys, 0)
+    has_list = path_exists(spark, feed_path(feed_dir, "recipients_del"))
     stage = stage_individual_dimension(
         read_feed(spark, feed_dir, "recipients"),
         read_feed(spark, feed_dir, "emailoptdown"),
         phone_sources(spark, feed_dir),
         gender_sources(spark, feed_dir),
-        current_ids=deleted if not deleted.isEmpty() else None,
+        email_dimension=touchpoints,
+        emails=emails,
+        current_ids=read_feed(spark, feed_dir, "recipients_del") if has_list else None,
     )
     return individual_dimension(mart, collapse_stage(INDIVIDUAL_DIMENSION, stage))
 

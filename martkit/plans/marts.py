@@ -58,7 +58,7 @@ DATE_DIMENSION = MartSpec(
         "fiscal_quarter bigint, fiscal_period bigint, fiscal_week bigint, fiscal_all bigint"
     ),
     ("business_day_date",),
-    "date_key",
+    None,
     "upsert",
 )
 
@@ -278,6 +278,13 @@ def merge_into(spec: MartSpec, mart, stage):
     raise ValueError(f"unknown merge kind {spec.merge}")
 
 
+def null_key(spec: MartSpec):
+    """Whether a row lacks a part of its business key, so that a merge never matches it."""
+    from pyspark.sql import functions as F
+
+    return F.greatest(*[F.col(k).isNull() for k in spec.keys], F.lit(False))
+
+
 def collapse_stage(spec: MartSpec, stage):
     """One staged row per non-NULL business key, for upserts that run again and again.
 
@@ -286,14 +293,10 @@ def collapse_stage(spec: MartSpec, stage):
     (then by the remaining columns) is kept; rows with a NULL key part pass through, as
     they never match.  Replace-by-key marts keep every staged row.
     """
-    from pyspark.sql import functions as F
-
     from martkit.operators.ranking import latest_per_key
 
     if spec.merge == "replace":
         return stage
-    has_null = F.lit(False)
-    for k in spec.keys:
-        has_null = has_null | F.col(k).isNull()
+    has_null = null_key(spec)
     keyed = latest_per_key(stage.where(~has_null), list(spec.keys), list(spec.newest_by))
     return keyed.select(*stage.columns).unionByName(stage.where(has_null))

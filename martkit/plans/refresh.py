@@ -19,6 +19,8 @@ suffix, so a stopped refresh is rerun with the same suffix and reuses completed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -29,6 +31,7 @@ from martkit.functions import clean_date, date_key, null_if_invalid_id
 from martkit.functions import valid_numeric_id
 from martkit.operators.audit import key_coverage
 from martkit.operators.keys import assign_surrogate_keys, lookup_valid_only
+from martkit.operators.merge import soft_delete
 from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales
 from martkit.plans.marts import (
     CREDIT_CARD_ACCOUNT_DIMENSION,
@@ -46,6 +49,7 @@ from martkit.plans.marts import (
     MartSpec,
     collapse_stage,
     merge_into,
+    null_key,
 )
 from martkit.sources import (
     append_table,
@@ -74,8 +78,36 @@ def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame) -> DataFrame:
     return assign_surrogate_keys(merged, spec.surrogate, list(spec.keys), current_max=top)
 
 
-def _publish(spark, warehouse, spec: MartSpec, stage_for, suffix, costly: bool = False) -> DataFrame:
-    """Publishes one mart: merge the staged batch into the backed-up mart, then key it.
+# Two stores can share a ticket number, so the refresh tells salon tickets apart by store too.
+SALON_TICKETS = replace(SALON_SALES_HEADER_FACT, keys=("salon_transaction_id", "salon_store_id"))
+
+# What tells rows without a full business key apart; other marts use the key's own columns.
+OWN_COLUMNS = {SALES_RETURN_FACT.name: ("transaction_id", "sku_number")}
+
+
+def _without_restaged(spec: MartSpec, base: DataFrame, stage: DataFrame) -> DataFrame:
+    """Drops mart rows without a full key that the batch brings again.
+
+    A merge never matches them, so each refresh of the same feeds would add them once more.
+    Here NULL equals NULL.
+    """
+    own = OWN_COLUMNS.get(spec.name, spec.keys)
+    again = stage.where(null_key(spec)).select(*[F.col(c).alias(f"__again_{c}") for c in own]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__again_{c}")) for c in own])
+    old = base.where(null_key(spec)).join(again, same, "left_anti")
+    return base.where(~null_key(spec)).unionByName(old)
+
+
+def _publish(
+    spark,
+    warehouse,
+    spec: MartSpec,
+    stage_for,
+    suffix,
+    costly: bool = False,
+    finish: Callable[[DataFrame], DataFrame] = lambda mart: mart,
+) -> DataFrame:
+    """Publishes one mart: merge the staged batch into the backed-up mart, finish and key it.
 
     A mart that does not exist yet is backed up as an empty table of its declared schema.
     A merge reads its staged batch twice (matched rows and the anti-join), so a ``costly``
@@ -90,7 +122,7 @@ def _publish(spark, warehouse, spec: MartSpec, stage_for, suffix, costly: bool =
         if costly:
             stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
             kept.append(stage)
-        return _with_keys(spec, base, merge_into(spec, base, stage))
+        return _with_keys(spec, base, finish(merge_into(spec, _without_restaged(spec, base, stage), stage)))
 
     try:
         return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
@@ -151,10 +183,16 @@ def refresh_star_schema(
         lambda base: individuals.stage_individual_dimension(
             feed("recipients"), feed("emailoptdown"),
             individuals.phone_sources(spark, feed_dir), individuals.gender_sources(spark, feed_dir),
-            email_dimension=email_dim, emails=feed("emailaddresses"), current_ids=current_member_ids,
+            email_dimension=email_dim, emails=feed("emailaddresses"),
         ),
         suffix,
         costly=True,
+        # Members who left the list are flagged whether or not the batch brings them again.
+        finish=lambda mart: mart
+        if current_member_ids is None
+        else soft_delete(
+            mart, current_member_ids.select(F.col("recipient_id").cast("string").alias("individual_id")), "individual_id"
+        ),
     )
     if calendar_feeds is None and all(
         path_exists(spark, feed_path(feed_dir, n)) for n in ("dw_date", "holiday_calendar", "fiscalweek")
@@ -173,7 +211,7 @@ def refresh_star_schema(
         F.col("individual_id").try_cast("long").alias("recipient_id"), "individual_key"
     )
     keyed = _resolve_sale_line_keys(lines, members, feed("recipients"))
-    _publish(spark, warehouse, SALES_RETURN_FACT, lambda base: sales.stage_sales_return_fact(keyed), suffix,
+    _publish(spark, warehouse, SALES_RETURN_FACT, lambda base: sales.stage_sales_return_fact(keyed).withColumn("order_date_key", date_key("order_date")), suffix,
              costly=True)
     reload_table(sales.quarantine_sale_lines(lines), warehouse, "sale_line_quarantine")
     _publish(
@@ -196,8 +234,9 @@ def refresh_star_schema(
         ),
         suffix,
     )
-    _publish(spark, warehouse, SALON_SALES_HEADER_FACT,
-             lambda base: dimensions.stage_salon_sales_header_fact(feed("salonsaledetail")), suffix)
+    _publish(spark, warehouse, SALON_TICKETS,
+             lambda base: dimensions.stage_salon_sales_header_fact(feed("salonsaledetail")).withColumn(
+                 "salon_transaction_date_key", date_key(F.to_date("salon_transaction_date"))), suffix)
 
     # 4. Orphan logs.
     append_table(

@@ -41,9 +41,34 @@ def test_two_refreshes_keep_keys_and_treat_logs_as_declared(spark, sf_small, scr
     assert sales.where(F.col("member_flag").isNull()).count() == 0
     lines = spark.read.parquet(f"{sf_small}/saledetail.parquet")
     digit_sku = F.coalesce(F.col("item_number_sku").rlike("^[0-9]+$"), F.lit(False))
-    # Keyed rows are replaced; rows whose item key is NULL never match and so pile up per load.
+    # Keyed rows are replaced, and rows whose item key is NULL are not added again.
     assert sales.where(F.col("item_key").isNotNull()).count() == lines.where(digit_sku).count()
-    assert sales.where(F.col("item_key").isNull()).count() == 2 * lines.where(~digit_sku).count()
+    assert sales.where(F.col("item_key").isNull()).count() == lines.where(~digit_sku).count()
+    assert {k: v for k, v in first.items() if k != "item_orphan_log"} == {k: v for k, v in second.items() if k != "item_orphan_log"}
+    tickets = spark.read.parquet(f"{sf_small}/salonsaledetail.parquet").select("salon_tran_num", "salon_store_num")
+    assert second["salon_sales_header_fact"] == tickets.distinct().count()
+
+
+def test_fact_dates_find_their_day_and_leavers_are_flagged(spark, sf_small, scratch_dir):
+    day = spark.sql("SELECT explode(sequence(DATE'2023-12-01', DATE'2026-01-31')) AS business_day_date")
+    days = day.selectExpr(
+        "business_day_date", "year(business_day_date) calendar_year", "quarter(business_day_date) calendar_quarter",
+        "month(business_day_date) calendar_month", "weekofyear(business_day_date) calendar_week",
+        "dayofweek(business_day_date) calendar_week_day", "1 weekday_flag",
+    )
+    holidays = spark.createDataFrame([], "holiday_date date, holiday_flag int, holiday_name string")
+    fiscal = spark.createDataFrame([], "date_ date, period_year long, period string, week_number long")
+    nobody = spark.createDataFrame([], "recipient_id long")
+    refresh_star_schema(spark, sf_small, scratch_dir, suffix="a", calendar_feeds=(days, holidays, fiscal))
+    refresh_star_schema(spark, sf_small, scratch_dir, suffix="b", current_member_ids=nobody)
+    calendar = read_table(spark, scratch_dir, "date_dimension").select("date_key")
+    for fact, column in (
+        ("sales_return_fact", "transaction_date_key"), ("sales_return_fact", "order_date_key"),
+        ("points_header_fact", "transaction_date_key"), ("salon_sales_header_fact", "salon_transaction_date_key"),
+    ):
+        keys = read_table(spark, scratch_dir, fact).select(F.col(column).alias("date_key")).where("date_key between 20240101 and 20251231")
+        assert keys.count() > 0 and keys.join(calendar, "date_key", "left_anti").count() == 0, (fact, column)
+    assert read_table(spark, scratch_dir, "individual_dimension").where("not deleted_flag").count() == 0
 
 
 def test_refresh_resolves_fact_keys_against_loaded_dimensions(spark, sf_small, scratch_dir):
