@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.storage import long_texts
 from martkit.llm.words import PUNCTUATION, ROWS, mix, word_hashes
 
 BLOCK = 8
@@ -197,7 +198,7 @@ def contaminated_documents(
     )
     result = docs.sparkSession.createDataFrame([], schema)
     for index in item_indexes(benchmark):
-        result = result.union(docs.select("doc_id", "text").mapInArrow(_search(index, threshold, answer_share), schema))
+        result = result.union(long_texts(docs).select("doc_id", "text").mapInArrow(_search(index, threshold, answer_share), schema))
     return result
 
 
@@ -231,7 +232,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
                         clean[at + t] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = long_texts(docs).mapInArrow(keep, docs.schema)
     return docs
 
 

@@ -18,6 +18,8 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.llm.storage import long_texts
+
 #: Two primes below 2**31 and a base for each; products stay within 64 bits.
 MODULI = np.array([2147483647, 2147483629], dtype=np.uint64)
 BASES = (1_000_003, 998_244_353)
@@ -177,7 +179,7 @@ def compare_with_next(docs: DataFrame, rows_per_part: int = 1000, most_parts: in
         places = F.when(earlier.isNotNull(), F.array(own, F.struct(earlier.alias("part"), F.lit(True).alias("extra")))).otherwise(places)
     placed = cut.transform(keyed.withColumn("number", number)).select("doc_id", "text", F.inline(places))
     ordered = placed.repartition("part").sortWithinPartitions("part", "extra", F.col("doc_id").asc_nulls_last())
-    return ordered.select("doc_id", "text", "part", "extra").mapInArrow(_compare, schema)
+    return long_texts(ordered).select("doc_id", "text", "part", "extra").mapInArrow(_compare, schema)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.storage import materialize
+from martkit.llm.storage import long_texts, materialize
 
 #: Comments, elements whose content is no text, other tags, declarations.
 TOKEN = re.compile(
@@ -135,7 +135,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     It is the entropy of the branch's contents over the pages that have it, from 0 (always the
     same) to 1 (never twice the same; also for a single page), plus the branch's leaning.
     """
-    contents = pages.select(host_of("url").alias("host"), "html").mapInArrow(
+    contents = long_texts(pages).select(host_of("url").alias("host"), "html").mapInArrow(
         _branch_contents, "host string, branch string, leaning int, content long, n long"
     )
     counts = contents.groupBy("host", "branch", "leaning", "content").agg(F.sum("n").alias("n"))

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.sampling import sample_per_label
-from martkit.llm.storage import materialize
+from martkit.llm.storage import long_texts, materialize
 
 UNKNOWN = "und"
 
@@ -123,7 +124,7 @@ def fit_languages(labelled: DataFrame, most_per_language: int = 1000) -> Languag
     sample, shares = sample_per_label(usable, "lang", most_per_language)
     if not shares:
         return None
-    numbers = sample.select("lang", "text").mapInArrow(_features, "lang string, numbers array<float>")
+    numbers = long_texts(sample).select("lang", "text").mapInArrow(_features, "lang string, numbers array<float>")
     family = F.coalesce(F.create_map(*[F.lit(x) for kv in FAMILY_OF.items() for x in kv])[F.col("lang")], "lang")
     examples = materialize(numbers.withColumn("family", family), "language-examples")
     examples = examples.select("lang", "family", array_to_vector("numbers").alias("features"))
@@ -149,15 +150,12 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
     @F.pandas_udf("struct<lang: string, score: double>")
     def predict(texts):
-        import pandas as pd
-
-        parts = [texts.iloc[i : i + 2000] for i in range(0, len(texts), 2000)]
-        found = [model.predict(sequence_frequencies(pa.array(p, type=pa.string(), from_pandas=True))) for p in parts]
-        return pd.DataFrame({"lang": np.concatenate([f[0] for f in found]), "score": np.concatenate([f[1] for f in found])})
+        langs, scores = model.predict(sequence_frequencies(pa.array(texts, type=pa.string(), from_pandas=True)))
+        return pd.DataFrame({"lang": langs, "score": scores})
 
     if model is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    found = docs.withColumn("_found", predict("text"))
+    found = long_texts(docs).withColumn("_found", predict("text"))
     known = has_letter("text")
     return found.withColumns(
         {

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components
-from martkit.llm.storage import materialize
+from martkit.llm.storage import long_texts, materialize
 from martkit.llm.words import mix, shingle_sets
 
 #: Upper ends of neighbouring size bands differ by this factor.
@@ -249,7 +249,7 @@ def near_duplicate_groups(
     sets are compared until it is known which of them are connected.  Lists of candidates
     are sent to all tasks only up to ``most_broadcast`` rows; beyond that the texts are shuffled.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = long_texts(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, node long, entries array<long>"
     indexed = materialize(
         texts.mapInArrow(functools.partial(_index, width=width, percent=percent), schema), "shingle-index"

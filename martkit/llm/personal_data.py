@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.storage import hash_key
+from martkit.llm.storage import hash_key, long_texts
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int]
@@ -245,7 +245,7 @@ def find_personal_data(docs: DataFrame, field: SegmentField) -> DataFrame:
     names = ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans"]
     counts = ", ".join(f"n_{kind} long" for kind in KINDS)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, {counts}, base_sha256 string, spans string")
+    return long_texts(docs).select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, {counts}, base_sha256 string, spans string")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def long_texts(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """``df`` itself, after limiting its session to ``rows`` rows per Arrow batch.
+
+    Whole documents go to the Python workers; at Spark's default of 10,000 a batch of long ones
+    would fill their memory.  A lower limit that the session already has stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark = df.sparkSession
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+    return df
+
+
 def running_sums(
     df: DataFrame, narrow: DataFrame, group: str, key: str, value: str, name: str, rows_per_bucket: int = 100_000
 ) -> DataFrame:

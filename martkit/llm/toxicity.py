@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.language import held_out
 from martkit.llm.sampling import sample_per_label
-from martkit.llm.storage import materialize
+from martkit.llm.storage import long_texts, materialize
 from martkit.llm.words import PUNCTUATION, ROWS, word_hashes
 
 #: Lengths in bytes of the word beginnings that count as terms.
@@ -76,7 +76,7 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
                 found[terms] += 1
         yield pa.RecordBatch.from_arrays([pa.array([*range(-1, len(vocabulary))]), pa.array([n, *found])], names=["term", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    rows = long_texts(docs).select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     counts = {r["term"]: r["n"] for r in rows}
     return np.array([counts.get(i, 0) for i in range(len(vocabulary))]), counts.get(-1, 0)
 
@@ -194,7 +194,7 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, neighbours: int = 15,
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, evidence array<{kind}>")
+    return long_texts(docs).select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, evidence array<{kind}>")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
