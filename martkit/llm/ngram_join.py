@@ -266,8 +266,13 @@ def near_duplicate_groups(
 
     size = shared.groupBy("entry").agg(F.count("*").alias("size"))
     reach = materialize(shared.join(size, "entry").groupBy("node").agg(F.sum("size").alias("reach")), "reach")
-    centres = shared.join(reach, "node").groupBy("entry").agg(F.max_by("node", F.struct("reach", "node")).alias("centre"))
+    centres = shared.join(reach, "node").groupBy("entry").agg(F.max(F.struct("reach", "node")).alias("centre"))
     members = materialize(shared.join(centres, "entry").select("centre", "node").distinct(), "members")
+    # A centre joins the greatest centre it meets itself, with all its members: fewer, larger groups.
+    greatest = members.groupBy("node").agg(F.max("centre").alias("greatest"))
+    greatest = greatest.select(F.col("node").alias("own"), F.col("greatest.node").alias("centre"))
+    members = members.select(F.col("centre.node").alias("own"), "node").join(greatest, "own")
+    members = materialize(members.select("centre", "node").distinct(), "members")
 
     nodes = indexed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = materialize(nodes, "nodes")
