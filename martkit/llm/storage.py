@@ -40,12 +40,12 @@ def running_sums(
     Rows are ordered by ``key``, an evenly spread hash of 63 bits, and then by ``value``.  The
     top bits of the key cut every group into buckets; sums per bucket give each bucket its
     start, and the rows are then summed bucket by bucket.  So a group that holds most rows is
-    spread over most buckets, and no task sees a whole group.
+    spread over 256 buckets or more, and no task sees a whole group.
 
     ``narrow`` has the rows of ``df`` with these three columns only; reading it twice should be
     cheap.  NULL is a group like any other.
     """
-    bits = (narrow.count() // rows_per_bucket).bit_length()
+    bits = max(8, (narrow.count() // rows_per_bucket).bit_length())
     bucket = F.shiftright(key, 63 - bits)
     totals = narrow.groupBy(F.col(group).alias("_group"), bucket.alias("_bucket")).agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
