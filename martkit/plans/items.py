@@ -239,7 +239,7 @@ def stage_item_dimension(
 
     The item's newest master version is used; its subclass and description are backfilled,
     it is placed in the tree (one path per subclass: the smallest), tree columns missing in
-    the current tree come from ``prior``, and the newest ``'color'`` attribute is attached.
+    the current tree come from the same subclass in ``prior``, and the newest ``'color'`` attribute is attached.
     The salon category is the preferred category of the item's salon service.
     """
     newest = latest_per_key(
@@ -254,7 +254,7 @@ def stage_item_dimension(
     placed = place_items_in_tree(items, paths)
     if prior is not None:
         placed = fallback_to_prior(
-            placed, prior.select("item_id", *TREE_COLUMNS), "item_id", TREE_COLUMNS
+            placed, prior.select("subclass_id", *TREE_COLUMNS), "subclass_id", TREE_COLUMNS
         )
     colors = item_colors(newest, productmeta)
     attrs = newest.select(
