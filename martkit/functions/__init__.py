@@ -20,6 +20,8 @@ from martkit.functions.columns import (
     valid_text_id,
 )
 from martkit.functions.dates import (
+    fiscal_period,
+    fiscal_year,
     blank_to_null,
     clean_date,
     clean_timestamp,
@@ -41,6 +43,8 @@ __all__ = [
     "derive_flag",
     "digits_to_long",
     "first_non_null",
+    "fiscal_period",
+    "fiscal_year",
     "has_zone_offset",
     "in_list",
     "is_all_digits",

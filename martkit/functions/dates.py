@@ -98,6 +98,17 @@ def utc_date(c: Column | str) -> Column:
     return F.to_date(_col(c))
 
 
+def fiscal_year(c: Column | str, first_month: int = 2) -> Column:
+    """The fiscal year of a date, named by the calendar year in which it starts."""
+    d = _col(c)
+    return (F.year(d) - F.when(F.month(d) < first_month, 1).otherwise(0)).cast("long")
+
+
+def fiscal_period(c: Column | str, first_month: int = 2) -> Column:
+    """The month of the fiscal year, 1 for its first."""
+    return ((F.month(_col(c)) - first_month + 12) % 12 + 1).cast("long")
+
+
 def date_key(c: Column | str, default: int | None = None) -> Column:
     """``year * 10000 + month * 100 + day`` of a date, or ``default`` when it is NULL."""
     d = _col(c)

@@ -117,25 +117,32 @@ def date_text_profile(df: DataFrame, cols: Sequence[str], table: str) -> DataFra
     )
 
 
-def key_coverage(fact: DataFrame, fact_name: str, key_cols: Sequence[str]) -> DataFrame:
-    """Per key column of a fact: rows, rows resolved to a dimension key (above 0), rows on
-    the unknown member (0) and rows with no key at all (NULL).  One scan of the fact."""
-    aggs = []
-    for c in key_cols:
-        k = F.col(c)
-        aggs += [
-            F.sum(F.when(k > 0, 1).otherwise(0)).alias(f"{c}__resolved"),
-            F.sum(F.when(k == 0, 1).otherwise(0)).alias(f"{c}__unknown"),
-            F.sum(F.when(k.isNull(), 1).otherwise(0)).alias(f"{c}__missing"),
-        ]
-    wide = fact.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
-    stack = ", ".join(f"'{c}', `{c}__resolved`, `{c}__unknown`, `{c}__missing`" for c in key_cols)
-    long = wide.selectExpr(
-        "__rows", f"stack({len(key_cols)}, {stack}) as (key_column, resolved_rows, unknown_rows, missing_rows)"
+def key_coverage(
+    fact: DataFrame, fact_name: str, foreign_key: str, value: Column, dimension: DataFrame | None
+) -> DataFrame:
+    """One report row: how many rows of a fact find their dimension row through ``value``.
+
+    A row is resolved when its value is not 0 and is in the first column of ``dimension``; every
+    other row is on the unknown member.  Without a dimension all rows count as having no key.
+    Rows are counted per value before the join, so a value that most rows share stays one row
+    per task.
+    """
+    if dimension is None:
+        counts = fact.agg(F.count("*").alias("fact_rows"))
+        return counts.select(
+            F.lit(fact_name).alias("fact"), F.lit(foreign_key).alias("foreign_key"), "fact_rows",
+            F.lit(0).cast("long").alias("resolved_rows"), F.lit(0).cast("long").alias("unknown_rows"),
+            F.col("fact_rows").alias("no_key_rows"),
+        )
+    per_value = fact.groupBy(value.alias("__value")).agg(F.count("*").alias("__rows"))
+    known = dimension.select(F.col(dimension.columns[0]).alias("__known")).distinct()
+    joined = per_value.join(known, F.col("__value") == F.col("__known"), "left")
+    resolved = F.col("__known").isNotNull() & (F.col("__value").cast("string") != "0")
+    counts = joined.agg(
+        F.coalesce(F.sum("__rows"), F.lit(0)).alias("fact_rows"),
+        F.coalesce(F.sum(F.when(resolved, F.col("__rows"))), F.lit(0)).alias("resolved_rows"),
     )
-    return long.select(
-        F.lit(fact_name).alias("fact"),
-        "key_column",
-        F.col("__rows").cast("long").alias("rows"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("resolved_rows", "unknown_rows", "missing_rows")],
+    return counts.select(
+        F.lit(fact_name).alias("fact"), F.lit(foreign_key).alias("foreign_key"), "fact_rows", "resolved_rows",
+        (F.col("fact_rows") - F.col("resolved_rows")).alias("unknown_rows"), F.lit(0).cast("long").alias("no_key_rows"),
     )

@@ -8,12 +8,13 @@ details, keys) are not in the feed and stay NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType
 
-from martkit.plans.marts import CREDIT_CARD_ACCOUNT_DIMENSION, merge_into
-from martkit.sources import conform
+from martkit.operators.keys import assign_surrogate_keys
+from martkit.plans.marts import CREDIT_CARD_ACCOUNT_DIMENSION, collapse_stage, merge_into
+from martkit.sources import conform, read_feed
 
 # Dimension column -> account feed column.
 CARD_ACCOUNT_COLUMNS = {
@@ -90,22 +91,6 @@ CARD_ACCOUNT_COLUMNS = {
 }
 
 
-def _feed_schema() -> StructType:
-    """The account feed's schema: ``ts...`` columns are timestamps, the rest typed as
-    their dimension column, plus the person id the phone survivorship reads."""
-    target = CREDIT_CARD_ACCOUNT_DIMENSION.schema
-    fields = [StructField("irecipientid", target["individual_key"].dataType)]
-    for dst, src in CARD_ACCOUNT_COLUMNS.items():
-        dtype = TimestampType() if src.startswith("ts") else target[dst].dataType
-        fields.append(StructField(src, dtype))
-    for phone in ("shomephonenumber", "smobilephonenumber", "semployeephonenumber"):
-        fields.append(StructField(phone, target["card_number"].dataType))
-    return StructType(fields)
-
-
-CARD_ACCOUNT_FEED_SCHEMA = _feed_schema()
-
-
 def stage_credit_card_account_dimension(accounts: DataFrame) -> DataFrame:
     """Renames and casts the account feed's columns by name; dates take the UTC day."""
     target = CREDIT_CARD_ACCOUNT_DIMENSION.schema
@@ -120,3 +105,11 @@ def stage_credit_card_account_dimension(accounts: DataFrame) -> DataFrame:
 
 def credit_card_account_dimension(accounts: DataFrame, mart: DataFrame) -> DataFrame:
     return merge_into(CREDIT_CARD_ACCOUNT_DIMENSION, mart, stage_credit_card_account_dimension(accounts))
+
+
+def credit_card_account_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First load of the account dimension: the newest version of every account, with new keys."""
+    mart = spark.createDataFrame([], CREDIT_CARD_ACCOUNT_DIMENSION.schema)
+    stage = stage_credit_card_account_dimension(read_feed(spark, feed_dir, "creditcardcustomer"))
+    dimension = merge_into(CREDIT_CARD_ACCOUNT_DIMENSION, mart, collapse_stage(CREDIT_CARD_ACCOUNT_DIMENSION, stage))
+    return assign_surrogate_keys(dimension, "credit_card_account_key", ["account_number"], 0)

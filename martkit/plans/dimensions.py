@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions import clean_date, clean_timestamp, decode_codes, utc_date
+from martkit.functions import clean_date, clean_timestamp, date_key, decode_codes, utc_date, valid_numeric_id
+from martkit.operators.keys import resolve_key
 from martkit.plans.marts import (
     EMAIL_ADDRESS_DIMENSION,
     ITEM_META_DIMENSION,
@@ -102,13 +103,44 @@ def item_meta_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     return item_meta_dimension(read_feed(spark, feed_dir, "productmeta"), mart)
 
 
+# Salon ticket keys that may be resolved on the tickets before staging; NULL otherwise.
+SALON_KEY_COLUMNS = ["salon_persona_key", "salon_transaction_date_key"]
+
+
+def salon_tickets(salon_lines: DataFrame) -> DataFrame:
+    """Service lines collapsed to distinct (ticket, store, customer, date text) tuples."""
+    return salon_lines.select("salon_tran_num", "salon_store_num", "customer_id", "salon_tran_date").distinct()
+
+
+def resolve_salon_keys(tickets: DataFrame, individuals: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Adds the member and date keys of salon tickets, 0 when unknown.
+
+    ``individuals`` holds ``recipient_id`` and ``individual_key``.  ``days`` is the calendar
+    (``day``); dates outside it take key 0.  Without a calendar every valid date has its key.
+    """
+    customer = F.when(valid_numeric_id("customer_id"), F.col("customer_id"))
+    keyed = resolve_key(
+        tickets.withColumn("__customer", customer),
+        individuals, "__customer", "recipient_id", "individual_key", "salon_persona_key",
+    ).drop("__customer")
+    own = date_key(clean_date("salon_tran_date"), default=0)
+    if days is None:
+        return keyed.withColumn("salon_transaction_date_key", own)
+    known = days.select(date_key("day").alias("__date_key"))
+    keyed = keyed.withColumn("__date", own)
+    return resolve_key(keyed, known, "__date", "__date_key", "__date_key", "salon_transaction_date_key").drop("__date")
+
+
 def stage_salon_sales_header_fact(salon_lines: DataFrame) -> DataFrame:
-    """Collapses service lines to distinct (ticket, store, customer, date text) tuples, then
-    drops the customer, so tuples that now look alike stay as separate rows."""
-    tickets = salon_lines.select(
-        "salon_tran_num", "salon_store_num", "customer_id", "salon_tran_date"
-    ).distinct()
+    """One fact row per distinct ticket tuple; see :func:`stage_salon_tickets`."""
+    return stage_salon_tickets(salon_tickets(salon_lines))
+
+
+def stage_salon_tickets(tickets: DataFrame) -> DataFrame:
+    """Maps ticket tuples to the fact.  The customer is dropped, so tuples that now look alike
+    stay as separate rows.  Keys listed in ``SALON_KEY_COLUMNS`` are kept where resolved."""
     mapped = tickets.select(
+        *[c for c in SALON_KEY_COLUMNS if c in tickets.columns],
         F.col("salon_tran_num").alias("salon_transaction_id"),
         clean_timestamp("salon_tran_date").alias("salon_transaction_date"),
         F.col("salon_store_num").alias("salon_store_id"),

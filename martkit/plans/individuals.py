@@ -117,18 +117,18 @@ def survive_phones(base: DataFrame, key: str, sources: PhoneSources) -> DataFram
 
     Each source first picks one row per person (lowest phone id, highest survey id, newest
     card account); a NULL in that chosen row moves on to the next source, not to the
-    source's older rows.  Primary and mobile use the same order.
+    source's older rows.  Rows that tie give their greatest number.  Primary and mobile use the
+    same order.
     """
     person_ok = valid_numeric_id("irecipientid")
-    phones = sources.phones.where(person_ok & F.col("iphoneid").isNotNull())
-    surveys = sources.surveys.where(person_ok)
-    accounts = sources.card_accounts.where(person_ok)
+    account_phones = ["shomephonenumber", "smobilephonenumber", "semployeephonenumber"]
+    phones = sources.phones.where(person_ok).select("irecipientid", "iphoneid", "sphone")
+    surveys = sources.surveys.where(person_ok).select("irecipientid", "isurveydataid", "sphonenumber")
+    accounts = sources.card_accounts.where(person_ok).select("irecipientid", "tslastmodified", *account_phones)
     ranked = [
-        Source(phones, "irecipientid", "sphone", ["iphoneid"], greatest=False),
-        Source(surveys, "irecipientid", "sphonenumber", ["isurveydataid"]),
-        Source(accounts, "irecipientid", "shomephonenumber", ["tslastmodified"]),
-        Source(accounts, "irecipientid", "smobilephonenumber", ["tslastmodified"]),
-        Source(accounts, "irecipientid", "semployeephonenumber", ["tslastmodified"]),
+        Source(phones, "irecipientid", "sphone", [-F.col("iphoneid"), "sphone"]),
+        Source(surveys, "irecipientid", "sphonenumber", ["isurveydataid", "sphonenumber"]),
+        *[Source(accounts, "irecipientid", phone, ["tslastmodified", *account_phones]) for phone in account_phones],
     ]
     best = survive_value(ranked, "__phone_id", "__phone").withColumn("__phone_id", F.col("__phone_id").cast("string"))
     joined = base.join(best, base[key].cast("string") == best["__phone_id"], "left").drop("__phone_id")
@@ -141,23 +141,28 @@ def phone_sources(spark: SparkSession, feed_dir: str) -> PhoneSources:
     return PhoneSources(
         phones=read_optional_feed(spark, feed_dir, "phonenumber"),
         surveys=read_optional_feed(spark, feed_dir, "surveydata"),
-        card_accounts=read_optional_feed(spark, feed_dir, "creditcardcustomer_phones"),
+        card_accounts=read_optional_feed(spark, feed_dir, "creditcardcustomer"),
     )
 
 
 def recipient_phone_survivorship(spark: SparkSession, feed_dir: str) -> DataFrame:
-    base = read_feed(spark, feed_dir, "recipients").select("recipient_id")
+    """Primary and mobile phone of every member, one row each."""
+    base = read_feed(spark, feed_dir, "recipients").select("recipient_id").distinct()
     out = survive_phones(base, "recipient_id", phone_sources(spark, feed_dir))
-    return out.select("recipient_id", "primary_complete_phone_number", "mobile_complete_phone_number")
+    return out.select(
+        F.col("recipient_id").cast("string").alias("individual_id"),
+        "primary_complete_phone_number",
+        "mobile_complete_phone_number",
+    )
 
 
 # Labels naming where a member's gender came from, in the order the sources are tried.
 GENDER_SOURCE_LABELS = {
-    "survey": "SURVEY",
-    "preference": "PREFERENCE",
-    "first_name": "FIRST NAME SCORE",
-    "demographics": "DEMOGRAPHICS",
-    "record": "MEMBER RECORD",
+    "survey": "Surv",
+    "preference": "Pref",
+    "first_name": "Name",
+    "demographics": "Demo",
+    "record": "LPS",
 }
 # Survey gender codes.
 SURVEY_GENDER_CODES = {"1": "M", "2": "F"}
@@ -169,6 +174,7 @@ class GenderSources:
     preferences: DataFrame  # ipreferenceid, irecipientid, spreferencename, spreferencevalue
     name_scores: DataFrame  # first_name, association_score
     demographics: DataFrame  # individual_id, gender_code_person_1_dsc
+    demographics_key: str = "recipient_id"  # the member column that individual_id matches
 
 
 def _male_female(text: Column) -> Column:
@@ -189,13 +195,13 @@ def resolve_gender(
     sources, as the business rule allows.
     """
     person_ok = valid_numeric_id("irecipientid")
-    survey = latest_per_key(sources.surveys.where(person_ok), ["irecipientid"], ["isurveydataid"]).select(
+    survey = latest_per_key(sources.surveys.where(person_ok), ["irecipientid"], ["isurveydataid", "igender"]).select(
         F.col("irecipientid").alias("__s_id"), F.col("igender").cast("string").alias("__s_code")
     )
     pref = latest_per_key(
         sources.preferences.where(person_ok & (F.col("spreferencename") == "gender")),
         ["irecipientid"],
-        ["ipreferenceid"],
+        ["ipreferenceid", "spreferencevalue"],
     ).select(F.col("irecipientid").alias("__p_id"), F.col("spreferencevalue").alias("__p_value"))
     scores = sources.name_scores.groupBy(normalize_text("first_name").alias("__n_name")).agg(
         F.max("association_score").alias("__n_score")
@@ -210,7 +216,7 @@ def resolve_gender(
         base.join(survey, rid == survey["__s_id"], "left")
         .join(pref, rid == pref["__p_id"], "left")
         .join(scores, normalize_text("first_name") == scores["__n_name"], "left")
-        .join(demo, rid == demo["__d_id"], "left")
+        .join(demo, F.col(sources.demographics_key) == demo["__d_id"], "left")
     )
     code, pvalue, score, dvalue, own = (
         F.col("__s_code"),
@@ -250,12 +256,6 @@ def gender_sources(spark: SparkSession, feed_dir: str) -> GenderSources:
     )
 
 
-def recipient_gender_resolution(spark: SparkSession, feed_dir: str) -> DataFrame:
-    base = read_feed(spark, feed_dir, "recipients").select("recipient_id", "first_name", "gender")
-    out = resolve_gender(base, gender_sources(spark, feed_dir))
-    return out.select("recipient_id", "gender", "gender_source", "final_gender")
-
-
 def flag_deleted_members(
     members: DataFrame, current_ids: DataFrame, id_col: str = "recipient_id", key: str = "recipient_id"
 ) -> DataFrame:
@@ -346,30 +346,46 @@ def individual_dimension(mart: DataFrame, stage: DataFrame) -> DataFrame:
     return merge_into(INDIVIDUAL_DIMENSION, mart, stage)
 
 
-def individual_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """First load of the individual dimension from the member feeds on file, one row per
-    member (re-sent member rows collapse to one).
+def load_members(
+    spark: SparkSession, feed_dir: str, recipients: DataFrame, genders: GenderSources | None = None
+) -> DataFrame:
+    """A batch of member rows staged against the feeds on file, one row per member.
 
-    E-mail touchpoints are keyed as a first load of the e-mail dimension keys them.  When the
-    current member list is on file, members it lacks are flagged deleted, all of them if it is
-    empty.
+    E-mail touchpoints are keyed as a first load of the e-mail dimension keys them.
     """
-    mart = spark.createDataFrame([], INDIVIDUAL_DIMENSION.schema)
     emails = read_feed(spark, feed_dir, "emailaddresses")
     touchpoints = collapse_stage(EMAIL_ADDRESS_DIMENSION, stage_email_address_dimension(emails))
     keys = list(EMAIL_ADDRESS_DIMENSION.keys)
     touchpoints = assign_surrogate_keys(touchpoints.dropna(subset=keys), EMAIL_ADDRESS_DIMENSION.surrogate, keys, 0)
-    has_list = path_exists(spark, feed_path(feed_dir, "recipients_del"))
     stage = stage_individual_dimension(
-        read_feed(spark, feed_dir, "recipients"),
+        recipients,
         read_feed(spark, feed_dir, "emailoptdown"),
         phone_sources(spark, feed_dir),
-        gender_sources(spark, feed_dir),
+        genders or gender_sources(spark, feed_dir),
         email_dimension=touchpoints,
         emails=emails,
-        current_ids=read_feed(spark, feed_dir, "recipients_del") if has_list else None,
     )
-    return individual_dimension(mart, collapse_stage(INDIVIDUAL_DIMENSION, stage))
+    return collapse_stage(INDIVIDUAL_DIMENSION, stage)
+
+
+def individual_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """First load of the individual dimension from the member feeds on file, one row per
+    member (re-sent member rows collapse to one).
+
+    When the current member list is on file, members it lacks are flagged deleted, all of them
+    if it is empty.
+    """
+    mart = spark.createDataFrame([], INDIVIDUAL_DIMENSION.schema)
+    members = individual_dimension(mart, load_members(spark, feed_dir, read_feed(spark, feed_dir, "recipients")))
+    if not path_exists(spark, feed_path(feed_dir, "recipients_del")):
+        return members
+    return flag_absent_members(members, read_feed(spark, feed_dir, "recipients_del"))
+
+
+def flag_absent_members(dimension: DataFrame, current_ids: DataFrame) -> DataFrame:
+    """The dimension with every member flagged deleted whose ``recipient_id`` is not on the list."""
+    current = current_ids.select(F.col("recipient_id").cast("string").alias("individual_id"))
+    return soft_delete(dimension, current, "individual_id")
 
 
 def member_ids(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -421,3 +437,23 @@ SELECT recipient_id FROM (
   UNION SELECT CAST(icustomerid AS VARCHAR) FROM creditcardpointsheader WHERE irecipientid <> 0) c
 WHERE NOT EXISTS (SELECT 1 FROM recipients r WHERE CAST(r.recipient_id AS VARCHAR) = c.recipient_id)
 """
+
+RECIPIENT_PHONE_SURVIVORSHIP_SQL = """
+WITH account AS (
+  SELECT * FROM creditcardcustomer WHERE irecipientid <> 0 QUALIFY ROW_NUMBER() OVER (PARTITION BY irecipientid
+    ORDER BY tslastmodified DESC NULLS LAST, shomephonenumber DESC NULLS LAST, smobilephonenumber DESC NULLS LAST,
+      semployeephonenumber DESC NULLS LAST) = 1),
+phone AS (
+  SELECT * FROM phonenumber WHERE irecipientid <> 0 QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY irecipientid ORDER BY iphoneid, sphone DESC NULLS LAST) = 1),
+survey AS (
+  SELECT * FROM surveydata WHERE irecipientid <> 0 QUALIFY ROW_NUMBER() OVER (
+    PARTITION BY irecipientid ORDER BY isurveydataid DESC, sphonenumber DESC NULLS LAST) = 1)
+SELECT CAST(recipient_id AS VARCHAR) AS individual_id,
+  COALESCE(sphone, sphonenumber, shomephonenumber, smobilephonenumber, semployeephonenumber) AS primary_complete_phone_number,
+  primary_complete_phone_number AS mobile_complete_phone_number
+FROM (SELECT DISTINCT recipient_id FROM recipients)
+LEFT JOIN phone p ON p.irecipientid = recipient_id
+LEFT JOIN survey s ON s.irecipientid = recipient_id
+LEFT JOIN account a ON a.irecipientid = recipient_id
+"""

@@ -59,6 +59,18 @@ def item_hierarchy_flatten(spark: SparkSession, feed_dir: str) -> DataFrame:
     return flatten_merch_hierarchy(read_feed(spark, feed_dir, "merchhierarchy"))
 
 
+def backfill_subclass(sku: DataFrame, saledetail: DataFrame, pointsdetail: DataFrame) -> DataFrame:
+    """Item master rows with ``subclass``: the master's, else the smallest non-NULL one of the
+    SKU's sale lines, else of its points lines."""
+    return backfill_from_feeds(
+        sku,
+        "item_number",
+        [(saledetail, "item_number_sku", "subclass_of_article"), (pointsdetail, "item_number_sku", "merch_hierarchy_sub_class")],
+        "subclass",
+        first="sub_class_of_merch_hierarchy",
+    )
+
+
 def backfill_item_subclass(
     sku: DataFrame, saledetail: DataFrame, pointsdetail: DataFrame, salon_lines: DataFrame
 ) -> DataFrame:
@@ -69,13 +81,7 @@ def backfill_item_subclass(
     smallest non-NULL salon service name whose service id written as text equals the item.
     Matching is exact text; identical result rows collapse.
     """
-    with_subclass = backfill_from_feeds(
-        sku,
-        "item_number",
-        [(saledetail, "item_number_sku", "subclass_of_article"), (pointsdetail, "item_number_sku", "merch_hierarchy_sub_class")],
-        "subclass",
-        first="sub_class_of_merch_hierarchy",
-    )
+    with_subclass = backfill_subclass(sku, saledetail, pointsdetail)
     services = salon_lines.select(F.col("service_id").cast("string").alias("service"), "service_name")
     with_description = backfill_from_feeds(
         with_subclass, "item_number", [(services, "service", "service_name")], "item_description",
@@ -223,6 +229,28 @@ def hierarchy_integrity_check(spark: SparkSession, feed_dir: str) -> DataFrame:
     return check_hierarchy(read_feed(spark, feed_dir, "merchhierarchy"))
 
 
+def newest_items(sku: DataFrame) -> DataFrame:
+    """The newest item master row of every item."""
+    return latest_per_key(sku, ["item_number"], [clean_timestamp("last_modified"), "last_modified"])
+
+
+def subclass_paths(merchhierarchy: DataFrame) -> DataFrame:
+    """One tree path per subclass: the smallest."""
+    paths = flatten_merch_hierarchy(merchhierarchy).where(F.col("subclass_id").isNotNull())
+    return first_per_key(paths, ["subclass_id"], TREE_COLUMNS)
+
+
+def item_divisions(
+    sku: DataFrame, saledetail: DataFrame, pointsdetail: DataFrame, merchhierarchy: DataFrame
+) -> DataFrame:
+    """Every item's division (``item_id``, ``division_id``, ``division_name``), as the item dimension has it."""
+    items = backfill_subclass(newest_items(sku), saledetail, pointsdetail)
+    paths = subclass_paths(merchhierarchy)
+    return items.join(paths, items["subclass"] == paths["subclass_id"], "left").select(
+        F.col("item_number").alias("item_id"), "division_id", "division_name"
+    )
+
+
 def stage_item_dimension(
     sku: DataFrame,
     saledetail: DataFrame,
@@ -242,16 +270,9 @@ def stage_item_dimension(
     the current tree come from the same subclass in ``prior``, and the newest ``'color'`` attribute is attached.
     The salon category is the preferred category of the item's salon service.
     """
-    newest = latest_per_key(
-        sku, ["item_number"], [clean_timestamp("last_modified"), "last_modified"]
-    )
+    newest = newest_items(sku)
     items = backfill_item_subclass(newest, saledetail, pointsdetail, salon_lines)
-    paths = first_per_key(
-        flatten_merch_hierarchy(merchhierarchy).where(F.col("subclass_id").isNotNull()),
-        ["subclass_id"],
-        TREE_COLUMNS,
-    )
-    placed = place_items_in_tree(items, paths)
+    placed = place_items_in_tree(items, subclass_paths(merchhierarchy))
     if prior is not None:
         placed = fallback_to_prior(
             placed, prior.select("subclass_id", *TREE_COLUMNS), "subclass_id", TREE_COLUMNS

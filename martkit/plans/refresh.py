@@ -31,7 +31,6 @@ from martkit.functions import clean_date, date_key, null_if_invalid_id
 from martkit.functions import valid_numeric_id
 from martkit.operators.audit import key_coverage
 from martkit.operators.keys import assign_surrogate_keys, lookup_valid_only
-from martkit.operators.merge import soft_delete
 from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales
 from martkit.plans.marts import (
     CREDIT_CARD_ACCOUNT_DIMENSION,
@@ -62,6 +61,7 @@ from martkit.sources import (
 )
 from martkit.session import checkpoint_dir
 from martkit.sources.feeds import feed_path, path_exists
+from martkit.sources.tables import table_path
 
 
 def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame) -> DataFrame:
@@ -190,9 +190,7 @@ def refresh_star_schema(
         # Members who left the list are flagged whether or not the batch brings them again.
         finish=lambda mart: mart
         if current_member_ids is None
-        else soft_delete(
-            mart, current_member_ids.select(F.col("recipient_id").cast("string").alias("individual_id")), "individual_id"
-        ),
+        else individuals.flag_absent_members(mart, current_member_ids),
     )
     if calendar_feeds is None and all(
         path_exists(spark, feed_path(feed_dir, n)) for n in ("dw_date", "holiday_calendar", "fiscalweek")
@@ -201,6 +199,8 @@ def refresh_star_schema(
     if calendar_feeds is not None:
         _publish(spark, warehouse, DATE_DIMENSION,
                  lambda base: calendar.stage_date_dimension(*calendar_feeds), suffix)
+    if card_account_feed is None and path_exists(spark, feed_path(feed_dir, "creditcardcustomer")):
+        card_account_feed = feed("creditcardcustomer")
     if card_account_feed is not None:
         _publish(spark, warehouse, CREDIT_CARD_ACCOUNT_DIMENSION,
                  lambda base: card_accounts.stage_credit_card_account_dimension(card_account_feed), suffix)
@@ -235,8 +235,8 @@ def refresh_star_schema(
         suffix,
     )
     _publish(spark, warehouse, SALON_TICKETS,
-             lambda base: dimensions.stage_salon_sales_header_fact(feed("salonsaledetail")).withColumn(
-                 "salon_transaction_date_key", date_key(F.to_date("salon_transaction_date"))), suffix)
+             lambda base: dimensions.stage_salon_tickets(
+                 dimensions.resolve_salon_keys(dimensions.salon_tickets(feed("salonsaledetail")), members)), suffix)
 
     # 4. Orphan logs.
     append_table(
@@ -254,20 +254,35 @@ def refresh_star_schema(
     return table_counts(spark, warehouse, current_tables(calendar_feeds is not None, card_account_feed is not None))
 
 
-# Fact -> dimension key columns the refresh resolves.
-RESOLVED_FACT_KEYS = {
-    SALES_RETURN_FACT.name: ["individual_key", "transaction_date_key"],
-    POINTS_HEADER_FACT.name: ["individual_key", "transaction_date_key"],
-    POINTS_DETAIL_FACT.name: ["points_header_key", "offering_item_key"],
-    CREDIT_CARD_POINTS_HEADER_FACT.name: ["individual_key"],
-}
+# (fact, key column, table the key points to, that table's key) of every key the refresh resolves.
+RESOLVED_FACT_KEYS = [
+    (SALES_RETURN_FACT.name, "individual_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
+    (SALES_RETURN_FACT.name, "transaction_date_key", DATE_DIMENSION.name, "date_key"),
+    (SALES_RETURN_FACT.name, "order_date_key", DATE_DIMENSION.name, "date_key"),
+    (POINTS_HEADER_FACT.name, "individual_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
+    (POINTS_HEADER_FACT.name, "transaction_date_key", DATE_DIMENSION.name, "date_key"),
+    (POINTS_DETAIL_FACT.name, "points_header_key", POINTS_HEADER_FACT.name, "points_header_key"),
+    (POINTS_DETAIL_FACT.name, "offering_item_key", ITEM_DIMENSION.name, "item_key"),
+    (CREDIT_CARD_POINTS_HEADER_FACT.name, "individual_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
+    (SALON_SALES_HEADER_FACT.name, "salon_persona_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
+    (SALON_SALES_HEADER_FACT.name, "salon_transaction_date_key", DATE_DIMENSION.name, "date_key"),
+]
 
 
 def fact_key_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Per fact and resolved key column: rows resolved, on the unknown member, and missing."""
+    """Per fact and resolved key column: rows whose key is in its dimension, and the others.
+
+    Keys of a dimension that was never loaded count as having none.
+    """
+    def dimension(name: str, key: str) -> DataFrame | None:
+        return read_table(spark, warehouse, name).select(key) if path_exists(spark, table_path(warehouse, name)) else None
+
     return reduce(
         DataFrame.unionByName,
-        [key_coverage(read_table(spark, warehouse, fact), fact, cols) for fact, cols in RESOLVED_FACT_KEYS.items()],
+        [
+            key_coverage(read_table(spark, warehouse, fact), fact, column, F.col(column), dimension(name, key))
+            for fact, column, name, key in RESOLVED_FACT_KEYS
+        ],
     )
 
 

@@ -99,9 +99,33 @@ FEED_SCHEMAS: dict[str, StructType] = {
     ),
     "name_gender_scores": _schema("first_name string, association_score double"),
     "demographics": _schema("individual_id bigint, gender_code_person_1_dsc string"),
-    "creditcardcustomer_phones": _schema(
-        "irecipientid bigint, tslastmodified timestamp, shomephonenumber string, "
-        "smobilephonenumber string, semployeephonenumber string"
+    "creditcardcustomer": _schema(
+        "biaccountnumber bigint, irecipientid bigint, shomephonenumber string, "
+        "smobilephonenumber string, semployeephonenumber string, sacceptancereferralcode string, "
+        "saccountindicator01 string, saccountindicator02 string, saccountindicator03 string, "
+        "sactivationflag string, sactiveinactiveindicator string, "
+        "scampaignactiveinactiveindicator string, sapplicationnumber string, sclerknumber string, "
+        "scredittermnumbercardtype string, sdonotdirectmail string, sdonotsellname string, "
+        "sdonotstatementinsert string, sdonottelemarket string, "
+        "semailmarketingconsentindicator string, sestatementindicator string, sfirstname string, "
+        "sforeignmapcode string, sindicator string, slast4digitsofaccountnumber string, "
+        "slastname string, smgnid string, smiddleinitial string, "
+        "smobilepushconsentindicator string, spersonid string, spromotabilityindicator string, "
+        "srecourseindicator string, sreturnmailindicator string, slanguageindicator string, "
+        "ssmsmarketingconsentindicator string, ssmsserviceconsentindicator string, "
+        "sspamindicator string, sstatementsubscriptionindicator string, ssurtitle string, "
+        "iapplicationsourcecode bigint, icredittermnumber bigint, icurrentotb bigint, "
+        "icyclenumber bigint, bidivisionnumber bigint, ilogo bigint, imarketingpromoflag bigint, "
+        "inewaccountclerknumber bigint, inumberofcardsissued bigint, biprescreenid bigint, "
+        "ipreviouscredittermnumber bigint, ipreviousaccountnumber bigint, "
+        "itransferredfromaccountnumber bigint, damountoflastpayment double, "
+        "damountoflastpurchase double, dbalanceallplans double, dcreditlimit double, "
+        "dytdpurchaseamount double, tsbirth timestamp, tsaddresschange timestamp, "
+        "tscardexpire timestamp, tscardissue timestamp, tsclosed timestamp, "
+        "tscobrandexpiration timestamp, tscycleupdate timestamp, tsemailchange timestamp, "
+        "tsemailopt timestamp, tsestatementchange timestamp, tslastpayment timestamp, "
+        "tslastpurchase timestamp, tslastreturn timestamp, tslogochange timestamp, "
+        "tsopen timestamp, tscreated timestamp, tslastmodified timestamp"
     ),
     "recipients_del": _schema("recipient_id bigint"),
     "salonservice": _schema("service_id bigint, salon_service_id bigint, category string"),

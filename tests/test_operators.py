@@ -280,11 +280,10 @@ def test_phone_survivorship_moves_to_the_next_source_not_older_rows(spark):
         # Made-up phone numbers for the test.
         phones=_frame(spark, "phonenumber", [(1, 1, None), (2, 1, "111"), (5, 2, "555"), (6, 2, "666")]),
         surveys=_frame(spark, "surveydata", [(1, 1, None, "222", "s"), (1, 3, None, None, "s"), (2, 3, None, "333", "s")]),
-        card_accounts=_frame(
-            spark,
-            "creditcardcustomer_phones",
+        card_accounts=spark.createDataFrame(
             [(3, dt.datetime(2024, 1, 1), "h-old", None, None), (4, dt.datetime(2024, 1, 2), None, None, "e4"),
              (4, dt.datetime(2024, 1, 1), "h4-old", None, None)],
+            "irecipientid bigint, tslastmodified timestamp, shomephonenumber string, smobilephonenumber string, semployeephonenumber string",
         ),
     )
     got = {r.recipient_id: r.primary_complete_phone_number for r in survive_phones(base, "recipient_id", sources).collect()}
@@ -363,9 +362,10 @@ def test_collapse_stage_keeps_newest_row_per_key_and_every_null_key_row(spark):
 def test_key_coverage_counts_resolved_unknown_and_missing(spark):
     from martkit.operators.audit import key_coverage
 
-    fact = spark.createDataFrame([(5, 1), (0, 2), (None, 0), (7, None)], "a bigint, b bigint")
-    got = {r.key_column: (r.rows, r.resolved_rows, r.unknown_rows, r.missing_rows) for r in key_coverage(fact, "f", ["a", "b"]).collect()}
-    assert got == {"a": (4, 2, 1, 1), "b": (4, 2, 1, 1)}
+    fact = spark.createDataFrame([(5,), (5,), (0,), (None,), (7,)], "a bigint")
+    keys = spark.createDataFrame([(5,), (5,), (0,), (6,)], "k bigint")
+    assert key_coverage(fact, "f", "a", F.col("a"), keys).collect() == [("f", "a", 5, 2, 3, 0)]
+    assert key_coverage(fact, "f", "a", F.col("a"), None).collect() == [("f", "a", 5, 0, 0, 5)]
 
 
 def test_fallback_to_prior_fills_only_gaps_and_never_multiplies(spark):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from martkit.plans import audits, dimensions, individuals, items, points, sales
+from martkit.plans import audits, dimensions, individuals, items, points, reports, sales
 from martkit.streaming import jobs as streams
 from tests.oracle import assert_same_rows, duck
 
@@ -65,6 +65,17 @@ CASES = [
     ),
     ("duplicate_key_audit", audits.duplicate_key_audit, audits.DUPLICATE_KEY_AUDIT_SQL),
     ("feed_date_quality_report", audits.feed_date_quality_report, audits.FEED_DATE_QUALITY_REPORT_SQL),
+    (
+        "recipient_phone_survivorship",
+        individuals.recipient_phone_survivorship,
+        individuals.RECIPIENT_PHONE_SURVIVORSHIP_SQL,
+    ),
+    (
+        "fiscal_division_sales_report",
+        reports.fiscal_division_sales_report,
+        reports.FISCAL_DIVISION_SALES_REPORT_SQL,
+    ),
+    ("member_activity_summary", reports.member_activity_summary, reports.MEMBER_ACTIVITY_SUMMARY_SQL),
     ("points_header_stream_latest", streams.points_header_stream_latest, streams.POINTS_HEADER_STREAM_LATEST_SQL),
     ("consent_stream_latest", streams.consent_stream_latest, individuals.LATEST_CONSENT_PER_TYPE_SQL),
     ("recipient_orphan_stream", streams.recipient_orphan_stream, streams.RECIPIENT_ORPHAN_STREAM_SQL),

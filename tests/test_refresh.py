@@ -84,11 +84,11 @@ def test_refresh_resolves_fact_keys_against_loaded_dimensions(spark, sf_small, s
     assert {r[0] for r in lines.select("offering_item_key").distinct().collect()} <= item_keys
     cards = read_table(spark, scratch_dir, "credit_card_points_header_fact")
     assert cards.where(F.col("individual_key").isNull()).count() == 0
-    coverage = {(r.fact, r.key_column): r for r in read_table(spark, scratch_dir, "fact_key_coverage").collect()}
+    coverage = {(r.fact, r.foreign_key): r for r in read_table(spark, scratch_dir, "fact_key_coverage").collect()}
     sales_rows = read_table(spark, scratch_dir, "sales_return_fact").count()
     cov = coverage[("sales_return_fact", "individual_key")]
-    assert cov.rows == sales_rows == cov.resolved_rows + cov.unknown_rows + cov.missing_rows
-    assert cov.missing_rows == 0 and cov.resolved_rows > 0
+    assert cov.fact_rows == sales_rows == cov.resolved_rows + cov.unknown_rows
+    assert cov.no_key_rows == 0 and cov.resolved_rows > 0
     members = read_table(spark, scratch_dir, "individual_dimension")
     emails = read_table(spark, scratch_dir, "email_address_dimension")
     assert members.where(F.col("primary_email_touchpoint_key").isNotNull()).count() > 0
