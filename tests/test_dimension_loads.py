@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
-from martkit.plans import individuals, items
+from martkit.plans import card_accounts, individuals, items
 from martkit.plans.marts import INDIVIDUAL_DIMENSION, ITEM_DIMENSION
 
 
@@ -25,3 +27,12 @@ def test_individual_dimension_has_one_row_per_member(spark, sf_mid):
     assert dim.count() == dim.select("individual_id").distinct().count() == members.select("recipient_id").distinct().count()
     assert dim.where(F.col("deleted_flag").isNull()).count() == 0
     assert dim.where(F.col("final_gender").isNull() & F.col("gender").isNotNull()).count() == 0
+
+
+def test_card_accounts_keep_their_newest_version_and_get_keys(spark, sf_mid):
+    accounts = spark.read.parquet(os.path.join(sf_mid, "creditcardcustomer.parquet")).toPandas()
+    newest = accounts.groupby("biaccountnumber")["tslastmodified"].max()
+    dimension = card_accounts.credit_card_account_dimension_load(spark, sf_mid).toPandas().set_index("account_number")
+    assert sorted(dimension.index) == sorted(newest.index)
+    assert (dimension["last_modified"].dropna().sort_index() == newest.dropna().dt.tz_localize(None).sort_index()).all()
+    assert dimension.sort_index()["credit_card_account_key"].tolist() == list(range(1, len(newest) + 1))
