@@ -56,25 +56,31 @@ def orphan_counts(
 def duplicate_key_profile(df: DataFrame, keys: Sequence[str], feed: str) -> DataFrame:
     """One report row on how a feed's business keys repeat.
 
-    Identical rows are counted first (grouping on every column, NULLs equal), then per key:
-    a key with two or more rows is *identical* when all its rows are one distinct row and
-    *conflicting* otherwise.  NULL-key rows are only counted.
+    A key with two or more rows is *identical* when all its rows are equal (NULLs equal too) and
+    *conflicting* otherwise.  NULL-key rows are only counted.  Rows are compared by two 64-bit
+    hashes, of which the smallest and greatest per key suffice, so only keys and hashes are
+    shuffled.
     """
     keys = list(keys)
     key_null = F.lit(False)
     for k in keys:
         key_null = key_null | F.col(k).isNull()
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    per_key = per_row.groupBy(*keys).agg(
-        F.sum("__n").alias("__rows"), F.count(F.lit(1)).alias("__distinct")
+    whole_row = [*df.columns, *[F.col(c).isNull() for c in df.columns]]  # hashes skip NULL values
+    hashed = df.select(
+        *keys, F.xxhash64(*whole_row).alias("__h1"), F.xxhash64(F.lit(1), *whole_row, F.lit(2)).alias("__h2")
     )
+    per_key = hashed.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[agg(h).alias(f"{h}_{name}") for h in ("__h1", "__h2") for name, agg in (("min", F.min), ("max", F.max))],
+    )
+    identical = (F.col("__h1_min") == F.col("__h1_max")) & (F.col("__h2_min") == F.col("__h2_max"))
     repeated = ~key_null & (F.col("__rows") >= 2)
     report = per_key.agg(
         F.sum("__rows").alias("rows_total"),
         F.sum(F.when(key_null, F.col("__rows")).otherwise(0)).alias("null_key_rows"),
         F.sum(F.when(~key_null, 1).otherwise(0)).alias("keys"),
-        F.sum(F.when(repeated & (F.col("__distinct") == 1), 1).otherwise(0)).alias("repeated_identical"),
-        F.sum(F.when(repeated & (F.col("__distinct") > 1), 1).otherwise(0)).alias("repeated_conflicting"),
+        F.sum(F.when(repeated & identical, 1).otherwise(0)).alias("repeated_identical"),
+        F.sum(F.when(repeated & ~identical, 1).otherwise(0)).alias("repeated_conflicting"),
     )
     return report.select(
         F.lit(feed).alias("feed"),
