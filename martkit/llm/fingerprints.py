@@ -3,7 +3,9 @@
 A modular prefix array of a text gives the hash of any span in constant time, so the longest
 common extension of two texts is found by binary search.  A fingerprint keeps such hashes at
 regular places from the start and from the end; comparing two fingerprints then searches for the
-longest common beginning and end of their texts.
+longest common beginning and end of their texts.  It also keeps a sample of the hashes of all short
+spans, chosen by the hashes themselves, so that texts which differ at both ends still show what
+they share in between.
 """
 
 from __future__ import annotations
@@ -19,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.storage import long_texts
+from martkit.llm.words import mix
 
 #: Two primes below 2**31 and a base for each; products stay within 64 bits.
 MODULI = np.array([2147483647, 2147483629], dtype=np.uint64)
 BASES = (1_000_003, 998_244_353)
 #: A fingerprint keeps more than half of this many hashes from each side.
 MARKS = 32
+#: Length of the short spans, and how many of their hashes a fingerprint keeps.
+SPAN = 16
+SPANS = 64
 
 _POWERS: list[list[np.ndarray]] = []
 
@@ -79,13 +85,23 @@ class PrefixHashes:
             low, high = (middle, high) if equal else (low, middle - 1)
         return low
 
+    def sample(self) -> np.ndarray:
+        """The smallest hashes of all spans of ``SPAN`` code points; a span that comes again has another hash."""
+        starts = np.arange(max(0, len(self) - SPAN + 1))
+        hashes = np.sort(self.spans(starts, starts + SPAN).astype(np.uint32)).astype(np.uint64)
+        first = np.concatenate([[True], hashes[1:] != hashes[:-1]])[: len(hashes)]
+        earlier = starts - np.maximum.accumulate(np.where(first, starts, 0))
+        mixed = mix(hashes + (earlier.astype(np.uint64) << np.uint64(32))) >> np.uint64(32)
+        return np.sort(np.partition(mixed, SPANS)[:SPANS] if len(mixed) > SPANS else mixed)
+
     def fingerprint(self) -> str:
-        """Length, hash of the whole, and hashes of beginnings and of ends at multiples of a power of two."""
+        """Length, hash of the whole, hashes of beginnings and of ends at multiples of a power of two, and the sample."""
         n = len(self)
         marks = np.arange(1, n // _step(n) + 1) * _step(n)
         starts, ends = self.spans(0 * marks, marks), self.spans(n - marks, n + 0 * marks)
         whole = [int(self.spans(np.array(0), np.array(n), m)) for m in (0, 1)]
-        return f"{n}:{whole[0]:08x}{whole[1]:08x}:{''.join(f'{x:08x}' for x in [*starts.tolist(), *ends.tolist()])}"
+        sides, sample = ("".join(f"{x:08x}" for x in part) for part in ([*starts.tolist(), *ends.tolist()], self.sample().tolist()))
+        return f"{n}:{whole[0]:08x}{whole[1]:08x}:{sides}:{sample}"
 
 
 def _step(length: int) -> int:
@@ -93,10 +109,14 @@ def _step(length: int) -> int:
 
 
 def likeness(a: str, b: str) -> float:
-    """How much of the longer text lies in the common beginning and end that two fingerprints show, 0 to 1."""
+    """How much of the longer text the other shares, 0 to 1.
+
+    It is the larger of two figures: the common beginning and end that the fingerprints show, and
+    the short spans that both texts have wherever they stand, as estimated from the samples.
+    """
     if a == b:
         return 1.0
-    (n, _, x), (m, _, y) = a.split(":"), b.split(":")
+    (n, _, x, s), (m, _, y, t) = a.split(":"), b.split(":")
     n, m = int(n), int(m)
     step = max(_step(n), _step(m))
     total = 0
@@ -108,7 +128,18 @@ def likeness(a: str, b: str) -> float:
             i, j = (middle * step // _step(k) * 8 for k in (n, m))
             low, high = (middle, high) if first[i - 8 : i] == second[j - 8 : j] else (low, middle - 1)
         total += low * step
-    return min(total, min(n, m)) / max(n, m)
+    return max(min(total, min(n, m)) / max(n, m), _shared_spans(n, m, s, t))
+
+
+def _shared_spans(n: int, m: int, s: str, t: str) -> float:
+    """Share of the longer text's short spans that the other has too, from the samples of both."""
+    if min(n, m) < SPAN:
+        return 0.0
+    one, other = ({x[i : i + 8] for i in range(0, len(x), 8)} for x in (s, t))
+    smallest = sorted(one | other)[:SPANS]
+    alike = sum(x in one and x in other for x in smallest) / len(smallest)
+    n, m = n - SPAN + 1, m - SPAN + 1
+    return min(alike / (1 + alike) * (n + m), n, m) / max(n, m)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

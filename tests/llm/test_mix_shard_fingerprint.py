@@ -109,6 +109,15 @@ def test_likeness_follows_the_shared_text():
     assert likeness(own, PrefixHashes.of("").fingerprint()) == 0
 
 
+def test_likeness_sees_text_shared_between_edits_at_both_ends():
+    text = "".join(random.Random(7).choices("abcdefgh ", k=5000))
+    for whole in (text, "the same line again\n" * 250):
+        edited = "X" + whole[1:-1] + "Y"
+        assert likeness(*(PrefixHashes.of(t).fingerprint() for t in (whole, edited))) > 0.9
+    moved = PrefixHashes.of(text[2500:] + text[:2500]).fingerprint()
+    assert likeness(PrefixHashes.of(text).fingerprint(), moved) > 0.9
+
+
 def test_edited_texts_use_the_next_document(spark):
     rng = random.Random(6)
     rows = [(3 * i, "".join(rng.choices("ab é\n", k=rng.choice([0, 1, 5, 40, 900])))) for i in range(90)] + [(271, None)]
