@@ -3,11 +3,13 @@
 Pages of one host are merged into a tree of layout branches.  A branch whose content hardly
 changes from page to page (low entropy) is part of the site's furniture.  What a branch is
 marked up as counts too: menus, footers and adverts start with a handicap, articles with a
-bonus.  Branches of low importance are cut from every page, and the rest is its text.
+bonus.  A class name is a weaker sign the more of the page's text it covers, as layouts are often
+named after the sidebar beside the text.  Branches of low importance are cut from every page, and the rest is its text.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 from collections import Counter
@@ -86,35 +88,70 @@ def blocks_of(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
     yield from block()
 
 
-def leaning(branch: tuple[str, ...]) -> int:
-    """-1 for a branch marked up as page furniture, 1 for main content, else 0.
+@functools.lru_cache(1 << 16)
+def _marks(name: str) -> tuple[str, bool, bool]:
+    """An element's tag, and whether its tag, class, id or role names furniture and main content."""
+    words = set(re.split(r"[.\-_]", name))
+    return name.split(".")[0], bool(words & FURNITURE), bool(words & CONTENT)
 
-    Furniture inside an article counts as furniture.  A header does too, unless it heads an article.
+
+def leanings(lengths: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], float]:
+    """From -1 for page furniture to 1 for main content: what the markup says of each branch of a page.
+
+    ``lengths`` is the length of text per branch.  Furniture tags count in full, also inside an
+    article; so does a header, unless it heads an article.  Furniture named by class, id or role
+    (and a form, which may wrap a whole page) counts less the more of the page's text it holds
+    beyond what articles elsewhere hold.  Such names say nothing on html, body and elements that
+    are or hold an article; but where the page has other articles too, these get no bonus.
     """
-    lean = 0
-    for name in branch:
-        words = set(re.split(r"[.\-_]", name))
-        if words & FURNITURE or (name.split(".")[0] == "header" and lean < 1):
-            return -1
-        if words & CONTENT:
-            lean = 1
-    return lean
+    # Per element: its text, its text in articles anywhere, and in articles that it is or holds.
+    text, marked, held = Counter(), Counter(), Counter()
+    for branch, n in lengths.items():
+        articles = [i for i, name in enumerate(branch) if _marks(name)[0] in CONTENT]
+        for i in range(len(branch) + 1):
+            text[branch[:i]] += n
+            if articles:
+                marked[branch[:i]] += n
+                held[branch[:i]] += n * (i <= articles[-1] + 1)
+
+    def lean(branch: tuple[str, ...]) -> float:
+        found, most, against = 0, 1, 0.0
+        start = max((i + 1 for i, name in enumerate(branch) if _marks(name)[0] in ("html", "body")), default=0)
+        for i in range(start, len(branch)):
+            at = branch[: i + 1]
+            tag, furniture, content = _marks(branch[i])
+            if (tag in FURNITURE and tag != "form") or (tag == "header" and found < 1):
+                return -1.0
+            if furniture:
+                elsewhere = marked[()] - marked[at]
+                if not held[at]:
+                    against = min(against, max(0, text[at] - elsewhere) / text[()] - 1.0)
+                elif elsewhere:
+                    most = 0
+            if tag in CONTENT or (content and not furniture):
+                found = 1
+        return against or float(min(found, most))
+
+    return {branch: lean(branch) for branch in lengths}
 
 
 def _branch_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each branch of each host has which content, added up per batch."""
+    """How often each branch of each host has which content, and its leanings, added up per batch."""
     for batch in batches:
-        seen: Counter = Counter()
+        seen, leaning = Counter(), Counter()
         for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             contents: dict[tuple[str, ...], list[str]] = {}
             for branch, text in blocks_of(page or ""):
                 contents.setdefault(branch, []).append(text)
-            seen.update((host, "/".join(b), leaning(b), hash_text("\n".join(t))) for b, t in contents.items())
+            for branch, lean in leanings({b: sum(map(len, t)) for b, t in contents.items()}).items():
+                key = host, "/".join(branch), hash_text("\n".join(contents[branch]))
+                seen[key] += 1
+                leaning[key] += lean
         if seen:
-            columns = [*zip(*seen, strict=True), tuple(seen.values())]
+            columns = [*zip(*seen, strict=True), tuple(seen.values()), tuple(float(leaning[key]) for key in seen)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()), strict=True)],
-                names=["host", "branch", "leaning", "content", "n"],
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                names=["host", "branch", "content", "n", "leaning"],
             )
 
 
@@ -133,15 +170,17 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """The importance of every branch of every host: (host, branch, importance).
 
     It is the entropy of the branch's contents over the pages that have it, from 0 (always the
-    same) to 1 (never twice the same; also for a single page), plus the branch's leaning.
+    same) to 1 (never twice the same; also for a single page), plus the branch's mean leaning.
     """
     contents = long_texts(pages).select(host_of("url").alias("host"), "html").mapInArrow(
-        _branch_contents, "host string, branch string, leaning int, content long, n long"
+        _branch_contents, "host string, branch string, content long, n long, leaning double"
+    )
+    counts = contents.groupBy("host", "branch", "content").agg(F.sum("n").alias("n"), F.sum("leaning").alias("leaning"))
+    sums = counts.groupBy("host", "branch").agg(
+        F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), F.sum("leaning").alias("leaning")
     )
-    counts = contents.groupBy("host", "branch", "leaning", "content").agg(F.sum("n").alias("n"))
-    sums = counts.groupBy("host", "branch", "leaning").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"))
     entropy = F.when(F.col("pages") == 1, 1.0).otherwise(1 - F.col("s") / (F.col("pages") * F.log("pages")))
-    return sums.select("host", "branch", (entropy + F.col("leaning")).alias("importance"))
+    return sums.select("host", "branch", (entropy + F.col("leaning") / F.col("pages")).alias("importance"))
 
 
 def extract_text(pages: DataFrame, least_importance: float = 0.3) -> DataFrame:

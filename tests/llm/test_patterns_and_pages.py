@@ -67,6 +67,19 @@ def test_repeated_branches_and_furniture_are_cut(spark):
     assert got[3] == "Title 3\nBody & more of 3 next\nLast bold"
 
 
+def test_layouts_named_after_their_sidebar_keep_their_text(spark):
+    side = "<div class=sidebar>Links {0}</div>"
+    layouts = {
+        "body": "<body class='right-sidebar'><div><p>Story {0} is told here</div>" + side,
+        "plain": "<body><div class='content with-sidebar'><p>Story {0} is told here" + side + "</div>",
+        "article": "<body><div class='content with-sidebar'><article><p>Story {0} is told here</article></div>" + side,
+        "form": "<body><form id=page><div><p>Story {0} is told here</div>" + side + "</form>",
+    }
+    pages = [(i, f"http://{host}/{i}", page.format(i)) for host, page in layouts.items() for i in range(5)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(got) == 20 and {(r["page_id"], r["text"]) for r in got} == {(i, f"Story {i} is told here") for i in range(5)}
+
+
 def test_pages_with_odd_content(spark):
     rows = [
         (1, None, None),
