@@ -136,21 +136,24 @@ def leanings(lengths: dict[tuple[str, ...], int]) -> dict[tuple[str, ...], float
 
 
 def _branch_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each branch of each host has which content, and its leanings, added up per batch."""
+    """How often each branch of each host has which content, and its leanings, added up per batch.
+
+    Each of a page's copies counts as its part of one page.
+    """
     for batch in batches:
         seen, leaning = Counter(), Counter()
-        for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+        for host, page, copies in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             contents: dict[tuple[str, ...], list[str]] = {}
             for branch, text in blocks_of(page or ""):
                 contents.setdefault(branch, []).append(text)
             for branch, lean in leanings({b: sum(map(len, t)) for b, t in contents.items()}).items():
                 key = host, "/".join(branch), hash_text("\n".join(contents[branch]))
-                seen[key] += 1
-                leaning[key] += lean
+                seen[key] += 1 / copies
+                leaning[key] += lean / copies
         if seen:
-            columns = [*zip(*seen, strict=True), tuple(seen.values()), tuple(float(leaning[key]) for key in seen)]
+            columns = [*zip(*seen, strict=True), tuple(seen.values()), tuple(leaning[key] for key in seen)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.float64()), strict=True)],
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.float64(), pa.float64()), strict=True)],
                 names=["host", "branch", "content", "n", "leaning"],
             )
 
@@ -171,11 +174,15 @@ def style_tree(pages: DataFrame) -> DataFrame:
 
     It is the entropy of the branch's contents over the pages that have it, from 0 (always the
     same) to 1 (never twice the same; also for a single page), plus the branch's mean leaning.
+    Copies of a whole page on one host count as one page, as they say nothing about its parts.
     """
-    contents = long_texts(pages).select(host_of("url").alias("host"), "html").mapInArrow(
-        _branch_contents, "host string, branch string, content long, n long, leaning double"
+    keyed = long_texts(pages).select(host_of("url").alias("host"), "html").withColumn("page", F.xxhash64("host", "html"))
+    copies = keyed.groupBy("page").agg(F.count("*").alias("copies")).where("copies > 1")
+    counted = keyed.join(materialize(copies, "page-copies"), "page", "left")
+    contents = counted.select("host", "html", F.coalesce("copies", F.lit(1)).alias("copies")).mapInArrow(
+        _branch_contents, "host string, branch string, content long, n double, leaning double"
     )
-    counts = contents.groupBy("host", "branch", "content").agg(F.sum("n").alias("n"), F.sum("leaning").alias("leaning"))
+    counts = contents.groupBy("host", "branch", "content").agg(F.round(F.sum("n")).alias("n"), F.sum("leaning").alias("leaning"))
     sums = counts.groupBy("host", "branch").agg(
         F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("s"), F.sum("leaning").alias("leaning")
     )

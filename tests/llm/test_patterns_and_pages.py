@@ -80,6 +80,16 @@ def test_layouts_named_after_their_sidebar_keep_their_text(spark):
     assert len(got) == 20 and {(r["page_id"], r["text"]) for r in got} == {(i, f"Story {i} is told here") for i in range(5)}
 
 
+def test_copies_of_a_page_do_not_make_its_text_furniture(spark):
+    def page(i):
+        return f"<body><ul class=menu><li>Home</ul><div><p>Story {i} is told here</div>"
+
+    pages = [(i, "http://pair.example/", page(0)) for i in range(2)]
+    pages += [(i, "http://many.example/", page(max(0, i - 30))) for i in range(33)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)).collect()
+    assert len(got) == 35 and all(r["text"] == f"Story {max(0, r['page_id'] - 30)} is told here" for r in got)
+
+
 def test_pages_with_odd_content(spark):
     rows = [
         (1, None, None),
