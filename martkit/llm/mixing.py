@@ -91,20 +91,14 @@ def mix_plan(docs: DataFrame, size: Column, weight=cycling_weight, seed: int = 0
 def mixed_documents(docs: DataFrame, weight=cycling_weight, seed: int = 0, most_repeats: int = 3) -> DataFrame:
     """The mix itself: each document as often as the plan takes it, in the columns of ``docs``.
 
-    The one document per source that the budget cuts short ends after its last paid word, and
-    its ``n_chars``, if there is such a column, says so.  Other columns are carried along,
-    whatever their names.
+    Texts stay whole: the one document per source that the budget would cut short is taken or
+    left, whichever comes nearer to the budget.  Other columns are carried along, whatever their names.
     """
     rows = docs.select("doc_id", "source", F.struct("*").alias("doc"))
     plan = mix_plan(rows, word_count("doc.text"), weight, seed, most_repeats)
-    times = (F.col("copies") + F.sign("head")).cast("int")
-    taken = plan.where(times > 0).select("doc", "copies", "head", F.explode(F.sequence(F.lit(1), times)).alias("copy"))
-    words = F.regexp_extract_all("doc.text", F.lit(f"[{SPACE}]*{WORD}"), F.lit(0))
-    start = F.array_join(F.slice(words, 1, F.col("head").cast("int")), "")
-    short = F.col("doc").withField("text", start)
-    if "n_chars" in docs.columns:
-        short = short.withField("n_chars", F.length(start).cast(docs.schema["n_chars"].dataType))
-    return taken.select(F.when(F.col("copy") > F.col("copies"), short).otherwise(F.col("doc")).alias("doc")).select("doc.*")
+    one_more = (F.col("head") > 0) & (2 * F.col("head") >= F.col("size"))
+    times = (F.col("copies") + one_more.cast("int")).cast("int")
+    return plan.where(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times))).select("doc.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,13 @@ def test_mix_meets_each_target_exactly(spark):
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
     words = mixed.groupBy("source").agg(F.sum(word_count("text")).alias("n"))
-    assert {r["source"]: r["n"] for r in words.collect()} == {r["source"]: r["taken"] for r in sums}
+    # The document at the cut is taken whole if at least half of it is paid for, else left.
+    whole = F.col("copies") * F.col("size") + F.when(2 * F.col("head") >= F.col("size"), F.sign("head") * F.col("size")).otherwise(0)
+    want = {r["source"]: r["n"] for r in plan.groupBy("source").agg(F.sum(whole).alias("n")).collect()}
+    assert {r["source"]: r["n"] for r in words.collect()} == want
+    cuts = {r["source"]: r["size"] for r in plan.where("head > 0").collect()}
+    assert cuts and all(2 * abs(want[r["source"]] - r["taken"]) <= cuts.get(r["source"], 0) for r in sums)
+    assert mixed.join(docs, ["doc_id", "text"], "left_anti").count() == 0
     assert mixed.where("n_chars != length(text) or size != 'kept'").count() == 0
 
 
