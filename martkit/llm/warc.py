@@ -1,4 +1,4 @@
-"""Writing and reading web archives (WARC 1.1) with splittable reads.
+"""Writing web archives (WARC 1.1) and reading them (1.0 and 1.1) with splittable reads.
 
 A reader may start in the middle of an archive, where the record mark can also be part of a
 page.  So every mark is only a candidate.  Each candidate names the place where its record would
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from martkit.llm.storage import materialize
 from martkit.session import work_dir
 
-MARK = "WARC/1.1\r\n"
+MARK, VERSION = "WARC/1.", "1\r\n"
 GAP = "\r\n\r\n"
 
 
@@ -32,8 +32,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
 
     Of pages with equal content the one with the largest id is a full response; the others are
     revisit records that refer to it and carry no content.  Pages under ``least_revisit`` bytes
-    are always responses.  NULL content counts as empty, and a NULL url is left out.  ``date`` is
-    the time of the crawl.  Files hold whole records and no more than 20,000 of them.
+    are always responses, and so are pages without an id.  Rows that repeat an id are records of
+    their own.  NULL content counts as empty, and a NULL url is left out.  ``date`` is the time
+    of the crawl.  Files hold whole records and no more than 20,000 of them.
     """
     content = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", content.alias("html")).withColumn("digest", base32_sha1("html"))
@@ -55,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     )
     block = F.when(revisit, http).otherwise(F.concat(http, "html"))
     record = F.concat(
-        F.lit(MARK),
+        F.lit(MARK + VERSION),
         header("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header("WARC-Record-ID", record_id("page_id")),
         header("WARC-Target-URI", F.regexp_replace("url", r"\s+", "%20")),
@@ -86,12 +87,18 @@ def _reachable(file: pd.DataFrame) -> pd.DataFrame:
     return file[reached[:-1]]
 
 
+def _block_size(head: Column) -> Column:
+    """The length that a record's head states, NULL where it is no head."""
+    return F.regexp_extract(head, r"^[01]\r\n(?:[^\r]*\r\n)*?(?i:Content-Length): *(\d+)", 1).try_cast("long")
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Reads the records of all archive files under ``path``, split over tasks at any place.
 
     Returns page_id (text), url, record_type, refers_to (text), payload_digest as written,
     payload_bytes (of the full content) and ``payload`` (NULL for revisits).  Marks inside a
     page start no record; such pages come back whole.  A damaged file is read up to the damage.
+    Records of pages without an id have a NULL page_id.
     """
     pieces = spark.read.option("lineSep", MARK).text(path).select(
         "value",
@@ -101,7 +108,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     length = F.octet_length("value").cast("long")
     head = F.substring_index("value", GAP, 1)
-    size = F.regexp_extract(head, r"(?:^|\r\n)Content-Length: (\d+)", 1).try_cast("long")
+    size = _block_size(head)
     facts = pieces.select("file", "split", "row", length.alias("length"), (F.octet_length(head) + size + 8).alias("needs"))
     facts = materialize(facts, "record-candidates")
 
@@ -119,10 +126,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     records = candidates.groupBy("file").applyInPandas(_reachable, candidates.schema)
     records = materialize(records.where("needs is not null"), "records")
 
-    whole = pieces.join(records.where("length >= needs").select("file", "split", "row"), ["file", "split", "row"], "left_semi")
+    # Nearly every piece is one whole record, so the few others are taken out and contents stay in place.
+    place = ["file", "split", "row"]
+    others = materialize(facts.join(records.where("length >= needs"), place, "left_anti").select(place), "other-pieces")
+    whole = pieces.join(others, place, "left_anti")
     cut = records.where("length < needs").select("file", F.col("at").alias("start"), "successor")
     inside = placed.join(cut, "file").where("at >= start and at < successor").select("file", "split", "row", "start", "at")
-    parts = pieces.join(inside, ["file", "split", "row"]).groupBy("file", "start")
+    parts = pieces.join(inside, place).groupBy("file", "start")
     joined = F.sort_array(F.collect_list(F.struct("at", "value")))["value"]
     mended = parts.agg(F.array_join(joined, MARK).alias("value")).select("value")
     return _parsed(whole.select("value").union(mended))
@@ -135,17 +145,18 @@ def _parsed(records: DataFrame) -> DataFrame:
         return F.nullif(F.regexp_extract("head", rf"(?:^|\r\n){name}: ({value})", 1), F.lit(""))
 
     found = records.select(head.alias("head"), rest.alias("bytes"))
-    found = found.withColumn("block", F.expr("substring(bytes, octet_length(head) + 5, octet_length(bytes) - octet_length(head) - 8)"))
+    block = F.substring("bytes", F.octet_length("head") + 5, _block_size(F.col("head")).cast("int"))
+    found = found.withColumn("block", block)
     http = F.substring_index(F.col("block").cast("string"), GAP, 1)
     found = found.withColumn("http", http).withColumn("type", field("WARC-Type"))
     page = r"(?:<urn:page:)?([^>\r]*)"
     return found.select(
-        F.regexp_extract("head", rf"WARC-Record-ID: {page}", 1).alias("page_id"),
+        F.nullif(F.regexp_extract("head", rf"WARC-Record-ID: {page}", 1), F.lit("")).alias("page_id"),
         field("WARC-Target-URI").alias("url"),
         F.col("type").alias("record_type"),
         F.nullif(F.regexp_extract("head", rf"WARC-Refers-To: {page}", 1), F.lit("")).alias("refers_to"),
         F.regexp_extract("head", r"WARC-Payload-Digest: sha1:(\w+)", 1).alias("payload_digest"),
-        F.regexp_extract("http", r"Content-Length: (\d+)", 1).cast("long").alias("payload_bytes"),
+        F.regexp_extract("http", r"(?i:Content-Length): *(\d+)", 1).try_cast("long").alias("payload_bytes"),
         F.when(F.col("type") != "revisit", F.expr("substring(block, octet_length(http) + 5)")).alias("payload"),
     )
 

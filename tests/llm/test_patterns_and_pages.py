@@ -128,6 +128,22 @@ def test_archives_come_back_whole(spark, scratch_dir):
         assert record["payload"] == (None if page in revisits else data)
 
 
+def test_pages_without_an_id_are_responses(spark, scratch_dir):
+    rows = [(None, "u", "same"), (4, "u", "same"), (None, None, None), (3, "u", "same")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch_dir + "/no-ids")
+    found = [(r["page_id"], r["record_type"], r["refers_to"]) for r in read_archives(spark, scratch_dir + "/no-ids").collect()]
+    assert sorted(found, key=str) == [("3", "revisit", "4"), ("4", "response", None), (None, "response", None), (None, "response", None)]
+
+
+def test_reads_archives_of_the_older_version(spark, scratch_dir):
+    # Made-up records as other writers lay them out.
+    http = "HTTP/1.1 200 OK\r\ncontent-length: 4\r\n\r\nbody"
+    record = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a/\r\nContent-Length: {len(http)}\r\n\r\n{http}\r\n\r\n"
+    spark.createDataFrame([(record * 3,)], "value string").coalesce(1).write.option("lineSep", "\n").text(scratch_dir + "/older")
+    found = read_archives(spark, scratch_dir + "/older").collect()
+    assert [(r["url"], r["payload_bytes"], bytes(r["payload"])) for r in found] == [("http://a/", 4, b"body")] * 3
+
+
 def test_archive_of_no_pages(spark, scratch_dir):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir + "/none")
     assert read_archives(spark, scratch_dir + "/none").count() == 0
