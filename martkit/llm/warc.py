@@ -132,6 +132,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     whole = pieces.join(others, place, "left_anti")
     cut = records.where("length < needs").select("file", F.col("at").alias("start"), "successor")
     inside = placed.join(cut, "file").where("at >= start and at < successor").select("file", "split", "row", "start", "at")
+    inside = materialize(inside, "parts-of-cut-records")
     parts = pieces.join(inside, place).groupBy("file", "start")
     joined = F.sort_array(F.collect_list(F.struct("at", "value")))["value"]
     mended = parts.agg(F.array_join(joined, MARK).alias("value")).select("value")
