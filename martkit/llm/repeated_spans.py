@@ -203,7 +203,8 @@ def repeated_strings(docs: DataFrame, width: int = 400) -> DataFrame:
     owner = f"doc_id {kind}, mark bigint"
     found = long_texts(docs).mapInArrow(_anchor_rows(width), f"{owner}, {PLACE}, anchor bigint, around bigint")
     found = materialize(found, "anchors")
-    twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first: Spark splits a hot anchor only where both sides of a join are plain tables.
+    twice = materialize(found.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
     found = materialize(found.join(twice, "anchor", "left_semi"), "repeated-anchors")
 
     place = F.struct("doc_id", "mark", "start", "windows", "lead")
