@@ -5,6 +5,9 @@ each term knows its largest weight in each block (block-max).  Common terms, whi
 add only little to any item, do not open a block; a block whose bound from the other terms stays
 below what is needed is skipped, and only the rest is scored in full.  Items that reach the
 threshold are verified word by word: both the question part and the answer part must be there.
+
+Items of like length share an index and its length of passages.  So a passage is never much
+longer than the item it is held against, whatever other items there are.
 """
 
 from __future__ import annotations
@@ -50,15 +53,25 @@ class ItemIndex:
     stride: int
 
 
-def build_item_index(ids: list, texts: list[str | None], common_share: float = 0.4) -> ItemIndex:
-    """Indexes items; terms count as common from the commonest on, up to ``common_share`` of any item's score."""
+def build_item_indexes(ids: list, texts: list[str | None], common_share: float = 0.4) -> list[ItemIndex]:
+    """Indexes the items that have words, one index for those of up to 16 words, up to 32, and so on."""
     hashes, first = word_hashes(pc.utf8_lower(pa.array(texts, pa.string())), PUNCTUATION)
-    kept = [i for i in range(len(ids)) if first[i + 1] > first[i]]
-    words = [hashes[first[i] : first[i + 1]] for i in kept]
-    terms, frequency = np.unique(np.concatenate([np.unique(w) for w in words] or [hashes]), return_counts=True)
-    idf = np.log(1 + (len(kept) - frequency + 0.5) / (frequency + 0.5))
-    mean = sum(map(len, words)) / max(len(words), 1)
-    weights, load = [], np.zeros(len(kept))
+    bands: dict[int, list[int]] = {}
+    for i, size in enumerate(np.diff(first).tolist()):
+        if size:
+            bands.setdefault(max(16, 1 << (size - 1).bit_length()), []).append(i)
+    return [
+        _build_index([ids[i] for i in kept], [hashes[first[i] : first[i + 1]] for i in kept], common_share, stride)
+        for stride, kept in sorted(bands.items())
+    ]
+
+
+def _build_index(ids: list, words: list[np.ndarray], common_share: float, stride: int) -> ItemIndex:
+    """Terms count as common from the commonest on, up to ``common_share`` of any item's score."""
+    terms, frequency = np.unique(np.concatenate([np.unique(w) for w in words]), return_counts=True)
+    idf = np.log(1 + (len(words) - frequency + 0.5) / (frequency + 0.5))
+    mean = sum(map(len, words)) / len(words)
+    weights, load = [], np.zeros(len(words))
     for w in words:
         own, counts = np.unique(w, return_counts=True)
         place = np.searchsorted(terms, own)
@@ -86,11 +99,11 @@ def build_item_index(ids: list, texts: list[str | None], common_share: float = 0
         blocks += best
         largest += best.values()
     by_block = []
-    for b in range(0, len(kept), BLOCK):
+    for b in range(0, len(words), BLOCK):
         rows = [(t, i, x) for i, item in enumerate(weights[b : b + BLOCK]) for t, x in item.items()]
         by_block.append(tuple(np.array(column) for column in zip(*rows, strict=True)))
     return ItemIndex(
-        [ids[i] for i in kept],
+        ids,
         words,
         terms,
         by_block,
@@ -99,7 +112,7 @@ def build_item_index(ids: list, texts: list[str | None], common_share: float = 0
         np.array(blocks, np.int64),
         np.array(largest),
         float(load.max(initial=0.0)),
-        max([16, *map(len, words)]),
+        stride,
     )
 
 
@@ -129,15 +142,20 @@ def _open_blocks(cell: np.ndarray, terms: np.ndarray, cells: int, index: ItemInd
         yield from zip((passages + low).tolist(), found.tolist(), strict=True)
 
 
-def find_items(texts: pa.Array, index: ItemIndex, threshold: float, answer_share: float) -> Iterator[tuple]:
-    """(text number, item number, score, question overlap, answer overlap) of every verified item.
+def find_items(texts: pa.Array, indexes: list[ItemIndex], threshold: float, answer_share: float) -> Iterator[tuple]:
+    """(text number, item id, score, question overlap, answer overlap) of every verified item."""
+    hashes, first = word_hashes(pc.utf8_lower(texts), PUNCTUATION)
+    if len(hashes):
+        for index in indexes:
+            yield from _find(hashes, first, index, threshold, answer_share)
+
 
-    Passages are two strides long and start every stride, a stride being the longest item, so
-    every occurrence of an item lies whole in a passage.
+def _find(hashes: np.ndarray, first: np.ndarray, index: ItemIndex, threshold: float, answer_share: float) -> Iterator[tuple]:
+    """Searches the words of all texts for the items of one index.
+
+    Passages are two strides long and start every stride, a stride being no shorter than any
+    item, so every occurrence of an item lies whole in a passage.
     """
-    hashes, first = word_hashes(pc.utf8_lower(texts), PUNCTUATION)
-    if not len(hashes) or not index.ids:
-        return
     place = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
     place = np.where(index.terms[place] == hashes, place, -1)
     at = np.flatnonzero(place >= 0)
@@ -165,16 +183,16 @@ def find_items(texts: pa.Array, index: ItemIndex, threshold: float, answer_share
             if min(overlaps) >= threshold:
                 found[t, i] = (score, *overlaps)
     for (t, i), values in sorted(found.items()):
-        yield t, i, *values
+        yield t, index.ids[i], *values
 
 
-def item_indexes(benchmark: DataFrame, most_items: int = 10_000) -> Iterator[ItemIndex]:
-    """The index of ``benchmark`` (item_id, text), in parts of about ``most_items`` items at most."""
+def item_indexes(benchmark: DataFrame, most_items: int = 10_000) -> Iterator[list[ItemIndex]]:
+    """The indexes of ``benchmark`` (item_id, text), in parts of about ``most_items`` items at most."""
     parts = -(-benchmark.count() // most_items)
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).select("item_id", "text")
         rows = sorted(rows.collect(), key=lambda r: (r["item_id"] is None, r["item_id"], r["text"] or ""))
-        yield build_item_index([r["item_id"] for r in rows], [r["text"] for r in rows])
+        yield build_item_indexes([r["item_id"] for r in rows], [r["text"] for r in rows])
 
 
 def contaminated_documents(
@@ -197,21 +215,20 @@ def contaminated_documents(
         "question_overlap double, answer_overlap double"
     )
     result = docs.sparkSession.createDataFrame([], schema)
-    for index in item_indexes(benchmark):
-        result = result.union(long_texts(docs).select("doc_id", "text").mapInArrow(_search(index, threshold, answer_share), schema))
+    for indexes in item_indexes(benchmark):
+        result = result.union(long_texts(docs).select("doc_id", "text").mapInArrow(_search(indexes, threshold, answer_share), schema))
     return result
 
 
-def _search(index: ItemIndex, threshold: float, answer_share: float):
+def _search(indexes: list[ItemIndex], threshold: float, answer_share: float):
     def search(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                rows = list(find_items(part.column(1), index, threshold, answer_share))
+                rows = list(find_items(part.column(1), indexes, threshold, answer_share))
                 if rows:
                     texts, items, *values = zip(*rows, strict=True)
-                    ids = pa.array([index.ids[i] for i in items])
-                    columns = [part.column(0).take(pa.array(texts)), ids, *map(pa.array, values)]
+                    columns = [part.column(0).take(pa.array(texts)), pa.array(items), *map(pa.array, values)]
                     yield pa.RecordBatch.from_arrays(
                         columns, names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
                     )
@@ -222,13 +239,13 @@ def _search(index: ItemIndex, threshold: float, answer_share: float):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, answer_share: float = 0.3) -> DataFrame:
     """``docs`` without the documents in which an item is found; same rules, all columns kept."""
     place = docs.columns.index("text")
-    for index in item_indexes(benchmark):
+    for indexes in item_indexes(benchmark):
 
-        def keep(batches: Iterator[pa.RecordBatch], index=index):
+        def keep(batches: Iterator[pa.RecordBatch], indexes=indexes):
             for batch in batches:
                 clean = np.ones(batch.num_rows, dtype=bool)
                 for at in range(0, batch.num_rows, ROWS):
-                    for t, *_ in find_items(batch.column(place).slice(at, ROWS), index, threshold, answer_share):
+                    for t, *_ in find_items(batch.column(place).slice(at, ROWS), indexes, threshold, answer_share):
                         clean[at + t] = False
                 yield batch.filter(pa.array(clean))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from martkit.llm.decontamination import build_item_index, contaminated_documents, drop_contaminated, find_items
+from martkit.llm.decontamination import build_item_indexes, contaminated_documents, drop_contaminated, find_items
 from martkit.llm.language import document_languages, fit_languages, identify_language
 from martkit.llm.toxicity import build_index, document_toxicity, score_toxicity
 
@@ -88,9 +90,9 @@ def _made_up_benchmark(seed):
 
 def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     items, docs, planted = _made_up_benchmark(8)
-    index = build_item_index(*map(list, zip(*items, strict=True)))
+    indexes = build_item_indexes(*map(list, zip(*items, strict=True)))
     texts = pa.array([t for _, t in docs])
-    assert {(t, index.ids[i]) for t, i, *_ in find_items(texts, index, 0.6, 0.3)} == planted
+    assert {(t, i) for t, i, *_ in find_items(texts, indexes, 0.6, 0.3)} == planted
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in contaminated_documents(table, benchmark).collect()} == planted
@@ -98,6 +100,58 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     assert left == {d for d, _ in docs} - {d for d, _ in planted}
 
 
+def test_a_long_item_changes_no_match_of_short_ones():
+    rng = random.Random(9)
+
+    def text(n):
+        return " ".join(f"w{rng.randrange(400)}" for _ in range(n))
+
+    items, texts = [text(rng.randint(6, 12)) for _ in range(30)], pa.array([text(12_000), text(3000) + " "])
+    without = build_item_indexes(list(range(30)), items)
+    assert list(find_items(texts, without, 0.6, 0.3)) == []
+    among = build_item_indexes(list(range(31)), [*items, text(6000)])
+    assert [found for found in find_items(texts, among, 0.6, 0.3) if found[1] < 30] == []
+
+
+def test_search_equals_scoring_every_passage():
+    items, docs, _ = _made_up_benchmark(10)
+    rng = random.Random(10)
+    texts = [text for _, text in docs[:40]]
+    for _ in range(60):  # parts of items, so that scores lie on both sides of the threshold
+        words = rng.choice(items)[1].split(" ")
+        part = rng.sample(words, rng.randint(len(words) // 2, len(words))) if rng.random() < 0.3 else words[rng.randint(0, len(words) // 3) :]
+        texts.append(" ".join([*texts[rng.randrange(40)].split(" ")[: rng.randrange(80)], *part]))
+
+    def pairs(words):
+        return set(zip(words[:-1], words[1:], strict=True)) if len(words) > 1 else set(words)
+
+    def share(part, passage):
+        own = list(zip(part[:-1], part[1:], strict=True)) if len(part) > 1 else part
+        return sum(p in (pairs(passage) if len(part) > 1 else set(passage)) for p in own) / len(own)
+
+    expected = set()
+    for stride in (16, 32, 64):
+        band = {i: text.split(" ") for i, text in items if max(16, 1 << (len(text.split(" ")) - 1).bit_length()) == stride}
+        frequency = Counter(w for words in band.values() for w in set(words))
+        mean = sum(map(len, band.values())) / max(len(band), 1)
+        for i, words in band.items():
+            weights = {
+                w: math.log(1 + (len(band) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(words) / mean))
+                for w, n in Counter(words).items()
+            }
+            cut = max(1, round(len(words) * 0.7))
+            for t, text in enumerate(texts):
+                text = text.lower().split(" ")
+                for at in range(-stride, len(text), stride):
+                    passage = text[max(0, at) : at + 2 * stride]
+                    score = sum(x for w, x in weights.items() if w in set(passage)) / sum(weights.values())
+                    if score >= 0.6 and all(not p or share(p, passage) >= 0.6 for p in (words[:cut], words[cut:])):
+                        expected.add((t, i))
+    indexes = build_item_indexes(*map(list, zip(*items, strict=True)))
+    assert {(t, i) for t, i, *_ in find_items(pa.array(texts), indexes, 0.6, 0.3)} == expected
+    assert len(expected) > 30
+
+
 def test_benchmark_search_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (None, "one two three", "a")], "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, None), (2, ""), (None, "one two three"), (3, "ONE two three!")], "item_id long, text string")
