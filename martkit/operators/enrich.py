@@ -27,16 +27,17 @@ class Branch:
     where: Column | None = None
 
 
-def orphan_keys(branches: Sequence[Branch], dim: DataFrame, dim_key: str, out: str, run_ts=None) -> DataFrame:
+def orphan_keys(branches: Sequence[Branch], dim: DataFrame, dim_key: str, out: str, run_ts=None, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ids used by any branch but missing from ``dim[dim_key]``, compared as text,
-    each stamped with the run's load time.  A NULL id is one candidate and is an orphan."""
+    each stamped with the run's load time.  A NULL id is one candidate and is an orphan.
+    With ``by``, columns that all branches have, ids are distinct per value of these."""
     candidates = None
     for b in branches:
         rows = b.df if b.where is None else b.df.where(b.where)
-        part = rows.select(F.col(b.column).cast("string").alias(out))
+        part = rows.select(*by, F.col(b.column).cast("string").alias(out))
         candidates = part if candidates is None else candidates.unionByName(part)
     known = dim.select(F.col(dim_key).cast("string").alias(out))
-    return anti_join(candidates.distinct(), known, [out]).select(out, load_timestamp(run_ts).alias("load_date"))
+    return anti_join(candidates.distinct(), known, [out]).select(*by, out, load_timestamp(run_ts).alias("load_date"))
 
 
 def pivot_latest(

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.skew import spread_lookup
+
 OrderItem = str | Column
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
@@ -100,15 +102,16 @@ def add_dense_rank(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
 def lookup_valid_only(
     df: DataFrame, lookup: DataFrame, cond: Column, left_key: str, right_key: str
 ) -> DataFrame:
-    """Left-joins ``lookup`` only to the rows where ``cond`` holds; the other rows get NULL
-    lookup columns without taking part in the join.
+    """Left-joins ``lookup``, one row per key, only to the rows where ``cond`` holds; the other
+    rows get NULL lookup columns without taking part in the join.
 
     Placeholder ids (guest 0, NULL) can be a large share of a fact.  Joined, they would all
-    hash to one reducer; routed around the join they never shuffle at all.
+    hash to one reducer; routed around the join they never shuffle at all.  Real ids that hold
+    many rows can be split (:mod:`martkit.operators.skew`).
     """
     valid = df.where(F.coalesce(cond, F.lit(False)))
     other = df.where(~F.coalesce(cond, F.lit(False)))
-    joined = valid.join(lookup, valid[left_key] == lookup[right_key], "left")
+    joined = spread_lookup(valid, lookup, left_key, right_key)
     missing = other.select(
         *[F.col(c) for c in df.columns],
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in lookup.schema.fields],
@@ -130,5 +133,5 @@ def resolve_key(
     per id first, so the lookup never multiplies fact rows."""
     lookup = dim.groupBy(F.col(dim_col).alias("__id")).agg(F.min(key_col).alias("__key"))
     joined = lookup_valid_only(fact, lookup, F.col(fact_col).isNotNull(), fact_col, "__id").drop("__id")
-    key = F.col("__key") if default is None else F.coalesce(F.col("__key"), F.lit(default))
-    return joined.withColumn(out, key.cast("long")).drop("__key")
+    key = F.col("__key") if default is None else F.coalesce(F.col("__key"), F.lit(default)).cast("long")
+    return joined.withColumn(out, key).drop("__key")

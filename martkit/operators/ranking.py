@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.skew import spread_lookup
+
 OrderItem = str | Column
 
 
@@ -70,8 +72,8 @@ def preferred_value(
     """Gives every row the ``value`` of its key's first row under ``order`` (greatest first),
     keeping all rows.  NULL keys form one group.
 
-    The winner per key is computed as a map-side-combined aggregate and joined back with a
-    null-safe key, so a hot key never becomes one oversized window partition.
+    The winner per key is computed as a map-side-combined aggregate and looked up again, where
+    the rows of a hot key can be split, so no key becomes one oversized partition.
     """
     fields = [
         (F.col(o) if isinstance(o, str) else o).alias(f"__order_{i}") for i, o in enumerate(order)
@@ -82,4 +84,4 @@ def preferred_value(
         .agg(F.max(F.struct(*fields)).alias("__win"))
         .select("__pkey", F.col("__win.__value").alias(out))
     )
-    return df.join(winners, df[key].eqNullSafe(winners["__pkey"]), "left").drop("__pkey")
+    return spread_lookup(df, winners, key, "__pkey", null_safe=True).drop("__pkey")

@@ -10,6 +10,8 @@ row per map task, not a fan-out.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,16 +198,18 @@ def item_orphans(
     productmeta: DataFrame,
     sku: DataFrame,
     run_ts=None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Item ids used by the sale, points, salon or attribute feeds but missing from the item
-    master (exact text), NULL included as one candidate, stamped with the run's time."""
+    master (exact text), NULL included as one candidate, stamped with the run's time; per
+    value of the columns ``by``, if any."""
     branches = [
         Branch(saledetail, "item_number_sku"),
         Branch(pointsdetail, "item_number_sku"),
         Branch(productmeta, "ssku"),
         Branch(salon_lines, "service_id"),
     ]
-    return orphan_keys(branches, sku, "item_number", "item_id", run_ts)
+    return orphan_keys(branches, sku, "item_number", "item_id", run_ts, by)
 
 
 def item_orphan_log(spark: SparkSession, feed_dir: str) -> DataFrame:

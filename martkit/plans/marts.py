@@ -42,7 +42,7 @@ SALES_RETURN_FACT = MartSpec(
         "extended_discount_amount double, sales_detail_key bigint, sku_number string, "
         "transaction_number bigint, register_id bigint, order_date date, order_date_key bigint, "
         "creditcard_discount double, employee_discount double, member_flag bigint, "
-        "order_num string, gift_card_flag bigint"
+        "order_num string, gift_card_flag bigint, offering_item_key bigint"
     ),
     ("transaction_id", "item_key"),
     None,
@@ -242,6 +242,18 @@ INDIVIDUAL_DIMENSION = MartSpec(
     "upsert",
 )
 
+STORE_DIMENSION = MartSpec(
+    "store_dimension", _s("store_key bigint, store_id string, store_nk string"), ("store_id",), "store_key", "upsert"
+)
+
+SUBCLASS_DIMENSION = MartSpec(
+    "subclass_dimension",
+    _s("subclass_key bigint, subclass_id string, subclass_name string"),
+    ("subclass_id",),
+    "subclass_key",
+    "upsert",
+)
+
 ITEM_ORPHAN_LOG = _s("item_id string, load_date timestamp")
 RECIPIENT_ORPHAN_LOG = _s("recipient_id string, load_date timestamp")
 
@@ -260,6 +272,8 @@ MARTS: dict[str, MartSpec] = {
         SALON_SALES_HEADER_FACT,
         ITEM_DIMENSION,
         INDIVIDUAL_DIMENSION,
+        STORE_DIMENSION,
+        SUBCLASS_DIMENSION,
     )
 }
 

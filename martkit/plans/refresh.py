@@ -3,14 +3,15 @@
 1. Feed audits (referential integrity, duplicate keys, date quality) are written as tables.
 2. Dimensions load (each upserted batch holds one row per business key, the newest): offers, e-mail addresses, item attributes, items (the previous item
    dimension is the prior for tree fallbacks), members (e-mail touchpoint keys from the
-   fresh e-mail dimension, deletion flags from the current member list), and, when their
-   feeds are given, dates and store-card accounts.  New rows get surrogate keys from each
-   dimension's current maximum.
+   fresh e-mail dimension, deletion flags from the current member list), subclasses, stores
+   (inferred from the facts that name them) and, when their feeds are given, dates and
+   store-card accounts.  New rows get surrogate keys from a stored highest key per table.
 3. Facts load and resolve the keys of the dimensions and facts loaded before them: sales
-   lines take member, date and member-flag keys and set aside a quarantine of problem lines;
-   points headers take member and date keys, store-card points member keys, and points
-   lines header and item keys.
-4. Orphan logs: the item log is appended to, the member log is replaced.
+   lines take item, subclass, store, member, date and member-flag keys and set aside a
+   quarantine of problem lines; points headers take member and date keys, store-card points
+   member and store keys, salon tickets member, date and store keys, and points lines header
+   and item keys.
+4. Orphan logs: the item log keeps one entry per run and item, the member log is replaced.
 5. A key coverage audit counts, per fact key, rows resolved, on the unknown member, missing.
 
 Every mart rewrite goes through :func:`martkit.sources.publish_with_backup` with the run's
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from martkit.functions import clean_date, date_key, null_if_invalid_id
 from martkit.functions import valid_numeric_id
 from martkit.operators.audit import key_coverage
-from martkit.operators.keys import assign_surrogate_keys, lookup_valid_only
-from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales
+from martkit.operators.keys import lookup_valid_only, resolve_key
+from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales, stores
 from martkit.plans.marts import (
     CREDIT_CARD_ACCOUNT_DIMENSION,
     CREDIT_CARD_POINTS_HEADER_FACT,
@@ -45,13 +46,15 @@ from martkit.plans.marts import (
     POINTS_HEADER_FACT,
     SALES_RETURN_FACT,
     SALON_SALES_HEADER_FACT,
+    STORE_DIMENSION,
+    SUBCLASS_DIMENSION,
     MartSpec,
     collapse_stage,
     merge_into,
     null_key,
 )
 from martkit.sources import (
-    append_table,
+    log_run,
     new_run_suffix,
     publish_with_backup,
     read_feed,
@@ -61,21 +64,19 @@ from martkit.sources import (
 )
 from martkit.session import checkpoint_dir
 from martkit.sources.feeds import feed_path, path_exists
+from martkit.sources.key_register import number_new_rows
 from martkit.sources.tables import table_path
 
 
-def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame) -> DataFrame:
-    """Numbers the merged mart's new rows from the backed-up mart's largest key.
-
-    Every existing key survives a merge, so the backup's maximum (one pruned column) is the
-    current maximum.  The merged mart is checkpointed once, so numbering and writing read it
-    instead of recomputing the merge.
-    """
+def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame, warehouse: str, suffix: str) -> DataFrame:
+    """Numbers the merged mart's new rows, and only these, from the table's stored highest key."""
     if spec.surrogate is None:
         return merged
-    top = base.agg(F.max(spec.surrogate).alias("m")).collect()[0]["m"]
-    merged = merged.checkpoint(eager=True)
-    return assign_surrogate_keys(merged, spec.surrogate, list(spec.keys), current_max=top)
+
+    def largest() -> int | None:
+        return base.agg(F.max(spec.surrogate)).first()[0]
+
+    return number_new_rows(merged, warehouse, spec.name, spec.surrogate, list(spec.keys), suffix, largest)[0]
 
 
 # Two stores can share a ticket number, so the refresh tells salon tickets apart by store too.
@@ -104,25 +105,23 @@ def _publish(
     spec: MartSpec,
     stage_for,
     suffix,
-    costly: bool = False,
     finish: Callable[[DataFrame], DataFrame] = lambda mart: mart,
 ) -> DataFrame:
     """Publishes one mart: merge the staged batch into the backed-up mart, finish and key it.
 
     A mart that does not exist yet is backed up as an empty table of its declared schema.
-    A merge reads its staged batch twice (matched rows and the anti-join), so a ``costly``
-    stage - many joins over large feeds - is kept for the publish instead of computed twice;
-    lost cached blocks are recomputed from the same deterministic plan.
+    A merge reads its staged batch several times (matched rows, the anti-join, new rows to
+    number), so the batch is kept for the publish; lost cached blocks are recomputed from the
+    same deterministic plan.
     """
     checkpoint_dir(spark)
     kept: list[DataFrame] = []
 
     def build(base: DataFrame) -> DataFrame:
-        stage = collapse_stage(spec, stage_for(base))
-        if costly:
-            stage = stage.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.append(stage)
-        return _with_keys(spec, base, finish(merge_into(spec, _without_restaged(spec, base, stage), stage)))
+        stage = collapse_stage(spec, stage_for(base)).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(stage)
+        merged = finish(merge_into(spec, _without_restaged(spec, base, stage), stage))
+        return _with_keys(spec, base, merged, warehouse, suffix)
 
     try:
         return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
@@ -174,7 +173,6 @@ def refresh_star_schema(
             service_categories=read_optional_feed(spark, feed_dir, "salon_service_category_dimension"),
         ),
         suffix,
-        costly=True,
     )
     if current_member_ids is None and path_exists(spark, feed_path(feed_dir, "recipients_del")):
         current_member_ids = feed("recipients_del")
@@ -186,7 +184,6 @@ def refresh_star_schema(
             email_dimension=email_dim, emails=feed("emailaddresses"),
         ),
         suffix,
-        costly=True,
         # Members who left the list are flagged whether or not the batch brings them again.
         finish=lambda mart: mart
         if current_member_ids is None
@@ -205,14 +202,24 @@ def refresh_star_schema(
         _publish(spark, warehouse, CREDIT_CARD_ACCOUNT_DIMENSION,
                  lambda base: card_accounts.stage_credit_card_account_dimension(card_account_feed), suffix)
 
+    subclass_dim = _publish(spark, warehouse, SUBCLASS_DIMENSION,
+                            lambda base: stores.stage_subclass_dimension(feed("merchhierarchy")), suffix)
+    store_dim = _publish(
+        spark, warehouse, STORE_DIMENSION,
+        lambda base: stores.stage_store_dimension(
+            feed("saledetail"), feed("creditcardpointsheader"), feed("salonsaledetail")), suffix)
+
     # 3. Facts, resolving the dimensions loaded above.
     lines = feed("saledetail")
     members = individual_dim.select(
         F.col("individual_id").try_cast("long").alias("recipient_id"), "individual_key"
     )
-    keyed = _resolve_sale_line_keys(lines, members, feed("recipients"))
-    _publish(spark, warehouse, SALES_RETURN_FACT, lambda base: sales.stage_sales_return_fact(keyed).withColumn("order_date_key", date_key("order_date")), suffix,
-             costly=True)
+    items_by_id = stores.item_keys(read_table(spark, warehouse, ITEM_DIMENSION.name), subclass_dim)
+    keyed = stores.resolve_item_store_keys(lines, items_by_id, store_dim)
+    keyed = _resolve_sale_line_keys(keyed, members, feed("recipients"))
+    _publish(
+        spark, warehouse, SALES_RETURN_FACT,
+        lambda base: sales.stage_sales_return_fact(keyed).withColumn("order_date_key", date_key("order_date")), suffix)
     reload_table(sales.quarantine_sale_lines(lines), warehouse, "sale_line_quarantine")
     _publish(
         spark, warehouse, POINTS_HEADER_FACT,
@@ -225,24 +232,29 @@ def refresh_star_schema(
     item_keys = read_table(spark, warehouse, ITEM_DIMENSION.name).select("item_id", "item_key")
     keyed_lines = points.resolve_points_line_keys(feed("pointsdetail"), header_keys, item_keys)
     _publish(spark, warehouse, POINTS_DETAIL_FACT,
-             lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix,
-             costly=True)
+             lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix)
     _publish(
         spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
-        lambda base: points.resolve_member_key(
-            points.stage_credit_card_points_header_fact(feed("creditcardpointsheader")), members
+        lambda base: resolve_key(
+            points.resolve_member_key(
+                points.stage_credit_card_points_header_fact(feed("creditcardpointsheader")), members
+            ).drop("store_key"),
+            store_dim, "store_id", "store_id", "store_key", "store_key",
         ),
         suffix,
     )
     _publish(spark, warehouse, SALON_TICKETS,
-             lambda base: dimensions.stage_salon_tickets(
-                 dimensions.resolve_salon_keys(dimensions.salon_tickets(feed("salonsaledetail")), members)), suffix)
+             lambda base: resolve_key(
+                 dimensions.stage_salon_tickets(
+                     dimensions.resolve_salon_keys(dimensions.salon_tickets(feed("salonsaledetail")), members)
+                 ).drop("salon_store_key"),
+                 store_dim, "salon_store_id", "store_id", "store_key", "salon_store_key"), suffix)
 
     # 4. Orphan logs.
-    append_table(
+    log_run(
         items.item_orphans(feed("saledetail"), feed("pointsdetail"), feed("salonsaledetail"),
                            feed("productmeta"), feed("sku"), run_ts),
-        warehouse, "item_orphan_log",
+        warehouse, "item_orphan_log", suffix,
     )
     reload_table(
         individuals.recipient_orphans(feed("saledetail"), feed("pointsheader"), feed("creditcardpointsheader"),
@@ -257,6 +269,9 @@ def refresh_star_schema(
 # (fact, key column, table the key points to, that table's key) of every key the refresh resolves.
 RESOLVED_FACT_KEYS = [
     (SALES_RETURN_FACT.name, "individual_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
+    (SALES_RETURN_FACT.name, "offering_item_key", ITEM_DIMENSION.name, "item_key"),
+    (SALES_RETURN_FACT.name, "subclass_key", SUBCLASS_DIMENSION.name, "subclass_key"),
+    (SALES_RETURN_FACT.name, "store_key", STORE_DIMENSION.name, "store_key"),
     (SALES_RETURN_FACT.name, "transaction_date_key", DATE_DIMENSION.name, "date_key"),
     (SALES_RETURN_FACT.name, "order_date_key", DATE_DIMENSION.name, "date_key"),
     (POINTS_HEADER_FACT.name, "individual_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
@@ -264,6 +279,8 @@ RESOLVED_FACT_KEYS = [
     (POINTS_DETAIL_FACT.name, "points_header_key", POINTS_HEADER_FACT.name, "points_header_key"),
     (POINTS_DETAIL_FACT.name, "offering_item_key", ITEM_DIMENSION.name, "item_key"),
     (CREDIT_CARD_POINTS_HEADER_FACT.name, "individual_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
+    (CREDIT_CARD_POINTS_HEADER_FACT.name, "store_key", STORE_DIMENSION.name, "store_key"),
+    (SALON_SALES_HEADER_FACT.name, "salon_store_key", STORE_DIMENSION.name, "store_key"),
     (SALON_SALES_HEADER_FACT.name, "salon_persona_key", INDIVIDUAL_DIMENSION.name, "individual_key"),
     (SALON_SALES_HEADER_FACT.name, "salon_transaction_date_key", DATE_DIMENSION.name, "date_key"),
 ]
@@ -318,7 +335,7 @@ def current_tables(with_calendar: bool, with_accounts: bool) -> list[str]:
     names = [
         "referential_integrity_audit", "duplicate_key_audit", "feed_date_quality_report",
         LOYALTY_OFFER_DIMENSION.name, EMAIL_ADDRESS_DIMENSION.name, ITEM_META_DIMENSION.name,
-        ITEM_DIMENSION.name, INDIVIDUAL_DIMENSION.name,
+        ITEM_DIMENSION.name, INDIVIDUAL_DIMENSION.name, SUBCLASS_DIMENSION.name, STORE_DIMENSION.name,
         SALES_RETURN_FACT.name, "sale_line_quarantine", POINTS_HEADER_FACT.name, POINTS_DETAIL_FACT.name,
         CREDIT_CARD_POINTS_HEADER_FACT.name, SALON_SALES_HEADER_FACT.name,
         "item_orphan_log", "recipient_orphan_log", "fact_key_coverage",

@@ -79,11 +79,16 @@ def sales_measures(
 
 
 # Fact columns a refresh may resolve on the sale lines before staging; NULL otherwise.
-RESOLVED_KEY_COLUMNS = ["transaction_date_key", "individual_key", "individual_id", "member_flag"]
+RESOLVED_KEY_COLUMNS = [
+    "transaction_date_key", "individual_key", "individual_id", "member_flag", "offering_item_key", "subclass_key", "store_key",
+]
 
 
 def stage_sales_return_fact(saledetail: DataFrame) -> DataFrame:
-    """Maps sale lines to the 40-column fact.
+    """Maps sale lines to the columns of the fact.
+
+    ``item_key`` is the SKU as a number and only serves to replace rows; the key of the item
+    dimension is ``offering_item_key``.
 
     Keys listed in ``RESOLVED_KEY_COLUMNS`` are taken from the lines when a refresh has
     resolved them there; otherwise they, like the other dimension keys, stay NULL.

@@ -16,9 +16,12 @@ from martkit.sources.tables import (
     conform,
     create_table,
     is_complete,
+    log_run,
+    log_runs,
     new_run_suffix,
     publish_with_backup,
     read_backup,
+    read_log,
     read_table,
     reload_table,
     snapshot_table,
@@ -34,11 +37,14 @@ __all__ = [
     "create_table",
     "feed_path",
     "is_complete",
+    "log_run",
+    "log_runs",
     "new_run_suffix",
     "path_exists",
     "publish_with_backup",
     "read_feed",
     "read_backup",
+    "read_log",
     "read_optional_feed",
     "read_table",
     "reload_table",

@@ -17,6 +17,7 @@ marker, which the Hadoop commit protocol writes only after every task committed.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from collections.abc import Callable
 
@@ -100,6 +101,27 @@ def append_table(df: DataFrame, warehouse: str, table: str) -> str:
     return path
 
 
+def log_run(df: DataFrame, warehouse: str, table: str, run: str) -> None:
+    """Writes what one run adds to a log; repeating the run replaces its own rows and no others.
+
+    ``run`` may have letters, digits, dots, dashes and underscores.
+    """
+    if not re.fullmatch(r"[A-Za-z0-9._-]+", run):
+        raise ValueError(f"run {run!r} cannot name a folder")
+    df.write.mode("overwrite").parquet(f"{table_path(warehouse, table)}/run_id={run}")
+
+
+def log_runs(df: DataFrame, warehouse: str, table: str) -> None:
+    """Like :func:`log_run` for many runs at once, told apart by the column ``run_id``."""
+    writer = df.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(table_path(warehouse, table))
+
+
+def read_log(spark: SparkSession, warehouse: str, table: str, schema: str) -> DataFrame:
+    """All runs of a log whose own columns are ``schema``, with their ``run_id``."""
+    return spark.read.schema(f"{schema}, run_id string").parquet(table_path(warehouse, table))
+
+
 def _committed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first fully committed ``attempt-*`` folder of a backup, if any."""
     jvm = spark.sparkContext._jvm

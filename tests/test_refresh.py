@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from martkit.plans.marts import MARTS
 from martkit.plans.refresh import refresh_star_schema
 from martkit.sources import read_table
+from martkit.sources.key_register import read_key_register
 
 
 def _counts(df):
@@ -36,7 +37,21 @@ def test_two_refreshes_keep_keys_and_treat_logs_as_declared(spark, sf_small, scr
 
     offers = read_table(spark, scratch_dir, "loyalty_offer_dimension")
     assert offers.select("offer_id").distinct().count() == offers.select("loyalty_offer_key").distinct().count()
+    register = {r["table_name"]: r["top"] for r in read_key_register(spark, scratch_dir).groupBy("table_name").agg(F.max("max_key").alias("top")).collect()}
+    for name in keys_before:
+        assert register[name] == read_table(spark, scratch_dir, name).agg(F.max(MARTS[name].surrogate)).first()[0], name
+    runs = read_table(spark, scratch_dir, "item_orphan_log").groupBy("run_id").count().collect()
+    assert {r["run_id"]: r["count"] for r in runs} == dict.fromkeys(("run1", "run2"), first["item_orphan_log"])
+
     sales = read_table(spark, scratch_dir, "sales_return_fact")
+    item_ids = read_table(spark, scratch_dir, "item_dimension").select("item_key", "item_id")
+    joined = sales.join(item_ids, sales["offering_item_key"] == item_ids["item_key"])
+    assert joined.where("item_id != sku_number").count() == 0
+    catalogued = sales.join(item_ids, sales["sku_number"] == item_ids["item_id"], "left_semi").count()
+    assert joined.count() == catalogued > 0
+    store_ids = read_table(spark, scratch_dir, "store_dimension").select("store_key", F.col("store_id").alias("id"))
+    assert sales.where("store_id != ''").count() == sales.join(store_ids, "store_key").where("store_id = id").count()
+    assert sales.where("subclass_key > 0").count() > 0
     assert sales.where(F.col("individual_key").isNull() | F.col("transaction_date_key").isNull()).count() == 0
     assert sales.where(F.col("member_flag").isNull()).count() == 0
     lines = spark.read.parquet(f"{sf_small}/saledetail.parquet")
