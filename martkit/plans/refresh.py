@@ -64,19 +64,29 @@ from martkit.sources import (
 )
 from martkit.session import checkpoint_dir
 from martkit.sources.feeds import feed_path, path_exists
-from martkit.sources.key_register import number_new_rows
+from martkit.sources.key_register import KeyRange, number_new_rows
 from martkit.sources.tables import table_path
 
 
-def _with_keys(spec: MartSpec, base: DataFrame, merged: DataFrame, warehouse: str, suffix: str) -> DataFrame:
-    """Numbers the merged mart's new rows, and only these, from the table's stored highest key."""
-    if spec.surrogate is None:
-        return merged
+def publish_keyed(
+    spark: SparkSession, warehouse: str, spec: MartSpec, build: Callable[[DataFrame], DataFrame], run: str
+) -> tuple[DataFrame, KeyRange]:
+    """Publishes the mart that ``build`` makes of its backup, and gives rows without a key the next keys.
 
-    def largest() -> int | None:
-        return base.agg(F.max(spec.surrogate)).first()[0]
+    Only new rows are numbered, from the table's stored highest key.  Repeating the run leaves
+    the same keys and the same register.  Returns the mart and the keys that the run took.
+    """
+    taken: list[KeyRange] = []
+
+    def keyed(base: DataFrame) -> DataFrame:
+        def largest() -> int | None:
+            return base.agg(F.max(spec.surrogate)).first()[0]
+
+        mart, found = number_new_rows(build(base), warehouse, spec.name, spec.surrogate, list(spec.keys), run, largest)
+        taken.append(found)
+        return mart
 
-    return number_new_rows(merged, warehouse, spec.name, spec.surrogate, list(spec.keys), suffix, largest)[0]
+    return publish_with_backup(spark, warehouse, spec.name, keyed, run, spec.schema), taken[0]
 
 
 # Two stores can share a ticket number, so the refresh tells salon tickets apart by store too.
@@ -120,10 +130,11 @@ def _publish(
     def build(base: DataFrame) -> DataFrame:
         stage = collapse_stage(spec, stage_for(base)).persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(stage)
-        merged = finish(merge_into(spec, _without_restaged(spec, base, stage), stage))
-        return _with_keys(spec, base, merged, warehouse, suffix)
+        return finish(merge_into(spec, _without_restaged(spec, base, stage), stage))
 
     try:
+        if spec.surrogate:
+            return publish_keyed(spark, warehouse, spec, build, suffix)[0]
         return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
     finally:
         for stage in kept:
