@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.guards import one_row_per_key
+
 
 def anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``left`` whose key equals that of no ``right`` row (NULL parts never match)."""
@@ -43,10 +45,19 @@ def upsert(
     stage: DataFrame,
     keys: Sequence[str],
     preserve: Sequence[str],
+    on_duplicate: str = "multiply",
 ) -> DataFrame:
     """Type 1 merge that keeps the mart's ``preserve`` columns (its surrogate key) for
-    matched keys and takes everything else, NULLs included, from the stage."""
+    matched keys and takes everything else, NULLs included, from the stage.
+
+    With ``on_duplicate="raise"`` staged rows of one key must agree: equal rows count once, and
+    rows that differ stop the merge.
+    """
+    if on_duplicate not in ("multiply", "raise"):
+        raise ValueError("on_duplicate must be 'multiply' or 'raise'")
     keys = list(keys)
+    if on_duplicate == "raise":
+        stage = one_row_per_key(stage.drop(*preserve), keys)
     preserve = list(preserve)
     columns = mart.columns
     kept = mart.select(*keys, *[F.col(p).alias(f"__keep_{p}") for p in preserve])

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from martkit.functions import clean_date, date_key, null_if_invalid_id
 from martkit.functions import valid_numeric_id
 from martkit.operators.audit import key_coverage
+from martkit.operators.guards import check_dates, watch_dates
 from martkit.operators.keys import lookup_valid_only, resolve_key
 from martkit.plans import audits, calendar, card_accounts, dimensions, individuals, items, points, sales, stores
 from martkit.plans.marts import (
@@ -116,13 +117,14 @@ def _publish(
     stage_for,
     suffix,
     finish: Callable[[DataFrame], DataFrame] = lambda mart: mart,
+    check: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """Publishes one mart: merge the staged batch into the backed-up mart, finish and key it.
 
     A mart that does not exist yet is backed up as an empty table of its declared schema.
     A merge reads its staged batch several times (matched rows, the anti-join, new rows to
     number), so the batch is kept for the publish; lost cached blocks are recomputed from the
-    same deterministic plan.
+    same deterministic plan.  ``check`` runs once the batch is there and before the mart changes.
     """
     checkpoint_dir(spark)
     kept: list[DataFrame] = []
@@ -130,6 +132,8 @@ def _publish(
     def build(base: DataFrame) -> DataFrame:
         stage = collapse_stage(spec, stage_for(base)).persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(stage)
+        stage.count()
+        check()
         return finish(merge_into(spec, _without_restaged(spec, base, stage), stage))
 
     try:
@@ -150,28 +154,42 @@ def refresh_star_schema(
     calendar_feeds: tuple[DataFrame, DataFrame, DataFrame] | None = None,
     card_account_feed: DataFrame | None = None,
     current_member_ids: DataFrame | None = None,
+    most_lost_dates: float | None = None,
 ) -> DataFrame:
     """Refreshes every warehouse table from the feeds and returns each table's row count.
 
     ``calendar_feeds`` is ``(days, holidays, fiscal_weeks)``; ``card_account_feed`` the
     store-card account feed; ``current_member_ids`` the list whose absentees are flagged
     deleted.  Each defaults to the like-named feed in ``feed_dir`` when it is on file.
+
+    Date texts that are no dates become NULL.  With ``most_lost_dates`` a load of offers, e-mail
+    addresses, points headers or salon tickets stops before it publishes when that happens to
+    more than this share of one column's texts.
     """
     suffix = suffix or new_run_suffix()
 
     def feed(name: str) -> DataFrame:
         return read_feed(spark, feed_dir, name)
 
+    def watched(name: str) -> tuple[DataFrame, Callable[[], object]]:
+        """A feed, and the check of the dates it lost."""
+        if most_lost_dates is None:
+            return feed(name), lambda: None
+        seen, watch = watch_dates(feed(name), dict(audits.DATE_TEXT_COLUMNS)[name])
+        return seen, lambda: check_dates(watch, most_lost_dates)
+
     # 1. Audits.
     reload_table(audits.referential_integrity_audit(spark, feed_dir), warehouse, "referential_integrity_audit")
     reload_table(audits.duplicate_key_audit(spark, feed_dir), warehouse, "duplicate_key_audit")
     reload_table(audits.feed_date_quality_report(spark, feed_dir), warehouse, "feed_date_quality_report")
 
     # 2. Dimensions.
+    offers, check = watched("loyaltycampaigndata")
     _publish(spark, warehouse, LOYALTY_OFFER_DIMENSION,
-             lambda base: dimensions.stage_loyalty_offer_dimension(feed("loyaltycampaigndata")), suffix)
+             lambda base: dimensions.stage_loyalty_offer_dimension(offers), suffix, check=check)
+    emails, check = watched("emailaddresses")
     email_dim = _publish(spark, warehouse, EMAIL_ADDRESS_DIMENSION,
-                         lambda base: dimensions.stage_email_address_dimension(feed("emailaddresses")), suffix)
+                         lambda base: dimensions.stage_email_address_dimension(emails), suffix, check=check)
     _publish(spark, warehouse, ITEM_META_DIMENSION,
              lambda base: dimensions.stage_item_meta_dimension(feed("productmeta")), suffix)
     _publish(
@@ -232,10 +250,11 @@ def refresh_star_schema(
         spark, warehouse, SALES_RETURN_FACT,
         lambda base: sales.stage_sales_return_fact(keyed).withColumn("order_date_key", date_key("order_date")), suffix)
     reload_table(sales.quarantine_sale_lines(lines), warehouse, "sale_line_quarantine")
+    headers, check = watched("pointsheader")
     _publish(
         spark, warehouse, POINTS_HEADER_FACT,
-        lambda base: points.resolve_points_header_keys(points.stage_points_header_fact(feed("pointsheader")), members),
-        suffix,
+        lambda base: points.resolve_points_header_keys(points.stage_points_header_fact(headers), members),
+        suffix, check=check,
     )
     header_keys = read_table(spark, warehouse, POINTS_HEADER_FACT.name).select(
         "points_transaction_id", "points_header_key"
@@ -254,12 +273,13 @@ def refresh_star_schema(
         ),
         suffix,
     )
+    salon_lines, check = watched("salonsaledetail")
     _publish(spark, warehouse, SALON_TICKETS,
              lambda base: resolve_key(
                  dimensions.stage_salon_tickets(
-                     dimensions.resolve_salon_keys(dimensions.salon_tickets(feed("salonsaledetail")), members)
+                     dimensions.resolve_salon_keys(dimensions.salon_tickets(salon_lines), members)
                  ).drop("salon_store_key"),
-                 store_dim, "salon_store_id", "store_id", "store_key", "salon_store_key"), suffix)
+                 store_dim, "salon_store_id", "store_id", "store_key", "salon_store_key"), suffix, check=check)
 
     # 4. Orphan logs.
     log_run(
