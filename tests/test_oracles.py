@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from martkit.plans import audits, dimensions, individuals, items, points, reports, sales
+from martkit.plans import audits, dimensions, households, individuals, items, offers, points, reports, sales, shopping
 from martkit.streaming import jobs as streams
 from tests.oracle import assert_same_rows, duck
 
@@ -76,6 +76,11 @@ CASES = [
         reports.FISCAL_DIVISION_SALES_REPORT_SQL,
     ),
     ("member_activity_summary", reports.member_activity_summary, reports.MEMBER_ACTIVITY_SUMMARY_SQL),
+    ("comparable_store_sales", shopping.comparable_store_sales, shopping.COMPARABLE_STORE_SALES_SQL),
+    ("return_purchase_match", shopping.return_purchase_match, shopping.RETURN_PURCHASE_MATCH_SQL),
+    ("item_pair_affinity", shopping.item_pair_affinity, shopping.ITEM_PAIR_AFFINITY_SQL),
+    ("offer_performance_report", offers.offer_performance_report, offers.OFFER_PERFORMANCE_REPORT_SQL),
+    ("household_clusters", households.household_clusters, households.HOUSEHOLD_CLUSTERS_SQL),
     ("points_header_stream_latest", streams.points_header_stream_latest, streams.POINTS_HEADER_STREAM_LATEST_SQL),
     ("consent_stream_latest", streams.consent_stream_latest, individuals.LATEST_CONSENT_PER_TYPE_SQL),
     ("recipient_orphan_stream", streams.recipient_orphan_stream, streams.RECIPIENT_ORPHAN_STREAM_SQL),
