@@ -4,7 +4,8 @@ Texts are TF-IDF vectors over terms that tell toxic from other examples: words,
 letters of words, so that unseen word forms count too.  For every text the exact nearest
 examples by cosine are found in an inverted index whose blocks of examples carry each term's
 largest weight: blocks that cannot hold a nearer example are skipped.  Their votes, weighted by
-nearness, give the score.
+nearness, give a share, which is turned into a probability by what such shares meant for the
+examples themselves, each scored without its own vote.
 """
 
 from __future__ import annotations
@@ -52,17 +53,16 @@ def _distinct_terms(batches: Iterator[pa.RecordBatch]):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], names=["toxic", "terms"])
 
 
-def telling_terms(sample: DataFrame, most_terms: int, least_examples: int = 3) -> np.ndarray:
-    """The terms that point to toxic examples most, by log odds times the square root of their count."""
+def telling_terms(sample: DataFrame, least_examples: int = 3) -> np.ndarray:
+    """All terms of at least so many toxic examples that make a text e times likelier to be toxic, or more."""
     terms = sample.select("toxic", "text").mapInArrow(_distinct_terms, "toxic int, terms array<long>")
     terms = materialize(terms, "example-terms")
     sizes = {r["toxic"]: r["count"] for r in terms.groupBy("toxic").count().collect()}
     counts = terms.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     odds = F.log((F.col("bad") + 0.5) / (F.col("good") + 0.5) * (sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1))
-    ranked = counts.where(F.col("bad") >= least_examples).withColumn("odds", odds).where("odds > 1")
-    best = ranked.orderBy((F.col("odds") * F.sqrt("bad")).desc(), "term").limit(most_terms)
-    return np.sort(np.array([r["term"] for r in best.collect()], dtype=np.int64).view(np.uint64))
+    telling = counts.where((F.col("bad") >= least_examples) & (odds > 1)).select("term").collect()
+    return np.sort(np.array([r["term"] for r in telling], dtype=np.int64).view(np.uint64))
 
 
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -83,16 +83,23 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.nd
 
 @dataclass
 class NeighbourIndex:
-    """Labelled examples as blocks of term weights, with each term's largest weight per block."""
+    """Labelled examples as blocks of term weights, with each term's largest weight per block.
+
+    A block holds only the terms that its examples have.
+    """
 
     vocabulary: np.ndarray
     idf: np.ndarray
-    weights: np.ndarray  # block x term x example
+    weights: list[np.ndarray]  # per block: its terms x examples, after a row of zeros
+    rows: np.ndarray  # block x term: the term's row in the block, 0 if it has none
     largest: np.ndarray  # term x block
     toxic: np.ndarray
     votes: np.ndarray
     ids: np.ndarray
     base_rate: float
+    neighbours: int
+    doubt: float
+    curve: tuple[np.ndarray, np.ndarray] = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
 
     def vector(self, terms: np.ndarray, counts: np.ndarray, words: int) -> np.ndarray:
         """Term weights as part of a unit vector; the words outside the vocabulary add to its length."""
@@ -107,32 +114,62 @@ class NeighbourIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= (cosines[-1] if len(cosines) == k else 0.0):
                 break
-            near = weights @ self.weights[block, terms]
+            near = weights @ self.weights[block][self.rows[block, terms]]
             found = np.concatenate([found, block * BLOCK + np.arange(BLOCK)])
             cosines = np.concatenate([cosines, near])
             best = np.lexsort((found, -cosines))[:k]
             found, cosines = found[best], cosines[best]
         return found[cosines > 0], cosines[cosines > 0]
 
-    def score(self, terms: np.ndarray, counts: np.ndarray, words: int, k: int, doubt: float):
-        """The share of toxic votes, drawn to the base rate by ``doubt`` votes, and the voters' ids."""
+    def share(self, terms: np.ndarray, counts: np.ndarray, words: int, without: int | None = None):
+        """The share of toxic votes, drawn to the base rate by some doubt, and the voters.
+
+        ``without`` is the number of an example that has no vote.
+        """
         if not len(terms):
-            return self.base_rate, self.ids[:0]
-        near, cosines = self.nearest(terms, self.vector(terms, counts, words), k)
-        votes = cosines * self.votes[near]
-        return (votes @ self.toxic[near] + doubt * self.base_rate) / (votes.sum() + doubt), self.ids[near]
+            return self.base_rate, np.zeros(0, np.int64)
+        more = 0 if without is None else 1
+        near, cosines = self.nearest(terms, self.vector(terms, counts, words), self.neighbours + more)
+        kept = np.flatnonzero(near != (-1 if without is None else without))[: self.neighbours]
+        near, votes = near[kept], cosines[kept] * self.votes[near[kept]]
+        return (votes @ self.toxic[near] + self.doubt * self.base_rate) / (votes.sum() + self.doubt), near
 
+    def score(self, terms: np.ndarray, counts: np.ndarray, words: int):
+        """The probability that a text is toxic, and the ids of the voters."""
+        share, near = self.share(terms, counts, words)
+        return np.interp(share, *self.curve), self.ids[near]
 
-def build_index(docs: DataFrame, labels: DataFrame, most_examples: int = 3000, most_terms: int = 2000) -> NeighbourIndex:
+
+def rising_curve(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray, steps: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """How often texts of a share are toxic: a curve that never falls, through means of neighbours.
+
+    Shares are cut into ``steps`` groups of like size; groups that would make the curve fall are
+    joined.
+    """
+    order = np.argsort(shares, kind="stable")
+    joined: list[tuple[float, float, float]] = []  # weight, weighted share, weighted label
+    for part in np.array_split(order, steps):
+        if not len(part):
+            continue
+        w = weights[part]
+        joined.append((w.sum(), w @ shares[part], w @ toxic[part]))
+        while len(joined) > 1 and joined[-2][2] * joined[-1][0] >= joined[-1][2] * joined[-2][0]:
+            last = joined.pop()
+            joined[-1] = tuple(map(sum, zip(joined[-1], last, strict=True)))
+    return np.array([s / w for w, s, _ in joined]), np.array([t / w for w, _, t in joined])
+
+
+def build_index(docs: DataFrame, labels: DataFrame, most_examples: int = 3000, neighbours: int = 15, doubt: float = 0.3) -> NeighbourIndex:
     """Indexes a sample of bounded size of the documents that ``labels`` (doc_id, toxic) marks.
 
-    At most about ``most_examples`` examples of each label and ``most_terms`` terms are used.
+    At most about ``most_examples`` examples of each label are used, with all their telling terms.
     Term frequencies are counted over all of ``docs``.  Rows without a label are left out.
+    ``neighbours`` examples vote, and ``doubt`` votes go to the share of toxic examples.
     """
     usable = labels.where("toxic is not null").selectExpr("doc_id", "cast(toxic as int) toxic")
     chosen, shares = sample_per_label(usable, "toxic", most_examples)
     sample = materialize(docs.select("doc_id", "text").join(chosen, "doc_id"), "examples")
-    vocabulary = telling_terms(sample, most_terms)
+    vocabulary = telling_terms(sample)
     if not len(vocabulary):
         vocabulary = np.zeros(1, dtype=np.uint64)
     frequency, total = document_frequencies(docs, vocabulary)
@@ -166,20 +203,30 @@ def build_index(docs: DataFrame, labels: DataFrame, most_examples: int = 3000, m
     votes[: len(examples)] = [scale[e["toxic"]] for e in examples]
     rate = float(votes @ toxic / max(votes.sum(), 1e-9))
     ids = np.array([e["doc_id"] for e in examples] + [None] * (blocks * BLOCK - len(examples)), dtype=object)
-    index = NeighbourIndex(vocabulary, idf, np.zeros((blocks, len(idf), BLOCK), np.float32), None, toxic, votes, ids, rate)
-    for i, e in enumerate(examples):
-        terms = np.array(e["terms"], dtype=np.int64)
-        index.weights[i // BLOCK, terms, i % BLOCK] = index.vector(terms, np.array(e["counts"]), e["words"])
-    index.largest = index.weights.max(axis=2).T.copy()
+    rows = np.zeros((blocks, len(idf)), np.int32)
+    index = NeighbourIndex(vocabulary, idf, [], rows, np.zeros((len(idf), blocks), np.float32), toxic, votes, ids, rate, neighbours, doubt)
+    vectors = [(np.array(e["terms"], dtype=np.int64), np.array(e["counts"]), e["words"]) for e in examples]
+    for block in range(blocks):
+        members = vectors[block * BLOCK : (block + 1) * BLOCK]
+        present = np.unique(np.concatenate([terms for terms, _, _ in members] or [np.zeros(0, np.int64)]))
+        rows[block, present] = np.arange(1, len(present) + 1)
+        weights = np.zeros((len(present) + 1, BLOCK), np.float32)
+        for i, vector in enumerate(members):
+            weights[rows[block, vector[0]], i] = index.vector(*vector)
+        index.weights.append(weights)
+        index.largest[present, block] = weights[1:].max(axis=1)
+    if examples:
+        shares = np.array([index.share(*vector, without=i)[0] for i, vector in enumerate(vectors)])
+        index.curve = rising_curve(shares, toxic[: len(examples)], votes[: len(examples)])
     return index
 
 
-def score_toxicity(docs: DataFrame, index: NeighbourIndex, neighbours: int = 15, doubt: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, index: NeighbourIndex) -> DataFrame:
     """Scores every row of ``docs`` (doc_id, text) from 0 to 1; higher is likelier toxic.
 
     Returns doc_id, score and ``evidence``, the ids of the examples that voted.  NULL texts,
-    empty texts and texts without a telling term get the share of toxic examples as score and
-    no evidence.  Repeated rows are scored alike.
+    empty texts and texts without a telling term get the score of texts without votes, and no
+    evidence.  Repeated rows are scored alike.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(index)
@@ -187,7 +234,7 @@ def score_toxicity(docs: DataFrame, index: NeighbourIndex, neighbours: int = 15,
     def score(batches: Iterator[pa.RecordBatch]):
         index = shared.value
         for batch in batches:
-            found = [index.score(*t, neighbours, doubt) for t in _term_lists(batch.column(1), index.vocabulary)]
+            found = [index.score(*t) for t in _term_lists(batch.column(1), index.vocabulary)]
             evidence = pa.array([list(ids) for _, ids in found], pa.list_(batch.column(0).type))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([float(s) for s, _ in found]), evidence], names=["doc_id", "score", "evidence"]

@@ -37,7 +37,12 @@ def test_held_out_toxicity(spark, data_root):
     rows = document_toxicity(spark, folder).join(labels, "doc_id").where("held_out").select("score", "toxic").collect()
     bad, good = ([r["score"] for r in rows if r["toxic"] == t] for t in (1, 0))
     wins = (np.subtract.outer(bad, good) > 0).mean() + (np.subtract.outer(bad, good) == 0).mean() / 2
-    assert wins > 0.9
+    assert wins > 0.95
+    scores, toxic = np.array(bad + good), np.repeat([1, 0], [len(bad), len(good)])
+    assert ((scores >= 0.5) == toxic).mean() > 0.97
+    for low in (0.0, 0.2, 0.4, 0.6, 0.8):  # a score is a probability, up to the chance of small groups
+        group = (scores >= low) & (scores <= low + 0.2)
+        assert abs(scores[group].mean() - toxic[group].mean()) <= 0.05 + 1 / np.sqrt(group.sum()) if group.any() else True
 
 
 def test_nearest_examples_equal_brute_force(spark):
@@ -50,7 +55,7 @@ def test_nearest_examples_equal_brute_force(spark):
         rows.append((i, " ".join(words), toxic))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     index = build_index(docs, docs.select("doc_id", "toxic"))
-    dense = index.weights.transpose(1, 0, 2).reshape(len(index.idf), -1)
+    dense = np.concatenate([weights[rows] for weights, rows in zip(index.weights, index.rows, strict=True)], axis=1)
     for _ in range(100):
         terms = np.unique(np.array([rng.randrange(len(index.idf)) for _ in range(4)]))
         weights = index.vector(terms, np.ones(len(terms)), 12)
