@@ -130,8 +130,8 @@ def _long_lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
 
-def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, remember: int = 500_000):
-    """(id, set size, hash of the set, entries) per text.
+def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int | None = None, remember: int = 500_000):
+    """(id, set size, hash of the set, entries) per text; without ``percent`` the entries are left out.
 
     Texts with equal sets count as one node named by the set's hash.  A task lists the entries
     of a set once, as long as it is among the last ``remember`` sets, so that copies of a text
@@ -149,7 +149,7 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, remember
                     del seen[next(iter(seen))]
             sizes.append(len(shingles))
             nodes.append(node)
-            entries.append(np.zeros(0, np.uint64) if known else index_entries(shingles, percent))
+            entries.append(np.zeros(0, np.uint64) if known or percent is None else index_entries(shingles, percent))
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _long_lists(entries)],
             names=["id", "n_shingles", "node", "entries"],
@@ -251,12 +251,13 @@ def near_duplicate_groups(
     """
     texts = long_texts(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, node long, entries array<long>"
-    indexed = materialize(
-        texts.mapInArrow(functools.partial(_index, width=width, percent=percent), schema), "shingle-index"
-    )
+    indexed = texts.mapInArrow(functools.partial(_index, width=width), schema).drop("entries")
+    indexed = materialize(indexed, "shingle-index")
+    # Entries outweigh the texts, so they go straight into their shuffle and are not stored too.
+    entries = texts.mapInArrow(functools.partial(_index, width=width, percent=percent), schema)
     entry = Window.partitionBy("entry")
     shared = (
-        indexed.select("node", F.explode("entries").alias("entry"))
+        entries.select("node", F.explode("entries").alias("entry"))
         .withColumns({"low": F.min("node").over(entry), "high": F.max("node").over(entry)})
         .where("low < high")
         .select("entry", "node")
