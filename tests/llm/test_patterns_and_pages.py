@@ -57,14 +57,14 @@ def test_personal_data_of_odd_rows(spark):
 
 
 def _page(i, menu="Home", article=None):
-    text = article or f"<h1>Title {i}</h1><p>Body &amp; more\n of {i}<br>next<p>Last <b>bold</b>"
+    text = article or f"<h1>Title {i}</h1><p>Body &amp; more\n of {i}<br>next<p>Last <b>bold</b> {i}"
     return f"<html><head><title>t</title><script>var a='<p>';</script></head><body><div class=top>{menu}</div>{text}<footer>f{i}</footer>"
 
 
 def test_repeated_branches_and_furniture_are_cut(spark):
     pages = [(i, "http://Host.example/x", _page(i)) for i in range(20)]
     got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert got[3] == "Title 3\nBody & more of 3 next\nLast bold"
+    assert got[3] == "Title 3\nBody & more of 3 next\nLast bold 3"
 
 
 def test_layouts_named_after_their_sidebar_keep_their_text(spark):
@@ -147,3 +147,35 @@ def test_reads_archives_of_the_older_version(spark, scratch_dir):
 def test_archive_of_no_pages(spark, scratch_dir):
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), scratch_dir + "/none")
     assert read_archives(spark, scratch_dir + "/none").count() == 0
+
+
+def _texts(spark, pages):
+    return {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+
+
+def test_page_numbers_in_class_names_do_not_hide_the_menu(spark):
+    page = "<body class='postid-{0} single'><div id=top-{0}>Home Shop Contact</div><div class=entry><p>Story {0} is told here</div>"
+    got = _texts(spark, [(i, f"http://blog.example/{i}", page.format(i)) for i in range(12)])
+    assert got == {i: f"Story {i} is told here" for i in range(12)}
+
+
+def test_buttons_labels_and_inline_adverts_are_cut_from_their_block(spark):
+    page = (
+        "<article><p>Story {0}<button>Share this</button> goes <span class='ad'>Buy <span>now</span></span>on"
+        "<label>Mail</label> and <span class='comment'>on</span></p></article>"
+    )
+    got = _texts(spark, [(i, "http://a.example/", page.format(i)) for i in range(4)])
+    assert got == {i: f"Story {i} goes on and on" for i in range(4)}
+
+
+def test_a_notice_between_the_paragraphs_is_cut(spark):
+    page = "<body><div class=text><p>We use small files.<p>Story {0} is told here<p>and ends {0}</div>"
+    got = _texts(spark, [(i, "http://a.example/", page.format(i)) for i in range(9)])
+    assert got == {i: f"Story {i} is told here\nand ends {i}" for i in range(9)}
+
+
+def test_very_long_pages_and_clashing_columns(spark):
+    words = "<article>" + "".join(f"<p>part {i} of a long page" for i in range(20_000)) + "</article>"
+    pages = spark.createDataFrame([(1, "http://a/", words, "x", 5, 7)], "page_id long, url string, html string, text string, page long, cuts long")
+    (row,) = extract_text(pages).collect()
+    assert row["text"].count("\n") == 19_999 and row["n_chars"] == len(row["text"])
