@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components
-from martkit.llm.storage import long_texts, materialize
+from martkit.llm.storage import long_texts, materialize, materialize_alone
 from martkit.llm.words import mix, shingle_sets
 
 #: Upper ends of neighbouring size bands differ by this factor.
@@ -227,6 +227,29 @@ def _links(
     return together.applyInArrow(links, "a long, b long")
 
 
+def _gathered(entries: DataFrame) -> DataFrame:
+    """All nodes that share one of the index entries (node, entries), under their centres: (centre, node)."""
+    entry = Window.partitionBy("entry")
+    shared = (
+        entries.select("node", F.explode("entries").alias("entry"))
+        .withColumns({"low": F.min("node").over(entry), "high": F.max("node").over(entry)})
+        .where("low < high")
+        .select("entry", "node")
+        .distinct()
+    )
+    shared = materialize(shared, "shared-entries")
+
+    size = shared.groupBy("entry").agg(F.count("*").alias("size"))
+    reach = materialize(shared.join(size, "entry").groupBy("node").agg(F.sum("size").alias("reach")), "reach")
+    centres = shared.join(reach, "node").groupBy("entry").agg(F.max(F.struct("reach", "node")).alias("centre"))
+    members = materialize(shared.join(centres, "entry").select("centre", "node").distinct(), "members")
+    # A centre joins the greatest centre it meets itself, with all its members: fewer, larger groups.
+    greatest = members.groupBy("node").agg(F.max("centre").alias("greatest"))
+    greatest = greatest.select(F.col("node").alias("own"), F.col("greatest.node").alias("centre"))
+    members = members.select(F.col("centre.node").alias("own"), "node").join(greatest, "own")
+    return members.select("centre", "node").distinct()
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -255,32 +278,18 @@ def near_duplicate_groups(
     indexed = materialize(indexed, "shingle-index")
     # Entries outweigh the texts, so they go straight into their shuffle and are not stored too.
     entries = texts.mapInArrow(functools.partial(_index, width=width, percent=percent), schema)
-    entry = Window.partitionBy("entry")
-    shared = (
-        entries.select("node", F.explode("entries").alias("entry"))
-        .withColumns({"low": F.min("node").over(entry), "high": F.max("node").over(entry)})
-        .where("low < high")
-        .select("entry", "node")
-        .distinct()
-    )
-    shared = materialize(shared, "shared-entries")
-
-    size = shared.groupBy("entry").agg(F.count("*").alias("size"))
-    reach = materialize(shared.join(size, "entry").groupBy("node").agg(F.sum("size").alias("reach")), "reach")
-    centres = shared.join(reach, "node").groupBy("entry").agg(F.max(F.struct("reach", "node")).alias("centre"))
-    members = materialize(shared.join(centres, "entry").select("centre", "node").distinct(), "members")
-    # A centre joins the greatest centre it meets itself, with all its members: fewer, larger groups.
-    greatest = members.groupBy("node").agg(F.max("centre").alias("greatest"))
-    greatest = greatest.select(F.col("node").alias("own"), F.col("greatest.node").alias("centre"))
-    members = members.select(F.col("centre.node").alias("own"), "node").join(greatest, "own")
-    members = materialize(members.select("centre", "node").distinct(), "members")
+    members = materialize_alone(lambda: _gathered(entries), docs.sparkSession, "members")
 
     nodes = indexed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = materialize(nodes, "nodes")
     wanted = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
-    sets = texts.join(_sent_if_small(wanted, most_broadcast), "id").select("node", "text")
-    sets = materialize(sets.mapInArrow(functools.partial(_sets, width=width), "node long, shingles array<long>"), "sets")
-    grouped = materialize(connected_components(_links(members, sets, percent, most_broadcast)), "components")
+
+    def linked() -> DataFrame:
+        found = texts.join(_sent_if_small(wanted, most_broadcast), "id").select("node", "text")
+        sets = materialize(found.mapInArrow(functools.partial(_sets, width=width), "node long, shingles array<long>"), "sets")
+        return connected_components(_links(members, sets, percent, most_broadcast))
+
+    grouped = materialize_alone(linked, docs.sparkSession, "components")
 
     least = nodes.join(grouped, "node").groupBy("component").agg(F.min("id").alias("least"))
     merged = grouped.join(least, "component").select("node", "least")
@@ -294,13 +303,26 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document left of each group: the one with the smallest ``doc_id``.
+    """``docs`` with one row left of each group: the one with the smallest ``doc_id``.
 
-    Rows that repeat an id count as one document, and rows without an id all stay.
+    A row is told by its id and text together, so rows that repeat an id with another text are
+    documents of their own.  Of rows equal in both one stays; so it does of copies without an id.
+    A row without an id stays only where its whole group has none.  Rows without text have no
+    group and all stay, but for repeated ones with an id.
     """
-    groups = near_duplicate_groups(docs, width=width, percent=percent)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    row = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicate_groups(docs.select(row.alias("_row"), "text"), "_row", width=width, percent=percent)
+    rows = groups.groupBy("_row").agg(
+        F.max(F.col("_row") != F.col("component_id")).alias("copy"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n")
+    )
+    decided = rows.where("copy or (n > 1 and (n_shingles > 0 or not _row.no_id))").select("_row", "copy")
+    decided = materialize(decided, "near-duplicates")
+    keyed = docs.withColumn("_row", row)
+    kept = keyed.join(decided.select("_row"), "_row", "left_anti")
+    repeated = decided.where("not copy").select("_row")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections import deque
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +40,15 @@ _ZONE = re.compile(r"(?:[A-Za-z0-9._%+()@-]+|[ ](?=[(+]?[0-9]))+")
 _ATOM = re.compile(r"[0-9]+|[A-Za-z]+|.", re.S)
 
 
+#: The value of a digit in a card number's check sum, at odd and at even places from the end.
+_ONCE = bytes.maketrans(b"0123456789", bytes([0, 1, 2, 3, 4, 5, 6, 7, 8, 9]))
+_TWICE = bytes.maketrans(b"0123456789", bytes([0, 2, 4, 6, 8, 1, 3, 5, 7, 9]))
+
+
 def luhn(digits: str) -> bool:
     """The check digit rule of card numbers."""
-    twice = "0246813579"
-    return sum(int(twice[int(d)]) if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10 == 0
+    codes = digits.encode()
+    return (sum(codes[::-2].translate(_ONCE)) + sum(codes[-2::-2].translate(_TWICE))) % 10 == 0
 
 
 def _digits(text: str) -> str:
@@ -100,7 +108,53 @@ def _features(text: str, kind: str, before: str, after: str) -> tuple[int, ...]:
     return 1, int(shape), int(shape and valid), int(shape and size), int(edges), int(shape and valid and size and edges)
 
 
-N_FEATURES = 6
+#: Fewest and most digits of a number of each kind.
+DIGITS = {"card": (13, 19), "phone": (9, 15)}
+
+
+def _starting(text: str, borders: Sequence[int], sized: bool = False) -> Iterator[tuple[int, str, tuple[int, ...]]]:
+    """Candidate segments that start at the first border: (number of atoms, kind, features).
+
+    They have the form of their kind.  With ``sized``, so have the digits of cards and phone
+    numbers the right number; then a table of numbers is left after a few atoms per start.
+    """
+    start, first = borders[0], text[borders[0]]
+    at = text.find("@", start, borders[-1]) if first in _LOCAL else -1
+    second = text.find("@", at + 1, borders[-1]) if at >= 0 else -1
+    number = "card" if "0" <= first <= "9" else "phone" if first == "+" else None
+    ip, digits, gap = number == "card", 0, False
+    for n in range(1, len(borders)):
+        end = borders[n]
+        if end - start > LONGEST_TEXT or 0 <= second < end:
+            at = -1
+        if end - start > LONGEST_TEXT or not (number or ip or at >= 0):
+            return
+        last = text[end - 1]
+        is_digit = "0" <= last <= "9"
+        if number:
+            if is_digit:
+                digits, gap = digits + end - borders[n - 1], False
+                if sized and digits > DIGITS[number][1]:
+                    number = None
+            elif n > 1 or number == "card":
+                if last not in (" -" if number == "card" else " ().-") or (gap and number == "card"):
+                    number = None
+                gap = True
+        kinds = []
+        if is_digit and number and (not sized or digits >= DIGITS[number][0]):
+            kinds.append(number)
+        if ip and n >= 7:
+            ip = False
+            if is_digit:
+                kinds.insert(0, "ip")
+        if start <= at < end - 1 and last.isalnum():
+            kinds.append("email")
+        if kinds and (n >= 3 or end - start >= 13):
+            before, after = text[start - 1 : start] or " ", text[end : end + 1] or " "
+            for kind in kinds:
+                features = _features(text[start:end], kind, before, after)
+                if features[1]:
+                    yield n, kind, features
 
 
 class SegmentField:
@@ -116,51 +170,41 @@ class SegmentField:
     def segments(self, text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int, str, tuple[int, ...]]]]:
         """Atom borders of a zone, and its candidate segments (first border, last border, kind, features)."""
         borders = [start, *(m.end() for m in _ATOM.finditer(text, start, end))]
-        found = []
-        for i in range(len(borders) - 1):
-            first = text[borders[i]]
-            for j in range(i + 1, min(i + LONGEST, len(borders) - 1) + 1):
-                last, span = text[borders[j] - 1], text[borders[i] : borders[j]]
-                if len(span) > LONGEST_TEXT:
-                    break
-                if not last.isalnum() or j - i < 3 and len(span) < 13:
-                    continue
-                kinds = ("phone",) if first == "+" else ("ip", "card") if first.isdigit() and last.isdigit() else ()
-                if "@" in span and first in _LOCAL:
-                    kinds = (*kinds, "email")
-                for kind in kinds:
-                    before, after = text[borders[i] - 1 : borders[i]] or " ", text[borders[j] : borders[j] + 1] or " "
-                    features = _features(span, kind, before, after)
-                    if features[1]:
-                        found.append((i, j, kind, features))
+        found = [(i, i + n, kind, f) for i in range(len(borders) - 1) for n, kind, f in _starting(text, borders[i : i + LONGEST + 1])]
         return borders, found
 
     def _score(self, kind: str, features: tuple[int, ...]) -> float:
         return sum(w for w, f in zip(self.weights[kind], features, strict=True) if f)
 
     def best(self, text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-        """The spans of the highest-scoring segmentation."""
-        borders, segments = self.segments(text, start, end)
-        if not segments:
-            return []
-        ending: dict[int, list] = {}
-        for i, j, kind, features in segments:
-            ending.setdefault(j, []).append((i, kind, self._score(kind, features)))
-        score, back = [0.0], [None]
-        for j in range(1, len(borders)):
-            score.append(score[-1])
-            back.append(None)
-            for i, kind, own in ending.get(j, ()):
-                if score[i] + own > score[j]:
-                    score[j], back[j] = score[i] + own, (i, kind)
-        spans, j = [], len(borders) - 1
-        while j > 0:
-            if back[j]:
-                i, kind = back[j]
-                spans.append((kind, borders[i], borders[j]))
-                j = i
-            else:
-                j -= 1
+        """The spans of the highest-scoring segmentation.
+
+        Only the atoms that a segment from the current border may cover are held, and only
+        segments that raise the score, so a zone may be as long as the text.
+        """
+        # Whether numbers of a wrong length can never raise the score, whatever else speaks for them.
+        sized = all(w[0] + sum(max(0.0, w[k]) for k in (1, 2, 4)) <= 0 for w in map(self.weights.get, DIGITS))
+        atoms = (m.end() for m in _ATOM.finditer(text, start, end))
+        borders = deque([start, *islice(atoms, LONGEST)])
+        score, path = 0.0, None
+        ending: dict[int, tuple[float, tuple]] = {}
+        while borders:
+            here = borders[0]
+            if here in ending and ending[here][0] > score:
+                score, path = ending[here]
+            ending.pop(here, None)
+            if len(borders) > 1 and (text[here] in _LOCAL):
+                ahead = list(borders)
+                for n, kind, features in _starting(text, ahead, sized):
+                    own, to = self._score(kind, features), ahead[n]
+                    if own > 0 and (to not in ending or score + own > ending[to][0]):
+                        ending[to] = score + own, (path, kind, here, to)
+            borders.popleft()
+            borders.extend(islice(atoms, 1))
+        spans = []
+        while path:
+            path, *span = path
+            spans.append(tuple(span))
         return spans[::-1]
 
     def fit(self, examples: list[tuple[str, set[tuple[str, int, int]]]], passes: int = 12, rate: float = 0.5) -> None:
@@ -191,9 +235,12 @@ def fit_field(docs: DataFrame, most_texts: int = 2000, most_zones: int = 600) ->
 
     Zones where a pattern matched but its check failed may hide personal data, so they teach
     nothing.  The sample is the texts with the smallest hashed ids among those with a digit or @.
+    It is found by these ids first, so that windows are cut from few texts.
     """
+    marked = docs.where(F.rlike("text", F.lit("[0-9@]"))).select(hash_key("doc_id").alias("key"), "text")
+    keys = marked.select("key").orderBy("key").limit(most_texts).agg(F.max("key")).first()[0]
     window = F.substring(F.regexp_extract("text", r"(?s)(.{0,200}[0-9@].{0,200})", 1), 1, 401)
-    sample = docs.where(F.rlike("text", F.lit("[0-9@]"))).select(hash_key("doc_id").alias("key"), window.alias("text"))
+    sample = marked.where(F.col("key") <= F.lit(keys).cast("long")).select("key", window.alias("text"))
     examples = []
     for row in sample.orderBy("key", "text").limit(most_texts).collect():
         text = row["text"]
@@ -212,9 +259,11 @@ def all_spans(text: str, field: SegmentField) -> tuple[dict[str, list[Span]], di
     """The base spans of a text, and those with the field's further spans, by kind and place."""
     base = base_spans(text)
     more = {kind: list(spans) for kind, spans in base.items()}
+    ends = {kind: [end for _, end in spans] for kind, spans in base.items()}
     for a, b in zones(text):
         for kind, i, j in field.best(text, a, b):
-            if all(j <= x or y <= i for x, y in base[kind] if x < b and a < y):
+            following = bisect_right(ends[kind], i)
+            if following == len(ends[kind]) or j <= base[kind][following][0]:
                 more[kind].append((i, j))
     return base, {kind: sorted(spans) for kind, spans in more.items()}
 

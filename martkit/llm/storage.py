@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.session import work_dir
 
 
+#: Tables written for the result that is being made, if they are to be removed after it.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
 
@@ -16,9 +23,29 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    if _scratch.get() is not None:
+        _scratch.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_alone(make: Callable[[], DataFrame], spark: SparkSession, name: str) -> DataFrame:
+    """Materializes what ``make`` returns, then removes the tables that were materialized on the way.
+
+    So nothing that ``make`` keeps but its result may need them afterwards.  If it fails, they stay.
+    """
+    written: list[str] = []
+    outer = _scratch.set(written)
+    try:
+        df = make()
+    finally:
+        _scratch.reset(outer)
+    result = materialize(df, name)
+    for path in written:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    return result
+
+
 def long_texts(df: DataFrame, rows: int = 1000) -> DataFrame:
     """``df`` itself, after limiting its session to ``rows`` rows per Arrow batch.
 

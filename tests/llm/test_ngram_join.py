@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from martkit.llm.ngram_join import near_duplicate_groups
+from martkit.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
 
 def _shingles(text, width):
@@ -86,3 +86,18 @@ def test_null_ids_join_groups_without_naming_them(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()}
     assert got == {(None, 3), (3, 3), (None, None)}
+
+
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [
+        (1, long, "a"), (1, long, "a"), (2, long + " end", "b"), (None, long, "c"),  # one group, a row of it repeated
+        (3, other, "d"), (2, "quite another text under the same id", "e"),
+        (None, "no id but copies of each other", "f"), (None, "no id but copies of each other", "f"),
+        (4, None, "g"), (5, "", "h"), (None, None, "i"), (None, None, "i"), (4, None, "g"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string").repartition(3)
+    kept = sorted(r["component_id"] for r in drop_near_duplicates(docs).collect())
+    assert kept == ["a", "d", "e", "f", "g", "h", "i", "i"]
+    assert drop_near_duplicates(docs.limit(0)).columns == docs.columns

@@ -179,3 +179,32 @@ def test_very_long_pages_and_clashing_columns(spark):
     pages = spark.createDataFrame([(1, "http://a/", words, "x", 5, 7)], "page_id long, url string, html string, text string, page long, cuts long")
     (row,) = extract_text(pages).collect()
     assert row["text"].count("\n") == 19_999 and row["n_chars"] == len(row["text"])
+
+
+def test_field_chooses_the_best_of_all_segmentations():
+    """Against trying every set of disjoint segments of short made-up zones."""
+    field = SegmentField()
+    rng = random.Random(8)
+    parts = ["4111111111111111", "55", "5500005555555559", " ", " ", "-", "+1", "555 010 1234", "a@b.cc", "10.0.0.1", "."]
+
+    def most(segments, free):
+        rest = [s for s in segments if s[0] >= free]
+        return max((score + most(rest, end) for start, end, score in rest), default=0.0)
+
+    for _ in range(300):
+        field.weights = {kind: [rng.uniform(-5, 0), *(rng.uniform(-1, 3) for _ in range(5))] for kind in KINDS}
+        text = "".join(rng.choices(parts, k=4))
+        borders, segments = field.segments(text, 0, len(text))
+        scored = {(kind, borders[i], borders[j]): field._score(kind, f) for i, j, kind, f in segments}
+        useful = [(i, j, score) for (_, i, j), score in scored.items() if score > 0]
+        chosen = field.best(text, 0, len(text))
+        assert all(a[2] <= b[1] for a, b in zip(chosen, chosen[1:]))
+        assert abs(sum(scored[c] for c in chosen) - most(useful, 0)) < 1e-9
+
+
+def test_long_tables_of_numbers_and_many_addresses():
+    rng = random.Random(4)
+    numbers = " ".join(str(rng.randint(0, 99_999)) for _ in range(40_000))
+    addresses = "a@b.cc " * 20_000
+    base, spans = all_spans(numbers + "\n" + addresses, SegmentField())
+    assert len(base["email"]) == 20_000 and spans == base
