@@ -6,6 +6,8 @@ the columns of the documents table; the last adds each document's place in the o
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from martkit.llm.language import UNKNOWN, fit_languages, identify_language
 from martkit.llm.mixing import mixed_documents
 from martkit.llm.ngram_join import drop_near_duplicates
 from martkit.llm.sharding import shard_by_bytes
-from martkit.llm.storage import materialize
+from martkit.llm.storage import materialize_alone
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs all stages on the documents table; each stage's result is written and read again."""
+    """Runs all stages on the documents table; each stage's result is written and read again.
+
+    A stage's own scratch tables are removed once its result is written.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = materialize_alone(functools.partial(stage, spark, docs, data_dir), spark, name.replace(" ", "-"))
     return docs
