@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,8 @@ from martkit.plans.marts import (
     null_key,
 )
 from martkit.sources import (
+    Buckets,
+    buckets_of,
     log_run,
     new_run_suffix,
     publish_with_backup,
@@ -62,6 +64,7 @@ from martkit.sources import (
     read_optional_feed,
     read_table,
     reload_table,
+    snapshot_table,
 )
 from martkit.session import checkpoint_dir
 from martkit.sources.feeds import feed_path, path_exists
@@ -70,7 +73,12 @@ from martkit.sources.tables import table_path
 
 
 def publish_keyed(
-    spark: SparkSession, warehouse: str, spec: MartSpec, build: Callable[[DataFrame], DataFrame], run: str
+    spark: SparkSession,
+    warehouse: str,
+    spec: MartSpec,
+    build: Callable[[DataFrame], DataFrame],
+    run: str,
+    buckets: Buckets | None = None,
 ) -> tuple[DataFrame, KeyRange]:
     """Publishes the mart that ``build`` makes of its backup, and gives rows without a key the next keys.
 
@@ -83,11 +91,11 @@ def publish_keyed(
         def largest() -> int | None:
             return base.agg(F.max(spec.surrogate)).first()[0]
 
-        mart, found = number_new_rows(build(base), warehouse, spec.name, spec.surrogate, list(spec.keys), run, largest)
+        mart, found = number_new_rows(build(base), warehouse, spec.name, spec.surrogate, list(spec.keys), run, largest, buckets)
         taken.append(found)
         return mart
 
-    return publish_with_backup(spark, warehouse, spec.name, keyed, run, spec.schema), taken[0]
+    return publish_with_backup(spark, warehouse, spec.name, keyed, run, spec.schema, buckets), taken[0]
 
 
 # Two stores can share a ticket number, so the refresh tells salon tickets apart by store too.
@@ -97,17 +105,20 @@ SALON_TICKETS = replace(SALON_SALES_HEADER_FACT, keys=("salon_transaction_id", "
 OWN_COLUMNS = {SALES_RETURN_FACT.name: ("transaction_id", "sku_number")}
 
 
-def _without_restaged(spec: MartSpec, base: DataFrame, stage: DataFrame) -> DataFrame:
-    """Drops mart rows without a full key that the batch brings again.
+def merge_again(spec: MartSpec, base: DataFrame, stage: DataFrame) -> DataFrame:
+    """Merges a batch into a mart so that bringing the same batch again adds nothing.
 
-    A merge never matches them, so each refresh of the same feeds would add them once more.
-    Here NULL equals NULL.
+    A merge never matches rows without a full key, so those that the batch brings again are
+    dropped from the mart; here NULL equals NULL.  They are handled apart from the others, which
+    stay in the buckets that they were read from.
     """
+    merged = merge_into(spec, base.where(~null_key(spec)), stage)
+    if spec.merge == "upsert_drop_null_keys":
+        return merged
     own = OWN_COLUMNS.get(spec.name, spec.keys)
     again = stage.where(null_key(spec)).select(*[F.col(c).alias(f"__again_{c}") for c in own]).distinct()
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__again_{c}")) for c in own])
-    old = base.where(null_key(spec)).join(again, same, "left_anti")
-    return base.where(~null_key(spec)).unionByName(old)
+    return merged.unionByName(base.where(null_key(spec)).join(again, same, "left_anti"))
 
 
 def _publish(
@@ -118,6 +129,7 @@ def _publish(
     suffix,
     finish: Callable[[DataFrame], DataFrame] = lambda mart: mart,
     check: Callable[[], object] = lambda: None,
+    bucket_count: int | None = None,
 ) -> DataFrame:
     """Publishes one mart: merge the staged batch into the backed-up mart, finish and key it.
 
@@ -125,21 +137,28 @@ def _publish(
     A merge reads its staged batch several times (matched rows, the anti-join, new rows to
     number), so the batch is kept for the publish; lost cached blocks are recomputed from the
     same deterministic plan.  ``check`` runs once the batch is there and before the mart changes.
+
+    A mart that is bucketed stays so; another becomes so with ``bucket_count``.  Only the batch is
+    then dealt to the buckets, and the mart is merged where it lies.
     """
     checkpoint_dir(spark)
+    buckets = buckets_of(spark, snapshot_table(spark, warehouse, spec.name, suffix, spec.schema))
+    if buckets is None and bucket_count:
+        buckets = Buckets(spec.keys, bucket_count)
     kept: list[DataFrame] = []
 
     def build(base: DataFrame) -> DataFrame:
-        stage = collapse_stage(spec, stage_for(base)).persist(StorageLevel.MEMORY_AND_DISK)
+        stage = collapse_stage(spec, stage_for(base))
+        stage = (buckets.deal(stage) if buckets else stage).persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(stage)
         stage.count()
         check()
-        return finish(merge_into(spec, _without_restaged(spec, base, stage), stage))
+        return finish(merge_again(spec, base, stage))
 
     try:
         if spec.surrogate:
-            return publish_keyed(spark, warehouse, spec, build, suffix)[0]
-        return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema)
+            return publish_keyed(spark, warehouse, spec, build, suffix, buckets)[0]
+        return publish_with_backup(spark, warehouse, spec.name, build, suffix, spec.schema, buckets)
     finally:
         for stage in kept:
             stage.unpersist()
@@ -155,6 +174,7 @@ def refresh_star_schema(
     card_account_feed: DataFrame | None = None,
     current_member_ids: DataFrame | None = None,
     most_lost_dates: float | None = None,
+    bucket_count: int | None = None,
 ) -> DataFrame:
     """Refreshes every warehouse table from the feeds and returns each table's row count.
 
@@ -165,8 +185,13 @@ def refresh_star_schema(
     Date texts that are no dates become NULL.  With ``most_lost_dates`` a load of offers, e-mail
     addresses, points headers or salon tickets stops before it publishes when that happens to
     more than this share of one column's texts.
+
+    ``bucket_count`` buckets the marts by their business keys, each into that many files; marts that
+    are bucketed already stay as they are.  A later refresh then shuffles its batches and not the
+    marts.  Choose it so that a file of the largest mart holds some hundred megabytes.
     """
     suffix = suffix or new_run_suffix()
+    publish = partial(_publish, bucket_count=bucket_count)
 
     def feed(name: str) -> DataFrame:
         return read_feed(spark, feed_dir, name)
@@ -185,14 +210,14 @@ def refresh_star_schema(
 
     # 2. Dimensions.
     offers, check = watched("loyaltycampaigndata")
-    _publish(spark, warehouse, LOYALTY_OFFER_DIMENSION,
+    publish(spark, warehouse, LOYALTY_OFFER_DIMENSION,
              lambda base: dimensions.stage_loyalty_offer_dimension(offers), suffix, check=check)
     emails, check = watched("emailaddresses")
-    email_dim = _publish(spark, warehouse, EMAIL_ADDRESS_DIMENSION,
+    email_dim = publish(spark, warehouse, EMAIL_ADDRESS_DIMENSION,
                          lambda base: dimensions.stage_email_address_dimension(emails), suffix, check=check)
-    _publish(spark, warehouse, ITEM_META_DIMENSION,
+    publish(spark, warehouse, ITEM_META_DIMENSION,
              lambda base: dimensions.stage_item_meta_dimension(feed("productmeta")), suffix)
-    _publish(
+    publish(
         spark, warehouse, ITEM_DIMENSION,
         lambda base: items.stage_item_dimension(
             feed("sku"), feed("saledetail"), feed("pointsdetail"), feed("salonsaledetail"),
@@ -205,7 +230,7 @@ def refresh_star_schema(
     )
     if current_member_ids is None and path_exists(spark, feed_path(feed_dir, "recipients_del")):
         current_member_ids = feed("recipients_del")
-    individual_dim = _publish(
+    individual_dim = publish(
         spark, warehouse, INDIVIDUAL_DIMENSION,
         lambda base: individuals.stage_individual_dimension(
             feed("recipients"), feed("emailoptdown"),
@@ -223,17 +248,17 @@ def refresh_star_schema(
     ):
         calendar_feeds = (feed("dw_date"), feed("holiday_calendar"), feed("fiscalweek"))
     if calendar_feeds is not None:
-        _publish(spark, warehouse, DATE_DIMENSION,
+        publish(spark, warehouse, DATE_DIMENSION,
                  lambda base: calendar.stage_date_dimension(*calendar_feeds), suffix)
     if card_account_feed is None and path_exists(spark, feed_path(feed_dir, "creditcardcustomer")):
         card_account_feed = feed("creditcardcustomer")
     if card_account_feed is not None:
-        _publish(spark, warehouse, CREDIT_CARD_ACCOUNT_DIMENSION,
+        publish(spark, warehouse, CREDIT_CARD_ACCOUNT_DIMENSION,
                  lambda base: card_accounts.stage_credit_card_account_dimension(card_account_feed), suffix)
 
-    subclass_dim = _publish(spark, warehouse, SUBCLASS_DIMENSION,
+    subclass_dim = publish(spark, warehouse, SUBCLASS_DIMENSION,
                             lambda base: stores.stage_subclass_dimension(feed("merchhierarchy")), suffix)
-    store_dim = _publish(
+    store_dim = publish(
         spark, warehouse, STORE_DIMENSION,
         lambda base: stores.stage_store_dimension(
             feed("saledetail"), feed("creditcardpointsheader"), feed("salonsaledetail")), suffix)
@@ -246,12 +271,12 @@ def refresh_star_schema(
     items_by_id = stores.item_keys(read_table(spark, warehouse, ITEM_DIMENSION.name), subclass_dim)
     keyed = stores.resolve_item_store_keys(lines, items_by_id, store_dim)
     keyed = _resolve_sale_line_keys(keyed, members, feed("recipients"))
-    _publish(
+    publish(
         spark, warehouse, SALES_RETURN_FACT,
         lambda base: sales.stage_sales_return_fact(keyed).withColumn("order_date_key", date_key("order_date")), suffix)
     reload_table(sales.quarantine_sale_lines(lines), warehouse, "sale_line_quarantine")
     headers, check = watched("pointsheader")
-    _publish(
+    publish(
         spark, warehouse, POINTS_HEADER_FACT,
         lambda base: points.resolve_points_header_keys(points.stage_points_header_fact(headers), members),
         suffix, check=check,
@@ -261,9 +286,9 @@ def refresh_star_schema(
     )
     item_keys = read_table(spark, warehouse, ITEM_DIMENSION.name).select("item_id", "item_key")
     keyed_lines = points.resolve_points_line_keys(feed("pointsdetail"), header_keys, item_keys)
-    _publish(spark, warehouse, POINTS_DETAIL_FACT,
+    publish(spark, warehouse, POINTS_DETAIL_FACT,
              lambda base: points.stage_points_detail_fact(keyed_lines, feed("pointsheader")), suffix)
-    _publish(
+    publish(
         spark, warehouse, CREDIT_CARD_POINTS_HEADER_FACT,
         lambda base: resolve_key(
             points.resolve_member_key(
@@ -274,7 +299,7 @@ def refresh_star_schema(
         suffix,
     )
     salon_lines, check = watched("salonsaledetail")
-    _publish(spark, warehouse, SALON_TICKETS,
+    publish(spark, warehouse, SALON_TICKETS,
              lambda base: resolve_key(
                  dimensions.stage_salon_tickets(
                      dimensions.resolve_salon_keys(dimensions.salon_tickets(salon_lines), members)

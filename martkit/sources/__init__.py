@@ -1,5 +1,6 @@
 """Sources and sinks: declared feed readers and Parquet warehouse tables."""
 
+from martkit.sources.buckets import Buckets, buckets_of
 from martkit.sources.feeds import (
     FEED_SCHEMAS,
     feed_path,
@@ -29,10 +30,12 @@ from martkit.sources.tables import (
 )
 
 __all__ = [
+    "Buckets",
     "FEED_SCHEMAS",
     "append_table",
     "backup_name",
     "backup_path",
+    "buckets_of",
     "conform",
     "create_table",
     "feed_path",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.keys import OrderItem, number_rows
+from martkit.sources.buckets import Buckets
 from martkit.sources.feeds import path_exists
 from martkit.sources.tables import log_run, read_log, table_path
 
@@ -41,13 +42,20 @@ def read_key_register(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def number_new_rows(
-    df: DataFrame, warehouse: str, table: str, key: str, order: Sequence[OrderItem], run: str, stored_max: Callable[[], int | None]
+    df: DataFrame,
+    warehouse: str,
+    table: str,
+    key: str,
+    order: Sequence[OrderItem],
+    run: str,
+    stored_max: Callable[[], int | None],
+    buckets: Buckets | None = None,
 ) -> tuple[DataFrame, KeyRange]:
     """Gives the rows of ``df`` without a ``key`` the next keys of ``table``, in ``order``.
 
     The range is reserved for ``run``.  ``stored_max`` finds the table's largest key; it is only
     asked for a table that the register does not have yet.  Returns all rows and the new range.
-    Only the new rows are written on the way.
+    Only the new rows are written on the way, and dealt to ``buckets`` if there are any.
     """
     spark = df.sparkSession
     ranges = read_key_register(spark, warehouse).where(F.col("table_name") == table)
@@ -65,4 +73,5 @@ def number_new_rows(
         row = [(table, found.previous_max_key, found.new_rows, found.max_key)]
         schema = "table_name string, previous_max_key bigint, new_rows bigint, max_key bigint"
         log_run(spark.createDataFrame(row, schema).coalesce(1), warehouse, KEY_REGISTER, f"{table}.{run}")
-    return df.where(F.col(key).isNotNull()).unionByName(new.select(*df.columns)), found
+    new = new.select(*df.columns)
+    return df.where(F.col(key).isNotNull()).unionByName(buckets.deal(new) if buckets else new), found

@@ -4,14 +4,18 @@ A warehouse is a folder; each table is ``<warehouse>/<table>``.  Parquet offers
 transactions, and overwriting a path that the same plan reads deletes the data before the
 plan runs.  So a rewrite of a mart always goes through :func:`publish_with_backup`:
 
-1. copy the mart to ``<table>__backup_<suffix>`` unless that backup already completed
+1. copy the mart's files to ``<table>__backup_<suffix>`` unless that backup already completed
    (each copy is a fresh attempt folder inside it; only a committed attempt counts),
 2. build the new mart **from the backup** (never from the mart being overwritten),
 3. overwrite the mart.
 
 A run stopped at any point can be rerun with the same suffix: a completed backup is reused
 and is never taken again from a half-written mart.  Completion is Spark's ``_SUCCESS``
-marker, which the Hadoop commit protocol writes only after every task committed.
+marker, which is written only after every task committed.
+
+A table can be bucketed by its business key (:mod:`martkit.sources.buckets`).  It stays so when
+it is published again, its backup has the same buckets, and merging a batch into it then shuffles
+the batch alone.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from martkit.sources.buckets import Buckets, buckets_of, read_buckets, write_buckets
+from martkit.sources.copies import copy_folder
 from martkit.sources.feeds import path_exists
 
 
@@ -65,7 +71,13 @@ class StoppedRunError(RuntimeError):
 def read_table(
     spark: SparkSession, warehouse: str, table: str, schema: StructType | None = None
 ) -> DataFrame:
-    path = table_path(warehouse, table)
+    return _read(spark, table_path(warehouse, table), schema)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    buckets = buckets_of(spark, path)
+    if buckets is not None:
+        return read_buckets(spark, path, buckets, schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
@@ -87,16 +99,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def reload_table(df: DataFrame, warehouse: str, table: str) -> str:
-    """Replaces a table's contents with ``df``.  ``df`` must not read this same table."""
+def reload_table(df: DataFrame, warehouse: str, table: str, buckets: Buckets | None = None) -> str:
+    """Replaces a table's contents with ``df``.  ``df`` must not read this same table.
+
+    With ``buckets`` the files are bucketed.  Rows that are not dealt that way yet
+    (:meth:`Buckets.deal`) make up to one file per task and bucket.
+    """
     path = table_path(warehouse, table)
-    df.write.mode("overwrite").parquet(path)
+    if buckets is None:
+        df.write.mode("overwrite").parquet(path)
+    else:
+        write_buckets(df, path, buckets)
     return path
 
 
 def append_table(df: DataFrame, warehouse: str, table: str) -> str:
-    """Appends ``df`` to a table, never replacing what is there."""
+    """Appends ``df`` to a table, never replacing what is there.  The table must not be bucketed."""
     path = table_path(warehouse, table)
+    if buckets_of(df.sparkSession, path) is not None:
+        raise ValueError(f"{path} is bucketed; publish it anew in place of appending to it")
     df.write.mode("append").parquet(path)
     return path
 
@@ -151,8 +172,7 @@ def read_backup(
     path = backup_path(spark, warehouse, table, suffix)
     if path is None:
         raise FileNotFoundError(f"no completed backup of {table} for run {suffix}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return _read(spark, path, schema)
 
 
 def snapshot_table(
@@ -165,13 +185,20 @@ def snapshot_table(
     committed attempt counts, so an attempt cut short by a stopped run is ignored and never
     removed.  A new attempt copies the mart, which a stopped attempt never touched (the mart
     is only overwritten after its backup completed).
+
+    Tasks copy the files as they are.  Where they cannot reach the store by themselves, Spark
+    reads and writes the rows.
     """
     done = backup_path(spark, warehouse, table, suffix)
     if done is not None:
         return done
     src = table_path(warehouse, table)
+    attempts = table_path(warehouse, backup_name(table, suffix))
     if is_complete(spark, src):
-        data = spark.read.parquet(src) if schema is None else spark.read.schema(schema).parquet(src)
+        attempt = f"{attempts}/attempt-{uuid.uuid4().hex}"
+        if copy_folder(spark, src, attempt):
+            return attempt
+        data = _read(spark, src, schema)
     elif path_exists(spark, src):
         raise StoppedRunError(
             f"{src} was left half-written by a stopped run; rerun that run with its own suffix, "
@@ -181,9 +208,7 @@ def snapshot_table(
         data = spark.createDataFrame([], schema)
     else:
         raise FileNotFoundError(f"table {src} does not exist and no schema was given")
-    attempt = f"{table_path(warehouse, backup_name(table, suffix))}/attempt-{uuid.uuid4().hex}"
-    data.write.mode("errorifexists").parquet(attempt)
-    return attempt
+    return reload_table(data, attempts, f"attempt-{uuid.uuid4().hex}", buckets_of(spark, src))
 
 
 def publish_with_backup(
@@ -193,17 +218,19 @@ def publish_with_backup(
     build: Callable[[DataFrame], DataFrame],
     suffix: str,
     schema: StructType | None = None,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Backs a mart up under ``suffix``, builds the new mart from the backup and overwrites it.
 
     ``build`` receives the backed-up mart and returns the new mart.  Rerunning with the same
     suffix after a stop reuses the completed backup, so the result is the same as an
     uninterrupted run.  Returns the published mart as read back from storage.
+
+    ``buckets`` says how to bucket the new mart; by default it is as its backup was.
     """
     backup = snapshot_table(spark, warehouse, table, suffix, schema)
-    base = spark.read.parquet(backup) if schema is None else spark.read.schema(schema).parquet(backup)
-    new = build(base)
+    new = build(_read(spark, backup, schema))
     if schema is not None:
         new = conform(new, schema)
-    reload_table(new, warehouse, table)
+    reload_table(new, warehouse, table, buckets or buckets_of(spark, backup))
     return read_table(spark, warehouse, table, schema)
