@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import clean_date, clean_timestamp, date_key, decode_codes, utc_date, valid_numeric_id
 from martkit.operators.keys import resolve_key
+from martkit.plans.loads import publish_load
 from martkit.plans.marts import (
     EMAIL_ADDRESS_DIMENSION,
     ITEM_META_DIMENSION,
@@ -48,9 +49,12 @@ def loyalty_offer_dimension(campaigns: DataFrame, mart: DataFrame) -> DataFrame:
     return merge_into(LOYALTY_OFFER_DIMENSION, mart, stage_loyalty_offer_dimension(campaigns))
 
 
-def loyalty_offer_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], LOYALTY_OFFER_DIMENSION.schema)
-    return loyalty_offer_dimension(read_feed(spark, feed_dir, "loyaltycampaigndata"), mart)
+def loyalty_offer_dimension_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the offers into the dimension."""
+    loyaltycampaigndata = read_feed(spark, feed_dir, "loyaltycampaigndata")
+    return publish_load(spark, LOYALTY_OFFER_DIMENSION, lambda mart: loyalty_offer_dimension(loyaltycampaigndata, mart), warehouse, run)
 
 
 def stage_email_address_dimension(emails: DataFrame) -> DataFrame:
@@ -77,9 +81,12 @@ def email_address_dimension(emails: DataFrame, mart: DataFrame) -> DataFrame:
     return merge_into(EMAIL_ADDRESS_DIMENSION, mart, stage_email_address_dimension(emails))
 
 
-def email_address_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], EMAIL_ADDRESS_DIMENSION.schema)
-    return email_address_dimension(read_feed(spark, feed_dir, "emailaddresses"), mart)
+def email_address_dimension_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the e-mail addresses that have an id into the dimension."""
+    emailaddresses = read_feed(spark, feed_dir, "emailaddresses")
+    return publish_load(spark, EMAIL_ADDRESS_DIMENSION, lambda mart: email_address_dimension(emailaddresses, mart), warehouse, run)
 
 
 def stage_item_meta_dimension(productmeta: DataFrame) -> DataFrame:
@@ -98,9 +105,12 @@ def item_meta_dimension(productmeta: DataFrame, mart: DataFrame) -> DataFrame:
     return merge_into(ITEM_META_DIMENSION, mart, stage_item_meta_dimension(productmeta))
 
 
-def item_meta_dimension_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], ITEM_META_DIMENSION.schema)
-    return item_meta_dimension(read_feed(spark, feed_dir, "productmeta"), mart)
+def item_meta_dimension_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the item attributes into the dimension."""
+    productmeta = read_feed(spark, feed_dir, "productmeta")
+    return publish_load(spark, ITEM_META_DIMENSION, lambda mart: item_meta_dimension(productmeta, mart), warehouse, run)
 
 
 # Salon ticket keys that may be resolved on the tickets before staging; NULL otherwise.
@@ -152,9 +162,12 @@ def salon_sales_header_fact(salon_lines: DataFrame, mart: DataFrame) -> DataFram
     return merge_into(SALON_SALES_HEADER_FACT, mart, stage_salon_sales_header_fact(salon_lines))
 
 
-def salon_sales_header_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], SALON_SALES_HEADER_FACT.schema)
-    return salon_sales_header_fact(read_feed(spark, feed_dir, "salonsaledetail"), mart)
+def salon_sales_header_fact_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the salon tickets into the fact."""
+    salonsaledetail = read_feed(spark, feed_dir, "salonsaledetail")
+    return publish_load(spark, SALON_SALES_HEADER_FACT, lambda mart: salon_sales_header_fact(salonsaledetail, mart), warehouse, run)
 
 
 # Reference SQL (DuckDB, over views named after the feeds) that tests compare the queries with.

@@ -25,6 +25,7 @@ from martkit.operators.keys import assign_surrogate_keys
 from martkit.operators.merge import soft_delete
 from martkit.operators.ranking import first_per_key, latest_per_key
 from martkit.plans.dimensions import stage_email_address_dimension
+from martkit.plans.loads import replace_side_table
 from martkit.plans.marts import EMAIL_ADDRESS_DIMENSION, INDIVIDUAL_DIMENSION, collapse_stage, merge_into
 from martkit.plans.sqltext import date10 as _d10
 from martkit.plans.sqltext import utc as _utc
@@ -292,8 +293,9 @@ def recipient_orphans(
     return orphan_keys(branches, recipients, "recipient_id", "recipient_id", run_ts)
 
 
-def recipient_orphan_log(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return recipient_orphans(
+def recipient_orphan_log(spark: SparkSession, feed_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replaces the log of member ids that no member record has."""
+    rows = recipient_orphans(
         read_feed(spark, feed_dir, "saledetail"),
         read_feed(spark, feed_dir, "pointsheader"),
         read_feed(spark, feed_dir, "creditcardpointsheader"),
@@ -301,6 +303,7 @@ def recipient_orphan_log(spark: SparkSession, feed_dir: str) -> DataFrame:
         read_feed(spark, feed_dir, "emailaddresses"),
         read_feed(spark, feed_dir, "recipients"),
     )
+    return replace_side_table(rows, "recipient_orphan_log", warehouse)
 
 
 def stage_individual_dimension(

@@ -19,6 +19,7 @@ from martkit.functions import clean_timestamp
 from martkit.operators.hierarchy import flatten_hierarchy, walk_to_top
 from martkit.operators.enrich import Branch, backfill_from_feeds, extract_attribute, orphan_keys
 from martkit.operators.ranking import first_per_key, latest_per_key, preferred_value
+from martkit.plans.loads import add_to_log
 from martkit.plans.marts import ITEM_DIMENSION, merge_into
 from martkit.sources import conform, read_feed, read_optional_feed
 
@@ -212,14 +213,18 @@ def item_orphans(
     return orphan_keys(branches, sku, "item_number", "item_id", run_ts, by)
 
 
-def item_orphan_log(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return item_orphans(
+def item_orphan_log(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Adds this run's orphan item ids to their log."""
+    rows = item_orphans(
         read_feed(spark, feed_dir, "saledetail"),
         read_feed(spark, feed_dir, "pointsdetail"),
         read_feed(spark, feed_dir, "salonsaledetail"),
         read_feed(spark, feed_dir, "productmeta"),
         read_feed(spark, feed_dir, "sku"),
     )
+    return add_to_log(rows, "item_orphan_log", warehouse, run)
 
 
 def check_hierarchy(merchhierarchy: DataFrame) -> DataFrame:

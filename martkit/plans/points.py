@@ -25,6 +25,7 @@ from martkit.functions import (
 )
 from martkit.operators.joins import join_latest
 from martkit.operators.ranking import latest_per_key
+from martkit.plans.loads import publish_load
 from martkit.plans.marts import (
     CREDIT_CARD_POINTS_HEADER_FACT,
     POINTS_DETAIL_FACT,
@@ -107,9 +108,12 @@ def points_header_fact(pointsheader: DataFrame, mart: DataFrame) -> DataFrame:
     return merge_into(POINTS_HEADER_FACT, mart, stage_points_header_fact(pointsheader))
 
 
-def points_header_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], POINTS_HEADER_FACT.schema)
-    return points_header_fact(read_feed(spark, feed_dir, "pointsheader"), mart)
+def points_header_fact_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the newest version of every points header into the fact."""
+    pointsheader = read_feed(spark, feed_dir, "pointsheader")
+    return publish_load(spark, POINTS_HEADER_FACT, lambda mart: points_header_fact(pointsheader, mart), warehouse, run)
 
 
 # Points line keys a refresh may resolve on the lines before staging; NULL otherwise.
@@ -156,11 +160,13 @@ def points_detail_fact(pointsdetail: DataFrame, pointsheader: DataFrame, mart: D
     return merge_into(POINTS_DETAIL_FACT, mart, stage_points_detail_fact(pointsdetail, pointsheader))
 
 
-def points_detail_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], POINTS_DETAIL_FACT.schema)
-    return points_detail_fact(
-        read_feed(spark, feed_dir, "pointsdetail"), read_feed(spark, feed_dir, "pointsheader"), mart
-    )
+def points_detail_fact_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the points lines into the fact."""
+    pointsdetail = read_feed(spark, feed_dir, "pointsdetail")
+    pointsheader = read_feed(spark, feed_dir, "pointsheader")
+    return publish_load(spark, POINTS_DETAIL_FACT, lambda mart: points_detail_fact(pointsdetail, pointsheader, mart), warehouse, run)
 
 
 # Store-card feed column -> fact column, bound by name.
@@ -206,9 +212,12 @@ def credit_card_points_header_fact(cardpoints: DataFrame, mart: DataFrame) -> Da
     )
 
 
-def credit_card_points_header_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    mart = spark.createDataFrame([], CREDIT_CARD_POINTS_HEADER_FACT.schema)
-    return credit_card_points_header_fact(read_feed(spark, feed_dir, "creditcardpointsheader"), mart)
+def credit_card_points_header_fact_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads the points of store-card transactions into the fact."""
+    creditcardpointsheader = read_feed(spark, feed_dir, "creditcardpointsheader")
+    return publish_load(spark, CREDIT_CARD_POINTS_HEADER_FACT, lambda mart: credit_card_points_header_fact(creditcardpointsheader, mart), warehouse, run)
 
 
 ROLLUP_KEYS = [

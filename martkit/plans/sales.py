@@ -23,6 +23,7 @@ from martkit.functions import (
     valid_numeric_id,
 )
 from martkit.operators.keys import lookup_valid_only, resolve_key
+from martkit.plans.loads import publish_load, replace_side_table
 from martkit.plans.marts import SALES_RETURN_FACT, merge_into
 from martkit.plans.sqltext import date10 as _d10
 from martkit.plans.sqltext import ts19 as _t19
@@ -140,13 +141,12 @@ def sales_return_fact(saledetail: DataFrame, mart: DataFrame) -> DataFrame:
     return merge_into(SALES_RETURN_FACT, mart, stage_sales_return_fact(saledetail))
 
 
-def empty_mart(spark: SparkSession, spec) -> DataFrame:
-    return spark.createDataFrame([], spec.schema)
-
-
-def sales_return_fact_load(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """First load of all sale lines into an empty sales fact."""
-    fact = sales_return_fact(read_feed(spark, feed_dir, "saledetail"), empty_mart(spark, SALES_RETURN_FACT))
+def sales_return_fact_load(
+    spark: SparkSession, feed_dir: str, warehouse: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Loads all sale and return lines into the sales fact."""
+    lines = read_feed(spark, feed_dir, "saledetail")
+    fact = publish_load(spark, SALES_RETURN_FACT, lambda mart: sales_return_fact(lines, mart), warehouse, run)
     return fact.select(*SALES_LOAD_COLUMNS)
 
 
@@ -183,8 +183,10 @@ def quarantine_sale_lines(saledetail: DataFrame) -> DataFrame:
     )
 
 
-def sale_line_quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return quarantine_sale_lines(read_feed(spark, feed_dir, "saledetail"))
+def sale_line_quarantine(spark: SparkSession, feed_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Writes the sale lines that have problems to a table beside the sales fact."""
+    rows = quarantine_sale_lines(read_feed(spark, feed_dir, "saledetail"))
+    return replace_side_table(rows, "sale_line_quarantine", warehouse)
 
 
 def member_flags(saledetail: DataFrame, recipients: DataFrame) -> DataFrame:
