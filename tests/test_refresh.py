@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans.marts import MARTS
 from martkit.plans.refresh import refresh_star_schema
-from martkit.sources import read_table
+from martkit.sources import buckets_of, path_exists, read_table, table_path
 from martkit.sources.key_register import read_key_register
 
 
@@ -87,7 +87,11 @@ def test_fact_dates_find_their_day_and_leavers_are_flagged(spark, sf_small, scra
 
 
 def test_refresh_resolves_fact_keys_against_loaded_dimensions(spark, sf_small, scratch_dir):
-    refresh_star_schema(spark, sf_small, scratch_dir, suffix="keys")
+    refresh_star_schema(spark, sf_small, scratch_dir, suffix="keys", bucket_count=3)
+    for name, spec in MARTS.items():
+        if path_exists(spark, table_path(scratch_dir, name)):
+            buckets = buckets_of(spark, table_path(scratch_dir, name))
+            assert buckets.count == 3 and set(spec.keys) <= set(buckets.columns), name
     headers = read_table(spark, scratch_dir, "points_header_fact")
     lines = read_table(spark, scratch_dir, "points_detail_fact")
     items = read_table(spark, scratch_dir, "item_dimension")
