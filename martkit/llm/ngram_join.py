@@ -11,7 +11,9 @@ cuts the universe of shingle hashes into segments, and each segment gets a budge
 When the budgets add up to more than ``k``, similar sets share at least one indexed hash
 (pigeonhole).  The split between both kinds is chosen per band by cost: deletions are worth
 their extra entries only where plain segments would hold too few shingles to be selective.
-Sets that share an entry are compared exactly, as a whole.
+Most sets that share an entry only have a passage in common.  A sketch of each set, some bits
+long, bounds from below how much two sets differ, which rules out nearly all of these without
+losing a link.  The others are compared exactly, as a whole.
 """
 
 from __future__ import annotations
@@ -124,6 +126,21 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One to two bits per shingle; each shingle flips the bit that its hash names.
+
+    So two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    bits = max(64, 1 << max(0, len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(bits: bytes, length: int) -> np.ndarray:
+    """The sketch that the same set has at a smaller length, in bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, dtype=np.uint64).reshape(-1, length // 8), axis=0)
+
+
 def _long_lists(values: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
     flat = np.concatenate([*values, np.zeros(0, np.uint64)]).astype(np.uint64).view(np.int64)
@@ -131,15 +148,15 @@ def _long_lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int | None = None, remember: int = 500_000):
-    """(id, set size, hash of the set, entries) per text; without ``percent`` the entries are left out.
+    """(id, set size, hash of the set, sketch, entries) per text.
 
-    Texts with equal sets count as one node named by the set's hash.  A task lists the entries
-    of a set once, as long as it is among the last ``remember`` sets, so that copies of a text
+    With ``percent`` the sketches are left out, without it the entries.  Texts with equal sets
+    count as one node named by the set's hash.  A task lists the sketch or the entries of a set once, as long as it is among the last ``remember`` sets, so that copies of a text
     do not crowd the index.
     """
     seen: dict[int, None] = {}
     for batch in batches:
-        sizes, nodes, entries = [], [], []
+        sizes, nodes, sketches, entries = [], [], [], []
         for shingles in shingle_sets(batch.column(1), width):
             node = _set_hash(shingles) if len(shingles) else None
             known = node is None or node in seen
@@ -149,10 +166,11 @@ def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int | None =
                     del seen[next(iter(seen))]
             sizes.append(len(shingles))
             nodes.append(node)
+            sketches.append(None if known or percent is not None else sketch(shingles))
             entries.append(np.zeros(0, np.uint64) if known or percent is None else index_entries(shingles, percent))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), _long_lists(entries)],
-            names=["id", "n_shingles", "node", "entries"],
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(sketches, pa.binary()), _long_lists(entries)],
+            names=["id", "n_shingles", "node", "sketch", "entries"],
         )
 
 
@@ -165,6 +183,29 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int):
         yield pa.RecordBatch.from_arrays([kept, _long_lists([s for _, s in sets])], names=["node", "shingles"])
 
 
+def _families_within(group: pa.Table, percent: int) -> pa.Table:
+    """Splits a group into families that its sketches allow to be linked, each under one of its nodes.
+
+    Nodes that can have no link in the group are left out.
+    """
+    sizes, sketches = group["n_shingles"].to_numpy(), group["sketch"].to_pylist()
+    lengths, part = np.array(list(map(len, sketches))), np.arange(len(sizes))
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        others = np.flatnonzero((lengths >= length) & (percent * sizes <= 100 * sizes[own].max()))
+        folded = np.stack([_folded(sketches[i], length) for i in others])
+        for x, at in zip(own.tolist(), np.searchsorted(others, own).tolist(), strict=True):
+            apart = np.bitwise_count(folded ^ folded[at]).sum(axis=1, dtype=np.int64)
+            apart = np.maximum(apart, np.abs(sizes[others] - sizes[x]))
+            both = sizes[others] + sizes[x]
+            near = part[others[100 * (both - apart) >= percent * (both + apart)]]
+            if (near != part[x]).any():
+                part[np.isin(part, near)] = part[x]
+    kept = np.bincount(part)[part] > 1
+    nodes = group["node"].to_numpy()
+    return pa.table({"centre": nodes[part[kept]], "node": nodes[kept]})
+
+
 def _links_within(group: pa.Table, percent: int) -> pa.Table:
     """Links that join all similar sets of a group: enough to connect them, not every pair.
 
@@ -200,16 +241,13 @@ def _sent_if_small(small: DataFrame, most: int) -> DataFrame:
     return F.broadcast(small) if small.count() <= most else small
 
 
-def _links(
-    members: DataFrame, sets: DataFrame, percent: int, most_broadcast: int, most_shingles: int = 2_000_000
-) -> DataFrame:
-    """Links between similar sets that share a centre; ``members`` is (centre, node).
+def _meetings(members: DataFrame, sizes: DataFrame, most_broadcast: int, most: int = 2_000_000) -> DataFrame:
+    """Deals the nodes of every centre to tasks: (centre, low, high, node, central).
 
-    Sets of one centre meet in one task, or block by block when they have more than
-    ``most_shingles`` shingles in all, so that no task holds an unbounded group.
+    ``members`` is (centre, node), ``sizes`` (node, n).  Nodes of one centre meet in one task, or
+    block by block when they have more than ``most`` in all, so that no task holds an unbounded group.
     """
-    sizes = members.join(sets.select("node", F.size("shingles").alias("n")), "node").groupBy("centre")
-    blocks = sizes.agg(F.ceil(F.sum("n") / most_shingles).cast("int").alias("blocks"))
+    blocks = members.join(sizes, "node").groupBy("centre").agg(F.ceil(F.sum("n") / most).cast("int").alias("blocks"))
     own = F.pmod(F.hash("node"), F.col("blocks"))
     placed = members.join(materialize(blocks, "blocks"), "centre").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -217,7 +255,25 @@ def _links(
     placed = placed.select(
         "centre", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "node", (F.col("node") == F.col("centre")).alias("central")
     )
-    placed = _sent_if_small(materialize(placed, "comparisons"), most_broadcast)
+    return _sent_if_small(materialize(placed, "comparisons"), most_broadcast)
+
+
+def _families(members: DataFrame, sketches: DataFrame, percent: int, most_broadcast: int) -> DataFrame:
+    """Of ``members`` (centre, node) those that may be linked, under centres of their own: (centre, node)."""
+    sketches = materialize(sketches.join(members.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "sketches")
+    # Every node counts for some shingles more than it has: the comparisons grow with the nodes.
+    placed = _meetings(members, sketches.select("node", (F.col("n_shingles") + 400).alias("n")), most_broadcast)
+    together = sketches.join(placed, "node").select("centre", "low", "high", "node", "n_shingles", "sketch")
+
+    def families(group: pa.Table) -> pa.Table:
+        return _families_within(group, percent)
+
+    return together.groupBy("centre", "low", "high").applyInArrow(families, "centre long, node long").distinct()
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int, most_broadcast: int) -> DataFrame:
+    """Links between similar sets that share a centre; ``members`` is (centre, node)."""
+    placed = _meetings(members, sets.select("node", F.size("shingles").alias("n")), most_broadcast)
     together = sets.join(placed, "node").select("centre", "low", "high", "node", "central", "shingles")
     together = together.groupBy("centre", "low", "high")
 
@@ -268,17 +324,20 @@ def near_duplicate_groups(
     never name a group that has an id.  Repeated rows stay and share a group.  Other columns are ignored.
 
     Copies are one node.  All nodes that share an index entry are gathered under one centre, the
-    node with the most company, so a family of near copies meets under few centres.  There its
-    sets are compared until it is known which of them are connected.  Lists of candidates
+    node with the most company, so a family of near copies meets under few centres.  There the
+    sketches leave only nodes that may be linked, and the sets of these are compared until it is
+    known which of them are connected.  Lists of candidates
     are sent to all tasks only up to ``most_broadcast`` rows; beyond that the texts are shuffled.
     """
     texts = long_texts(docs).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, node long, entries array<long>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_shingles long, node long, sketch binary, entries array<long>"
     indexed = texts.mapInArrow(functools.partial(_index, width=width), schema).drop("entries")
     indexed = materialize(indexed, "shingle-index")
     # Entries outweigh the texts, so they go straight into their shuffle and are not stored too.
     entries = texts.mapInArrow(functools.partial(_index, width=width, percent=percent), schema)
     members = materialize_alone(lambda: _gathered(entries), docs.sparkSession, "members")
+    sketches = indexed.where("sketch is not null").select("node", "n_shingles", "sketch")
+    members = materialize_alone(lambda: _families(members, sketches, percent, most_broadcast), docs.sparkSession, "families")
 
     nodes = indexed.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
     nodes = materialize(nodes, "nodes")
@@ -302,21 +361,24 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, most_broadcast: int = 500_000) -> DataFrame:
     """``docs`` with one row left of each group: the one with the smallest ``doc_id``.
 
     A row is told by its id and text together, so rows that repeat an id with another text are
     documents of their own.  Of rows equal in both one stays; so it does of copies without an id.
     A row without an id stays only where its whole group has none.  Rows without text have no
     group and all stay, but for repeated ones with an id.
+    The list of rows to drop is sent to all tasks if it has no more than ``most_broadcast`` rows, so
+    that the texts are not shuffled.
     """
     row = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    groups = near_duplicate_groups(docs.select(row.alias("_row"), "text"), "_row", width=width, percent=percent)
+    texts = docs.select(row.alias("_row"), "text")
+    groups = near_duplicate_groups(texts, "_row", width=width, percent=percent, most_broadcast=most_broadcast)
     rows = groups.groupBy("_row").agg(
         F.max(F.col("_row") != F.col("component_id")).alias("copy"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n")
     )
     decided = rows.where("copy or (n > 1 and (n_shingles > 0 or not _row.no_id))").select("_row", "copy")
-    decided = materialize(decided, "near-duplicates")
+    decided = _sent_if_small(materialize(decided, "near-duplicates"), most_broadcast)
     keyed = docs.withColumn("_row", row)
     kept = keyed.join(decided.select("_row"), "_row", "left_anti")
     repeated = decided.where("not copy").select("_row")

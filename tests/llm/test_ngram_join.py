@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from martkit.llm import ngram_join
 from martkit.llm.ngram_join import drop_near_duplicates, near_duplicate_groups
 
 
@@ -101,3 +105,33 @@ def test_one_row_of_each_group_stays(spark):
     kept = sorted(r["component_id"] for r in drop_near_duplicates(docs).collect())
     assert kept == ["a", "d", "e", "f", "g", "h", "i", "i"]
     assert drop_near_duplicates(docs.limit(0)).columns == docs.columns
+
+
+def test_texts_that_only_share_a_passage_are_not_fetched_for_comparison(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [" ".join([passage, *(f"w{rng.randrange(10**6)}" for _ in range(140))]) for _ in range(200)]
+    texts.append(texts[0] + " end")
+    compared, links = [], ngram_join._links
+
+    def counted(members, sets, *limits):
+        compared.append(sets.count())
+        return links(members, sets, *limits)
+
+    monkeypatch.setattr(ngram_join, "_links", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = near_duplicate_groups(docs).where("doc_id != component_id").collect()
+    assert [(r.doc_id, r.component_id) for r in linked] == [(200, 0)]
+    assert compared == [2]
+
+
+def test_sketches_keep_every_pair_that_may_be_linked():
+    rng = np.random.default_rng(3)
+    for percent in (40, 80, 95):
+        for size in (1, 7, 63, 64, 65, 300, 511, 520, 3000):
+            union = rng.integers(0, 2**63, size, dtype=np.uint64)
+            cut = size * (100 - percent) // 100
+            for own, other in ((cut, 0), (cut // 2, cut - cut // 2)):  # as different as links may be
+                sets = [np.sort(union[own:]), np.sort(union[: size - other])]
+                group = pa.table({"node": [1, 2], "n_shingles": list(map(len, sets)), "sketch": list(map(ngram_join.sketch, sets))})
+                assert len(ngram_join._families_within(group, percent)) == 2
