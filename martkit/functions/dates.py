@@ -40,7 +40,7 @@ def clean_date(c: Column | str) -> Column:
     NULL, ``''``, a wrong shape or an impossible day (``2025-02-30``) all give NULL.
     """
     head = F.substring(_col(c), 1, 10)
-    return F.when(head.rlike(DATE_SHAPE), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(DATE_SHAPE), head.try_cast("date"))
 
 
 def clean_timestamp(c: Column | str) -> Column:
@@ -50,13 +50,7 @@ def clean_timestamp(c: Column | str) -> Column:
     zone offset beyond the 19th character are cut off, so the wall-clock time is kept as UTC.
     """
     head = F.substring(_col(c), 1, 19)
-    return (
-        F.when(head.rlike(DATE_SHAPE), F.try_to_timestamp(head, F.lit("yyyy-MM-dd")))
-        .when(
-            head.rlike(DATETIME_SHAPE),
-            F.try_to_timestamp(F.translate(head, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
-        )
-    )
+    return F.when(head.rlike(DATE_SHAPE) | head.rlike(DATETIME_SHAPE), head.try_cast("timestamp"))
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -76,13 +70,9 @@ def is_valid_date_text(c: Column | str) -> Column:
     NULL for NULL input; false for ``''`` and for everything else that is not valid.
     """
     c = _col(c)
-    date_ok = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd").isNotNull() & F.substring(
-        c, 1, 10
-    ).rlike(DATE_SHAPE)
     time_head = F.substring(c, 1, 19)
-    time_ok = time_head.rlike(DATETIME_SHAPE) & F.try_to_timestamp(
-        F.translate(time_head, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")
-    ).isNotNull()
+    date_ok = clean_date(c).isNotNull()
+    time_ok = time_head.rlike(DATETIME_SHAPE) & time_head.try_cast("timestamp").isNotNull()
     return F.when(c.isNull(), None).otherwise(
         date_ok & ((F.length(c) == 10) | time_ok)
     )

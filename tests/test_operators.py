@@ -27,6 +27,19 @@ def col_values(df, c):
     return [r[0] for r in df.select(c).collect()]
 
 
+def test_date_texts_are_read_by_casts_and_not_by_patterns(spark):
+    """Patterns take twice as long a value, and nearly every load reads dates."""
+    texts = ["0000-01-01", "1582-10-10", "1500-02-29", "2024-02-29", "2025-02-30", "2025-01-01 24:00:00", "2025-01-01T23:59:59+02"]
+    df = spark.createDataFrame([(s,) for s in texts], "s string")
+    read = df.select(clean_date("s").cast("string"), clean_timestamp("s").cast("string"), is_valid_date_text("s"))
+    assert "gettimestamp" not in read._jdf.queryExecution().toString().lower()
+    days = [(s, f"{s} 00:00:00", True) for s in ("0000-01-01", "1582-10-10")]
+    assert [tuple(r) for r in read.collect()] == [
+        *days, (None, None, False), ("2024-02-29", "2024-02-29 00:00:00", True), (None, None, False),
+        ("2025-01-01", None, False), ("2025-01-01", "2025-01-01 23:59:59", True),
+    ]
+
+
 def test_clean_date_and_timestamp_handle_blank_invalid_and_offsets(spark):
     df = spark.createDataFrame(
         [("",), (None,), ("2018-07-26 10:11:12",), ("2018-02-30",), ("2018-07-26 10:11:12.987-05:00",),
