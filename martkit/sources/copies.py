@@ -51,12 +51,13 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> bool:
     jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
     root, goal = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
     store = root.getFileSystem(conf)
-    start, end = (store.makeQualified(p).toUri().toString() for p in (root, goal))
+    # Paths without their scheme are compared: a store may list as file:///a what was named file:/a.
+    start, end = store.makeQualified(root).toUri().getRawPath(), store.makeQualified(goal).toUri().toString()
     files, found = [], store.listFiles(root, True)
     while found.hasNext():
-        name = found.next().getPath().toUri().toString()
-        if posixpath.basename(name) != DONE:
-            files.append((name, end + name[len(start) :]))
+        name = found.next().getPath().toUri()
+        if posixpath.basename(name.getRawPath()) != DONE:
+            files.append((name.toString(), end + name.getRawPath()[len(start) :]))
     if files:
         tasks = min(len(files), 8 * spark.sparkContext.defaultParallelism)
         pairs = spark.createDataFrame(files, "source string, target string").repartition(tasks)

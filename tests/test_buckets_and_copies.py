@@ -82,6 +82,13 @@ def test_a_bucketed_mart_stays_so_through_two_runs_and_a_repeated_one(spark, scr
         append_table(mart, scratch_dir, spec.name)
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_a_backup_is_whole_however_the_warehouse_is_named(spark, scratch_dir, scheme):
+    reload_table(spark.range(100), f"{scheme}{scratch_dir}", "dim")
+    snapshot_table(spark, f"{scheme}{scratch_dir}", "dim", "run")
+    assert sorted(r["id"] for r in read_backup(spark, scratch_dir, "dim", "run", spark.range(0).schema).collect()) == list(range(100))
+
+
 @pytest.mark.parametrize("buckets", [None, Buckets(("k",), 3)], ids=["plain", "bucketed"])
 def test_a_backup_has_the_files_of_its_table(spark, scratch_dir, buckets):
     warehouse = f"{scratch_dir}/with space & 'quote'"
